@@ -142,3 +142,87 @@ def bounded_offset_backfill(
 def replay_backfill(spark: SparkSession, tables_dir: str, topics: str = "mtms") -> DataFrame:
     """The whole log of the listed topics as one bounded batch, envelope columns only."""
     return log_records(spark, tables_dir, ENVELOPE_COLUMNS, parse_topics(topics)).select(*ENVELOPE_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) for the reports
+# whose answer plain SQL states without decoding payloads.  Tests run it side by side
+# with the Spark jobs.
+_DISTINCT = 'SELECT DISTINCT ON (topic, "partition", "offset") * FROM mtm_messages'
+
+PAYLOAD_SQL = f"SELECT key, value FROM ({_DISTINCT})"
+
+DEDUPED_LOG_SQL = (
+    'SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType", segment '
+    f"FROM ({_DISTINCT})"
+)
+
+PAYLOAD_SIZES_SQL = f"""
+SELECT topic, count(*) AS n_records,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       coalesce(sum(octet_length(key)), 0)::BIGINT AS key_bytes,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes,
+       coalesce(max(octet_length(value)), 0)::INTEGER AS max_value_bytes
+FROM ({_DISTINCT}) GROUP BY topic
+"""
+
+OFFSET_GAPS_SQL = """
+WITH n AS (
+  SELECT topic, "partition", "offset",
+         lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+  FROM (SELECT DISTINCT topic, "partition", "offset" FROM mtm_messages))
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS n_missing
+FROM n WHERE nxt > "offset" + 1
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH p AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM ({_DISTINCT}))
+SELECT topic, "partition", "offset", "timestamp", prior_max,
+       (epoch_us(prior_max) - epoch_us("timestamp")) // 1000000 AS lateness_seconds
+FROM p WHERE epoch_us(prior_max) - epoch_us("timestamp") > 3600000000
+"""
+
+RETRY_DUPLICATES_SQL = f"""
+WITH r AS (SELECT * FROM ({_DISTINCT}) WHERE key IS NOT NULL AND value IS NOT NULL),
+g AS (SELECT topic, key, value, count(*) AS n_copies, count(DISTINCT "partition")::INTEGER AS n_partitions
+      FROM r GROUP BY topic, key, value HAVING count(*) >= 2),
+f AS (SELECT topic, key, value, "partition", "offset",
+             row_number() OVER (PARTITION BY topic, key, value ORDER BY "partition", "offset") AS rn FROM r)
+SELECT g.topic, f."partition", f."offset" AS first_offset, g.n_copies, g.n_partitions
+FROM g JOIN f USING (topic, key, value) WHERE f.rn = 1
+"""
+
+_LATEST_COMMITS = """
+SELECT group_id, topic, "partition", committed_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                               ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM consumer_offsets) WHERE rn = 1
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH c AS ({_LATEST_COMMITS}),
+e AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM mtm_messages GROUP BY topic, "partition")
+SELECT c.group_id, c.topic, c."partition", c.committed_offset, e.end_offset, e.end_offset - c.committed_offset AS lag
+FROM c LEFT JOIN e USING (topic, "partition")
+"""
+
+RESUME_SQL = f"""
+WITH c AS (SELECT * FROM ({_LATEST_COMMITS}) WHERE group_id = 'mtm-store-writer')
+SELECT r.key, r.value, r.topic, r."partition", r."offset", r."timestamp", r."timestampType"
+FROM ({_DISTINCT}) r LEFT JOIN c USING (topic, "partition")
+WHERE c.committed_offset IS NULL OR r."offset" >= c.committed_offset
+"""
+
+BACKFILL_SQL = f"""
+WITH r AS ({_DISTINCT}),
+p AS (SELECT topic, "partition",
+             coalesce(min("offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2026-10-06 00:00:00+00'), max("offset") + 1) AS s,
+             coalesce(min("offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2026-10-08 00:00:00+00'), max("offset") + 1) AS e
+      FROM r GROUP BY topic, "partition")
+SELECT r.key, r.value, r.topic, r."partition", r."offset", r."timestamp", r."timestampType"
+FROM r JOIN p USING (topic, "partition") WHERE r."offset" >= p.s AND r."offset" < p.e
+"""
