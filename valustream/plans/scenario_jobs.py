@@ -43,9 +43,22 @@ def build_trajectory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scenarios.trajectories(scenario_valuations(spark, tables_dir))
 
 
+def record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decodable records per scenario.
+
+    Every row is decoded where it lies, and copies are removed by counting distinct record
+    ids per scenario: Spark's two-level distinct aggregation shuffles only
+    ``(scenario, topic, partition, offset)``, never the payload bytes, and spreads a hot
+    scenario over tasks by record id before the final, pre-aggregated count.
+    """
+    raw = read_log(spark, table_path(tables_dir, "mtm_messages")).select("topic", "partition", "offset", "key", "value")
+    dec = decodable(raw, keep=["topic", "partition", "offset"])
+    return dec.groupBy("scenario").agg(F.count_distinct("topic", "partition", "offset").alias("n_records"))
+
+
 def count_by_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per scenario (partial aggregation, safe for hot scenarios)."""
-    return scenarios.count_by_scenario(decoded_records(spark, tables_dir))
+    return record_counts(spark, tables_dir)
 
 
 def project_valuations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +73,7 @@ def explode_sink_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_scenarios_by_records(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` scenarios with the most records, with their share of all records."""
-    counts = scenarios.count_by_scenario(decoded_records(spark, tables_dir))
+    counts = record_counts(spark, tables_dir)
     total = counts.select(F.sum("n_records")).scalar()
     top = counts.orderBy(F.col("n_records").desc(), F.col("scenario").asc()).limit(n)
     return top.select(

@@ -1,0 +1,51 @@
+"""Repeatable load-test valuations, generated in parallel from a seeded hash.
+
+Each scenario gets a job id, a signed 64-bit id, hop limit 1 and one valuation per date
+with ``slots`` values in [0, 1).  Every value is a hash of the seed, the row id, the
+date and the slot, so a retried task writes the same rows and two runs with one seed
+agree.  The hash rule:
+
+* scenario: the first 16 hex digits of ``md5("<seed>:<id>")`` read as a signed 64-bit number;
+* value: the first 13 hex digits of ``md5("<seed>:<id>:<date>:<slot>")`` divided by 2^52;
+* job id: ``md5("<seed>:<id>:job")`` laid out as a UUID.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from valustream.schemas import N_DATES
+
+_BASE_SECONDS = 1_791_158_400  # 2026-10-05 00:00:00 UTC
+
+
+def _md5(*parts) -> F.Column:
+    return F.md5(F.concat_ws(":", *[p if isinstance(p, F.Column) else F.lit(str(p)) for p in parts]))
+
+
+def generate_valuations(
+    spark: SparkSession, n_scenarios: int, seed: int = 42, dates: int = N_DATES, slots: int = 2,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """``n_scenarios × dates`` valuation rows with the staged-valuation schema."""
+    ids = spark.range(0, n_scenarios, numPartitions=num_partitions or spark.sparkContext.defaultParallelism)
+    rid = F.col("id").cast("string")
+    job = _md5(seed, rid, "job")
+    job_id = F.concat_ws(
+        "-", F.substring(job, 1, 8), F.substring(job, 9, 4), F.substring(job, 13, 4),
+        F.substring(job, 17, 4), F.substring(job, 21, 12),
+    )
+    scenario = F.conv(F.substring(_md5(seed, rid), 1, 16), 16, -10).cast("bigint")
+    rows = ids.select("id", job_id.alias("job_id"), scenario.alias("scenario")).withColumn(
+        "date", F.explode(F.sequence(F.lit(1), F.lit(dates)))
+    )
+    def value(slot: F.Column) -> F.Column:
+        digits = F.substring(_md5(seed, rid, F.col("date").cast("string"), slot.cast("string")), 1, 13)
+        return F.conv(digits, 16, 10).cast("double") / F.lit(float(2**52))
+
+    return rows.select(
+        "job_id", "scenario", F.lit(1).alias("hop_limit"), F.col("date").cast("int").alias("date"),
+        F.transform(F.sequence(F.lit(0), F.lit(slots - 1)), value).alias("mtms"),
+        F.timestamp_seconds(F.lit(_BASE_SECONDS) + F.col("id") * dates + F.col("date")).alias("produced_at"),
+    )

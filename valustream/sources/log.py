@@ -44,12 +44,15 @@ def read_log(spark: SparkSession, path: str, topics: str | Iterable[str] | None
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 
-    Rows that share the triple are copies of one landed record, so keeping any one of them
-    is exact.  The shuffle is hashed on the triple, which is unique apart from the copies,
-    so it cannot be skewed by hot scenarios or partitions.  Project to the needed columns
-    first: only those travel through the shuffle.
+    Rows that share the triple are identical copies of one landed record, so a plain
+    ``distinct`` over the projected raw columns is exact.  It plans as a hash aggregate
+    (with map-side partial deduplication) rather than the sort that ``dropDuplicates``
+    needs for binary columns.  The log has no floating-point columns, so no value is
+    normalised on the way.  Project to the needed columns first: only those travel
+    through the shuffle, which is hashed on the whole row and so cannot be skewed by hot
+    scenarios or partitions.
     """
-    return log.dropDuplicates(RECORD_ID)
+    return log.distinct()
 
 
 def envelope(log: DataFrame) -> DataFrame:

@@ -40,12 +40,16 @@ def _distinct(batch: DataFrame, columns: list[str]) -> DataFrame:
     return batch.select(*cols).dropDuplicates(RECORD_ID)
 
 
-def _groups(batch: DataFrame, epoch_id: int, numeric: bool) -> DataFrame:
+def _decoded_batch(batch: DataFrame, epoch_id: int) -> DataFrame:
+    """The batch's distinct records, decoded once, with ``batch_id`` and ``error``."""
+    recs = _distinct(batch, ["key", "value"])
+    keep = [c for c in recs.columns if c not in ("key", "value")] + ["key", "value"]
+    return decode(recs, keep=keep).withColumn("batch_id", _batch_id(batch, epoch_id))
+
+
+def _groups(decoded: DataFrame, numeric: bool) -> DataFrame:
     """One row per (batch_id, scenario): record count and its vectors in group order."""
-    keep = ["segment"] if "segment" in batch.columns else []
-    raw = batch.select(*RECORD_ID, *keep, "key", "value")
-    recs = scenarios.decodable_by_scenario(raw, keep=keep).withColumn("batch_id", _batch_id(batch, epoch_id))
-    grouped = recs.groupBy("batch_id", "scenario").agg(
+    grouped = decoded.where(F.col("error").isNull()).groupBy("batch_id", "scenario").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.array_sort(F.collect_list(F.struct("date", "mtms"))).alias("_points"),
     )
@@ -56,11 +60,9 @@ def _groups(batch: DataFrame, epoch_id: int, numeric: bool) -> DataFrame:
     )
 
 
-def _quarantine(batch: DataFrame, epoch_id: int) -> DataFrame:
-    recs = _distinct(batch, ["key", "value"])
-    bad = decode(recs, keep=RECORD_ID + (["segment"] if "segment" in recs.columns else []) + ["key", "value"])
-    return bad.where(F.col("error").isNotNull()).select(
-        _batch_id(batch, epoch_id).alias("batch_id"), *RECORD_ID, F.col("error").alias("reason"), "key", "value"
+def _quarantine(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("error").isNotNull()).select(
+        "batch_id", *RECORD_ID, F.col("error").alias("reason"), "key", "value"
     )
 
 
@@ -90,17 +92,17 @@ def scenario_grouping(
     stream = log_stream(spark, landing, topics).observe("received", F.count(F.lit(1)).alias("records"))
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # Decoded once and kept for the three writes; lost blocks are recomputed from the
+        # batch's input files, which the checkpoint pins down.
+        decoded = _decoded_batch(batch, epoch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            counts = _distinct(batch, []).groupBy(_batch_id(batch, epoch_id).alias("batch_id")).agg(
-                F.count(F.lit(1)).alias("n_records")
-            )
+            counts = decoded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_records"))
             overwrite_batch(counts, f"{out_dir}/batch_counts")
-            overwrite_batch(_groups(batch, epoch_id, numeric), f"{out_dir}/groups")
+            overwrite_batch(_groups(decoded, numeric), f"{out_dir}/groups")
             if quarantine:
-                overwrite_batch(_quarantine(batch, epoch_id), f"{out_dir}/quarantine")
+                overwrite_batch(_quarantine(decoded), f"{out_dir}/quarantine")
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     return run(stream, process, checkpoint, name, trigger)
 
