@@ -1,0 +1,66 @@
+"""The load-test generator, plan shapes, and results that must not depend on partitioning."""
+
+from __future__ import annotations
+
+import hashlib
+import struct
+
+import avro_reference as ref
+from valustream.plans import scenario_jobs as sj
+from valustream.schemas import MESSAGE_LOG
+from valustream.sources.generate import generate_valuations
+from valustream.operators import scenarios
+from valustream.operators.messages import decodable
+
+
+def _signed(h: str) -> int:
+    v = int(h, 16)
+    return v - (1 << 64) if v >= 1 << 63 else v
+
+
+def test_generator_follows_its_hash_rule(spark):
+    rows = generate_valuations(spark, 12, seed=42, dates=5).collect()
+    assert len(rows) == 60
+    for r in rows:
+        rid = next(i for i in range(12) if _signed(hashlib.md5(f"42:{i}".encode()).hexdigest()[:16]) == r.scenario)
+        want = [int(hashlib.md5(f"42:{rid}:{r.date}:{s}".encode()).hexdigest()[:13], 16) / 2**52 for s in range(2)]
+        assert r.mtms == want and r.hop_limit == 1 and 1 <= r.date <= 5
+    again = generate_valuations(spark, 12, seed=42, dates=5).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+
+
+def test_flagship_shuffles_once(spark, small_dir):
+    plan = sj.group_by_scenario(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_groups_do_not_depend_on_partitioning(spark, small_dir):
+    log = spark.read.schema(MESSAGE_LOG).parquet(f"{small_dir}/mtm_messages.parquet")
+    raw = log.select("topic", "partition", "offset", "key", "value")
+
+    def result(df):
+        out = scenarios.texts(scenarios.trajectories_from_log(df))
+        return {r.scenario: sorted(r.mtms) for r in out.collect()}
+
+    base = result(raw)
+    assert result(raw.repartition(13)) == base
+    assert result(raw.union(raw).repartition(3, "offset")) == base  # every record landed twice
+
+
+def test_hot_scenario_counts(spark, scratch):
+    # Made-up log: one scenario holds most records, others one each, plus landed copies.
+    rows = []
+    for i in range(300):
+        sc = 5 if i % 3 else 1000 + i
+        rows.append((ref.encode_key("job", sc, 1), ref.encode_value(1 + i % 76, [float(i)]), "mtms", i % 4, i, None, 0, 0))
+    rows += rows[:50]
+    df = spark.createDataFrame(rows, MESSAGE_LOG).repartition(7)
+    path = scratch("hot-log")
+    df.write.parquet(f"{path}/mtm_messages.parquet")
+    got = {r.scenario: r.n_records for r in sj.count_by_scenario(spark, path).collect()}
+    assert got[5] == 200 and sum(got.values()) == 300
+    rows_out = sj.explode_sink_rows(spark, path).where("sc = '5'").collect()
+    assert sorted(r.pos for r in rows_out) == list(range(200))
+    dec = decodable(spark.read.parquet(f"{path}/mtm_messages.parquet").distinct()).where("scenario = 5").count()
+    assert dec == 200
+    assert struct.pack("<d", 1.0)

@@ -39,6 +39,11 @@ def _decode_value_udf(value: pa.Array) -> pa.Array:
     return avro_codec.decode_values(value)
 
 
+@F.arrow_udf(T.ArrayType(VALUE_STRUCT))
+def _decode_record_list_udf(records: pa.Array) -> pa.Array:
+    return avro_codec.decode_record_lists(records)
+
+
 @F.arrow_udf(T.BinaryType())
 def _encode_key_udf(job_id: pa.Array, scenario: pa.Array, hop_limit: pa.Array) -> pa.Array:
     return avro_codec.encode_keys(job_id, scenario, hop_limit)
@@ -64,6 +69,12 @@ def decode_value(value: Column | str) -> Column:
     return _decode_value_udf(F.col(value) if isinstance(value, str) else value)
 
 
+def decode_record_list(records: Column | str) -> Column:
+    """Decode an ``array<struct<topic, partition, offset, value>>`` of records into their
+    ``struct<date, mtms>`` values, dropping copies of a record and undecodable values."""
+    return _decode_record_list_udf(_c(records))
+
+
 def encode_key(job_id: Column | str, scenario: Column | str, hop_limit: Column | str) -> Column:
     """Avro key bytes of non-null fields.  Reject rows with nulls before calling."""
     return _encode_key_udf(_c(job_id), _c(scenario), _c(hop_limit))

@@ -46,7 +46,9 @@ def _by_block(log: DataFrame, columns: list[str]) -> DataFrame:
     same exchange the block windows need: one shuffle, with bounded window partitions.
     """
     rows = log.select(*_TP, "offset", *columns, _block())
-    return rows.repartition(*_TP, "_block").dropDuplicates(_TP + ["offset"])
+    # Copies are identical rows, so a distinct over the projected (float-free) columns is
+    # exact, and its keys include the block: the exchange below serves it and the windows.
+    return rows.repartition(*_TP, "_block").distinct()
 
 
 def offset_gaps(log: DataFrame) -> DataFrame:

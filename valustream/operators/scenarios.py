@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valustream.functions.vectors import format_vector, scenario_text
-from valustream.functions.avro import decode_key, decode_value
+from valustream.functions.avro import decode_key, decode_record_list, decode_value
 from valustream.schemas import RECORD_ID
 
 
@@ -47,6 +47,35 @@ def decodable_by_scenario(records: DataFrame, keep: list[str] | None = None) ->
     )
 
 
+def trajectories_from_log(records: DataFrame) -> DataFrame:
+    """One row per scenario with decodable records: its ``(date, mtms)`` points in order.
+
+    Built with a single shuffle.  Keys are decoded where the records lie; each scenario's
+    raw records (record id and value bytes, smaller than decoded vectors) are collected,
+    and one Arrow call per batch of scenarios drops landed copies (same record id, by a
+    vectorised hash) and decodes the values.  Values that do not decode are dropped, and
+    a scenario left with none gives no row.  ``records`` may hold copies.
+    """
+    keyed = records.select(decode_key("key").alias("_key"), *RECORD_ID, "value").where(
+        F.col("_key").isNotNull() & F.col("value").isNotNull()
+    )
+    grouped = keyed.groupBy(F.col("_key.scenario").alias("scenario")).agg(
+        F.collect_list(F.struct(*RECORD_ID, "value")).alias("_records")
+    )
+    decoded = grouped.select("scenario", decode_record_list("_records").alias("_points"))
+    return decoded.select("scenario", F.array_sort("_points").alias("points")).where(F.size("points") > 0)
+
+
+def texts(points: DataFrame) -> DataFrame:
+    """``(scenario, mtms)``: each point's vector as text, in point order."""
+    return points.select("scenario", F.transform("points", lambda p: format_vector(p["mtms"])).alias("mtms"))
+
+
+def vectors(points: DataFrame) -> DataFrame:
+    """``(scenario, vectors)``: each point's numeric vector, in point order."""
+    return points.select("scenario", F.transform("points", lambda p: p["mtms"]).alias("vectors"))
+
+
 def trajectories(valuations: DataFrame) -> DataFrame:
     """One row per scenario: its records as ``(date, mtms)`` points in date order."""
     return valuations.groupBy("scenario").agg(
@@ -81,14 +110,20 @@ def positions(valuations: DataFrame) -> DataFrame:
     the second is a window over ``(scenario, date)``, so a hot scenario is split across as
     many tasks as it has dates instead of landing in one.
     """
-    per_date = valuations.groupBy("scenario", "date").agg(F.count(F.lit(1)).alias("_n"))
+    same_date = Window.partitionBy("scenario", "date")
+    ranked = valuations.select(
+        "*",
+        (F.row_number().over(same_date.orderBy("mtms")) - 1).alias("_rank"),
+        F.count(F.lit(1)).over(same_date).alias("_n"),
+    )
+    # The per-date sizes come from the same window stage, so both branches share one
+    # exchange and the input is computed once.
+    per_date = ranked.groupBy("scenario", "date").agg(F.max("_n").alias("_n"))
     earlier = Window.partitionBy("scenario").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     base = per_date.select("scenario", "date", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
-    within = Window.partitionBy("scenario", "date").orderBy("mtms")
-    ranked = valuations.withColumn("_rank", F.row_number().over(within) - 1)
     return ranked.join(base, ["scenario", "date"]).withColumn(
         "pos", (F.col("_base") + F.col("_rank")).cast("int")
-    ).drop("_base", "_rank")
+    ).drop("_base", "_rank", "_n")
 
 
 def sink_rows(valuations: DataFrame) -> DataFrame:

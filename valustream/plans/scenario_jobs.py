@@ -28,19 +28,25 @@ def decoded_records(spark: SparkSession, tables_dir: str, extra: list[str] | Non
     return decodable(recs, keep=list(dict.fromkeys(["topic", "partition", "offset"] + extra)))
 
 
+def scenario_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scenario, its decodable records as ordered ``(date, mtms)`` points; one shuffle."""
+    raw = read_log(spark, table_path(tables_dir, "mtm_messages")).select("topic", "partition", "offset", "key", "value")
+    return scenarios.trajectories_from_log(raw)
+
+
 def group_by_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: per scenario, one vector text per record in ``(date, mtms)`` order."""
-    return scenarios.group_by_scenario(scenario_valuations(spark, tables_dir))
+    return scenarios.texts(scenario_trajectories(spark, tables_dir))
 
 
 def group_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scenario, its numeric vectors in ``(date, mtms)`` order."""
-    return scenarios.group_vectors(scenario_valuations(spark, tables_dir))
+    return scenarios.vectors(scenario_trajectories(spark, tables_dir))
 
 
 def build_trajectory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scenario, its records as date-ordered ``(date, mtms)`` points."""
-    return scenarios.trajectories(scenario_valuations(spark, tables_dir))
+    return scenario_trajectories(spark, tables_dir)
 
 
 def record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

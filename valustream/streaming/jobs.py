@@ -80,6 +80,7 @@ def scenario_grouping(
     name: str = "scenario-grouping",
     numeric: bool = False,
     quarantine: bool = True,
+    wait: bool = True,
 ):
     """Group each micro-batch by scenario and write the groups, batch by batch.
 
@@ -104,7 +105,7 @@ def scenario_grouping(
         finally:
             decoded.unpersist()
 
-    return run(stream, process, checkpoint, name, trigger)
+    return run(stream, process, checkpoint, name, trigger, wait)
 
 
 GROUPS_SCHEMA = T.StructType([
@@ -146,6 +147,7 @@ def upsert_stream(
     topics=None,
     trigger: str = "available-now",
     name: str = "store-writer",
+    wait: bool = True,
 ):
     """Stream each batch's scenario groups into a last-write-wins store keyed on ``keys``.
 
@@ -163,7 +165,7 @@ def upsert_stream(
         rows = last.select(scenario_text("scenario").alias("sc"), *[k for k in keys if k != "sc"], format_vector("mtms").alias("mtms"))
         store.write_changes(rows, change_id=epoch_id)
 
-    return run(stream, process, checkpoint, name, trigger)
+    return run(stream, process, checkpoint, name, trigger, wait)
 
 
 # ----------------------------------------------------------------------------------------
@@ -202,6 +204,7 @@ def envelope_stream(
     from_latest: bool = False,
     trigger: str = "available-now",
     name: str = "envelope",
+    wait: bool = True,
 ):
     """Copy the log's envelope columns to ``out_dir``, each record once.
 
@@ -219,7 +222,7 @@ def envelope_stream(
             )
         overwrite_batch(recs.select(*ENVELOPE_COLUMNS, _batch_id(batch, epoch_id).alias("batch_id")), out_dir)
 
-    return run(stream, process, checkpoint, name, trigger)
+    return run(stream, process, checkpoint, name, trigger, wait)
 
 
 ENVELOPE_OUT_SCHEMA = T.StructType(
@@ -237,7 +240,7 @@ INGEST_COLUMNS = ["batch_id", "topic", "partition", "offset", "timestamp", "job_
 
 def ingest_stream(
     spark: SparkSession, landing: str, out_dir: str, checkpoint: str, topics=None,
-    trigger: str = "available-now", name: str = "ingest",
+    trigger: str = "available-now", name: str = "ingest", wait: bool = True,
 ):
     """Decode the log as it lands: typed valuations to ``out_dir/valuations`` and undecodable
     records to ``out_dir/quarantine``, both partitioned by batch (exactly once on replay)."""
@@ -258,7 +261,7 @@ def ingest_stream(
         finally:
             decoded.unpersist()
 
-    return run(stream, process, checkpoint, name, trigger)
+    return run(stream, process, checkpoint, name, trigger, wait)
 
 
 INGEST_SCHEMA = T.StructType([
@@ -281,7 +284,7 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
 def windowed_counts_stream(
     spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
     delay_seconds: int = 7200, window_seconds: int = 3600,
-    trigger: str = "available-now", name: str = "windowed-counts",
+    trigger: str = "available-now", name: str = "windowed-counts", wait: bool = True,
 ):
     """Count messages per topic in event-time windows, routing late records to a side table.
 
@@ -316,7 +319,7 @@ def windowed_counts_stream(
         finally:
             recs.unpersist()
 
-    return run(stream, process, checkpoint, name, trigger)
+    return run(stream, process, checkpoint, name, trigger, wait)
 
 
 def read_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -346,7 +349,7 @@ def _state_before(spark: SparkSession, path: str, schema: T.StructType, keys: li
 
 def stateful_stream(
     spark: SparkSession, landing: str, out_dir: str, checkpoint: str, kind: str,
-    trigger: str = "available-now", name: str | None = None,
+    trigger: str = "available-now", name: str | None = None, wait: bool = True,
 ):
     """Run one of the state-carrying jobs: ``running_counts``, ``trajectories``,
     ``dedupe`` or ``sessions``.  Each writes the new state of the keys a batch touched."""
@@ -362,7 +365,7 @@ def stateful_stream(
         new = spec["merge"](prev, touched).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
         overwrite_batch(new.select(*[f.name for f in spec["schema"].fields]), path, "epoch")
 
-    return run(stream, process, checkpoint, name or kind, trigger)
+    return run(stream, process, checkpoint, name or kind, trigger, wait)
 
 
 def read_state(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
@@ -525,7 +528,7 @@ STATEFUL = {
 
 def per_batch_stream(
     spark: SparkSession, landing: str, out_dir: str, checkpoint: str, kind: str,
-    trigger: str = "available-now", name: str | None = None,
+    trigger: str = "available-now", name: str | None = None, wait: bool = True,
 ):
     """Per-batch aggregates: ``approx_scenarios`` (HyperLogLog per batch) or
     ``scenario_counts`` (records per scenario per batch, for cadence-independent totals)."""
@@ -542,4 +545,4 @@ def per_batch_stream(
             out = recs.groupBy("batch_id", "scenario").agg(F.count(F.lit(1)).alias("n_records"))
         overwrite_batch(out, out_dir)
 
-    return run(stream, process, checkpoint, name or kind, trigger)
+    return run(stream, process, checkpoint, name or kind, trigger, wait)
