@@ -87,11 +87,17 @@ def test_restart_and_replay_add_nothing(spark, scratch):
     land(spark, HAND, landing, [1])
     jobs.scenario_grouping(spark, landing, out, cp)
     assert len(jobs.read_groups(spark, out).collect()) == 4
-    # Replaying batch 1 into the same folder swaps its partition, nothing is added.
-    landing2, cp2 = scratch("landing"), scratch("cp")
-    land(spark, HAND, landing2, [1])
-    jobs.scenario_grouping(spark, landing2, out, cp2)
+    # A crash after the write but before the commit: Spark replays the batch on restart,
+    # which rewrites its own partition and adds nothing.
+    commits = sorted(int(f) for f in os.listdir(os.path.join(cp, "commits")) if f.isdigit())
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        if os.path.exists(os.path.join(cp, "commits", name)):
+            os.remove(os.path.join(cp, "commits", name))
+    jobs.scenario_grouping(spark, landing, out, cp)
     assert len(jobs.read_groups(spark, out).collect()) == 4
+    # Another checkpoint may not write into this output.
+    with pytest.raises(ValueError, match="belongs to checkpoint"):
+        jobs.scenario_grouping(spark, landing, out, scratch("cp"))
 
 
 @pytest.fixture(scope="module")
@@ -121,7 +127,7 @@ def test_odd_grouping_per_segment(spark, scratch, odd_run, odd_recs):
 def test_odd_stateful(spark, scratch, odd_run, odd_recs):
     out, cp = scratch("out"), scratch("cp")
     jobs.stateful_stream(spark, odd_run, out, cp, "running_counts")
-    got = {r.scenario: (r.n_records, r.last_batch) for r in jobs.read_state(spark, out, "running_counts").collect()}
+    got = {r.scenario: (r.n_records, r.last_batch) for r in jobs.read_state(spark, cp, "running_counts").collect()}
     per = defaultdict(list)
     for r in odd_recs:
         per[r["scenario"]].append(r["segment"])
@@ -129,14 +135,14 @@ def test_odd_stateful(spark, scratch, odd_run, odd_recs):
 
     out, cp = scratch("out"), scratch("cp")
     jobs.stateful_stream(spark, odd_run, out, cp, "trajectories")
-    traj = {r.scenario: Counter((p.date, brute.bits(p.mtms)) for p in r.points) for r in jobs.read_state(spark, out, "trajectories").collect()}
+    traj = {r.scenario: Counter((p.date, brute.bits(p.mtms)) for p in r.points) for r in jobs.read_state(spark, cp, "trajectories").collect()}
     assert traj == {sc: Counter((r["date"], brute.bits(r["mtms"])) for r in odd_recs if r["scenario"] == sc) for sc in per}
 
 
 def test_odd_dedupe_and_sessions(spark, scratch, odd_run, odd_dir, odd_recs):
     out, cp = scratch("out"), scratch("cp")
     jobs.stateful_stream(spark, odd_run, out, cp, "dedupe")
-    got = {(r.topic, bytes(r.key), bytes(r.value)): (r.first_segment, r.n_seen) for r in jobs.read_state(spark, out, "dedupe").collect()}
+    got = {(r.topic, bytes(r.key), bytes(r.value)): (r.first_segment, r.n_seen) for r in jobs.read_state(spark, cp, "dedupe").collect()}
     want = {}
     for r in brute.distinct_records(odd_dir):
         if r["key"] is None or r["value"] is None:
@@ -149,7 +155,7 @@ def test_odd_dedupe_and_sessions(spark, scratch, odd_run, odd_dir, odd_recs):
     out, cp = scratch("out"), scratch("cp")
     jobs.stateful_stream(spark, odd_run, out, cp, "sessions")
     got_s = {(r.job_id, r.session_start.replace(tzinfo=None)): (r.session_end.replace(tzinfo=None), r.n_records)
-             for r in jobs.read_state(spark, out, "sessions").collect()}
+             for r in jobs.read_state(spark, cp, "sessions").collect()}
     per_job = defaultdict(list)
     for r in odd_recs:
         per_job[r["job_id"]].append(r["timestamp"].replace(tzinfo=None))

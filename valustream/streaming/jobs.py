@@ -28,7 +28,7 @@ from valustream.operators.messages import decodable, decode
 from valustream.schemas import ENVELOPE_COLUMNS, MESSAGE_LOG, RECORD_ID
 from valustream.sinks.files import latest_by_key, overwrite_batch, read_batches
 from valustream.sinks.store import KeyedStore
-from valustream.streaming.source import log_stream, run
+from valustream.streaming.source import bind_output, log_stream, run
 
 
 def _batch_id(batch: DataFrame, epoch_id: int) -> Column:
@@ -90,6 +90,7 @@ def scenario_grouping(
     The record count of each batch is also published in the query's progress through
     ``observe``, without a second pass over the batch.
     """
+    bind_output(spark, out_dir, checkpoint)
     stream = log_stream(spark, landing, topics).observe("received", F.count(F.lit(1)).alias("records"))
 
     def process(batch: DataFrame, epoch_id: int) -> None:
@@ -211,6 +212,7 @@ def envelope_stream(
     ``from_latest`` skips the backlog present at first start (the position is recorded
     beside the checkpoint); otherwise the stream replays from the earliest record.
     """
+    bind_output(spark, out_dir, checkpoint)
     start = _start_positions(spark, landing, checkpoint, topics) if from_latest else None
     stream = log_stream(spark, landing, topics)
 
@@ -244,6 +246,7 @@ def ingest_stream(
 ):
     """Decode the log as it lands: typed valuations to ``out_dir/valuations`` and undecodable
     records to ``out_dir/quarantine``, both partitioned by batch (exactly once on replay)."""
+    bind_output(spark, out_dir, checkpoint)
     stream = log_stream(spark, landing, topics)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
@@ -294,6 +297,7 @@ def windowed_counts_stream(
     batch, summed on read), late records go to ``out_dir/late``, and each batch's greatest
     timestamp to ``out_dir/progress``.  All three are partitioned by micro-batch id.
     """
+    bind_output(spark, out_dir, checkpoint)
     stream = log_stream(spark, landing)
     progress_schema = T.StructType([T.StructField("max_ts", T.TimestampType()), T.StructField("epoch", T.LongType())])
 
@@ -352,10 +356,16 @@ def stateful_stream(
     trigger: str = "available-now", name: str | None = None, wait: bool = True,
 ):
     """Run one of the state-carrying jobs: ``running_counts``, ``trajectories``,
-    ``dedupe`` or ``sessions``.  Each writes the new state of the keys a batch touched."""
+    ``dedupe`` or ``sessions``.  Each writes the new state of the keys a batch touched.
+
+    The state tables live inside the checkpoint folder, next to Spark's own progress, so
+    the checkpoint alone carries everything a restart needs; ``out_dir`` receives each
+    batch's updated rows, as the query's output stream.
+    """
     spec = STATEFUL[kind]
+    bind_output(spark, out_dir, checkpoint)
     stream = log_stream(spark, landing)
-    path = f"{out_dir}/state"
+    path = state_path(checkpoint)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         touched = spec["update"](batch, epoch_id)
@@ -363,14 +373,24 @@ def stateful_stream(
         before = _state_before(spark, path, spec["schema"], spec["keys"], epoch_id)
         prev = before.join(key_df, spec["keys"], "left_semi")
         new = spec["merge"](prev, touched).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-        overwrite_batch(new.select(*[f.name for f in spec["schema"].fields]), path, "epoch")
+        new = new.select(*[f.name for f in spec["schema"].fields]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            overwrite_batch(new, path, "epoch")
+            overwrite_batch(new, f"{out_dir}/updates", "epoch")
+        finally:
+            new.unpersist()
 
     return run(stream, process, checkpoint, name or kind, trigger, wait)
 
 
-def read_state(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+def state_path(checkpoint: str) -> str:
+    return f"{checkpoint}/batch_state"
+
+
+def read_state(spark: SparkSession, checkpoint: str, kind: str) -> DataFrame:
+    """The final state of a state-carrying job, from its checkpoint."""
     spec = STATEFUL[kind]
-    state = latest_by_key(read_batches(spark, f"{out_dir}/state", spec["schema"]), spec["keys"], "epoch")
+    state = latest_by_key(read_batches(spark, state_path(checkpoint), spec["schema"]), spec["keys"], "epoch")
     return spec.get("final", lambda d: d)(state)
 
 

@@ -57,6 +57,26 @@ def kafka_log_stream(spark: SparkSession, brokers: str, topics, starting_offsets
     )
 
 
+def bind_output(spark: SparkSession, out_dir: str, checkpoint: str) -> None:
+    """Tie an output folder to one checkpoint.
+
+    Batch ids restart at 0 under a new checkpoint, so writing an old output folder from a
+    new checkpoint could replace batches that were already final.  The first run records
+    its checkpoint beside the output; a run with another checkpoint is refused.
+    """
+    from pyspark.errors import AnalysisException
+
+    marker = f"{out_dir}/_checkpoint"
+    try:
+        bound = [r.value for r in spark.read.text(marker).collect()]
+    except AnalysisException:
+        bound = []
+    if not bound:
+        spark.createDataFrame([(checkpoint,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    elif bound[0] != checkpoint:
+        raise ValueError(f"{out_dir} belongs to checkpoint {bound[0]}, not {checkpoint}")
+
+
 def run(
     stream: DataFrame,
     process_batch: Callable[[DataFrame, int], None],
