@@ -9,6 +9,8 @@ from valustream.functions.vectors import is_finite_vector, vector_sum
 from valustream.operators.quality import latest_per_scenario_date
 from valustream.plans.scenario_jobs import decoded_records
 from valustream.schemas import N_DATES
+from valustream.session import scratch_path
+from valustream.sinks.files import write_table
 
 
 def trajectory_features(valuations: DataFrame) -> DataFrame:
@@ -40,9 +42,13 @@ def trajectory_clusters(spark: SparkSession, tables_dir: str, k: int = 8, seed:
     distance of the scenario's standardised path to its cluster centre.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.functions import array_to_vector
 
     feats = trajectory_features(decoded_records(spark, tables_dir, ["timestamp"]))
+    # k-means passes over the features many times; they are written once to the shared
+    # checkpoint folder so every pass (and any recomputation after a lost executor) reads
+    # files instead of decoding the log again.
+    feats = write_table(feats, scratch_path(spark, "trajectory-features"))
     data = feats.select("scenario", "n_dates", "path", array_to_vector("path").alias("features"))
     n = data.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
@@ -72,6 +78,9 @@ def valuation_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic", "partition", "offset", "scenario", "date",
         F.when(is_finite_vector("mtms"), vector_sum("mtms")).alias("level"),
     )
+    # Four aggregations and a join read the levels: write them once (narrow columns) to
+    # the shared checkpoint folder rather than decoding the log four times.
+    lv = write_table(lv, scratch_path(spark, "valuation-levels"))
     finite = lv.where(F.col("level").isNotNull() & ~F.isnan("level") & (F.abs("level") != F.lit(float("inf"))))
     med = finite.groupBy("date").agg(F.percentile_approx("level", 0.5, 10_000).alias("_med"))
     mad = (
