@@ -13,7 +13,7 @@ from functools import cmp_to_key
 
 import pyarrow.parquet as pq
 
-import avro_reference as ref
+import avro_plain as ref
 
 
 def rows(tables_dir: str, name: str) -> list[dict]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-import avro_reference as ref
+import avro_plain as ref
 from valustream.plans import analytics_jobs
 from valustream.schemas import MESSAGE_LOG
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import struct
 
-import avro_reference as ref
+import avro_plain as ref
 from valustream.plans import scenario_jobs as sj
 from valustream.schemas import MESSAGE_LOG
 from valustream.sources.generate import generate_valuations

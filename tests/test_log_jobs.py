@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-import avro_reference as ref
+import avro_plain as ref
 import brute
 from valustream.plans import log_jobs as lj
 from valustream.plans import valuation_jobs as vj

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-import avro_reference as ref
+import avro_plain as ref
 import brute
 from valustream.schemas import MESSAGE_LOG
 from valustream.sinks import store as stores

@@ -107,3 +107,17 @@ class KeyedStore:
 
     def count(self) -> int:
         return self.read().count()
+
+
+# Options of the public Spark Cassandra connector, for clusters that run the store there.
+CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
+
+
+def write_cassandra(rows: DataFrame, keyspace: str, table: str) -> None:
+    """Append rows to a Cassandra table through the Spark connector.
+
+    A Cassandra insert is an upsert on the table's primary key, so appending each batch's
+    survivors per key gives the same last-write-wins store as :class:`KeyedStore`.  The
+    connector is not part of this library's dependencies; this is a thin option mapping.
+    """
+    rows.write.format(CASSANDRA_FORMAT).mode("append").options(keyspace=keyspace, table=table).save()
