@@ -80,15 +80,16 @@ def scenario_grouping(
     name: str = "scenario-grouping",
     numeric: bool = False,
     quarantine: bool = True,
+    batch_counts: bool = True,
     wait: bool = True,
 ):
     """Group each micro-batch by scenario and write the groups, batch by batch.
 
     Writes ``out_dir/groups`` (``batch_id, scenario, n_records`` and ``mtms`` texts, or
-    numeric ``vectors``), ``out_dir/batch_counts`` (records received per non-empty batch)
-    and, with ``quarantine``, ``out_dir/quarantine`` (undecodable records with a reason).
-    The record count of each batch is also published in the query's progress through
-    ``observe``, without a second pass over the batch.
+    numeric ``vectors``); with ``batch_counts``, ``out_dir/batch_counts`` (records received
+    per non-empty batch); and with ``quarantine``, ``out_dir/quarantine`` (undecodable
+    records with a reason).  The record count of each batch is also published in the
+    query's progress through ``observe``, without a second pass over the batch.
     """
     bind_output(spark, out_dir, checkpoint)
     stream = log_stream(spark, landing, topics).observe("received", F.count(F.lit(1)).alias("records"))
@@ -96,15 +97,20 @@ def scenario_grouping(
     def process(batch: DataFrame, epoch_id: int) -> None:
         # Decoded once and kept for the three writes; lost blocks are recomputed from the
         # batch's input files, which the checkpoint pins down.
-        decoded = _decoded_batch(batch, epoch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = _decoded_batch(batch, epoch_id)
+        several = quarantine or batch_counts
+        if several:
+            decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            counts = decoded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_records"))
-            overwrite_batch(counts, f"{out_dir}/batch_counts")
+            if batch_counts:
+                counts = decoded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_records"))
+                overwrite_batch(counts, f"{out_dir}/batch_counts")
             overwrite_batch(_groups(decoded, numeric), f"{out_dir}/groups")
             if quarantine:
                 overwrite_batch(_quarantine(decoded), f"{out_dir}/quarantine")
         finally:
-            decoded.unpersist()
+            if several:
+                decoded.unpersist()
 
     return run(stream, process, checkpoint, name, trigger, wait)
 
