@@ -64,3 +64,26 @@ def test_hot_scenario_counts(spark, scratch):
     dec = decodable(spark.read.parquet(f"{path}/mtm_messages.parquet").distinct()).where("scenario = 5").count()
     assert dec == 200
     assert struct.pack("<d", 1.0)
+
+
+def test_offsets_stay_contiguous_with_many_identical_messages(spark):
+    from collections import defaultdict
+
+    from valustream.sinks.log import assign_offsets
+
+    # Made-up log: topic mtms has partitions 0-2 ending at offsets 9, 19 and 29.
+    existing = spark.createDataFrame(
+        [(None, None, "mtms", p, 10 * p + 9, None, 0, 0) for p in range(3)] + [(None, None, "other", 7, 99, None, 0, 0)],
+        MESSAGE_LOG,
+    )
+    same = (ref.encode_key("job", 1, 1), ref.encode_value(1, [0.5]))
+    msgs = [same] * 500 + [(ref.encode_key(f"j{i}", i, 1), ref.encode_value(2, [1.0])) for i in range(100)]
+    out = assign_offsets(spark.createDataFrame(msgs, "key binary, value binary").repartition(5), existing, "mtms", buckets=16).collect()
+    assert len(out) == 600
+    by_part = defaultdict(list)
+    key_part = {}
+    for r in out:
+        assert key_part.setdefault(bytes(r.key), r.partition) == r.partition
+        by_part[r.partition].append(r.offset)
+    for p, offs in by_part.items():
+        assert sorted(offs) == list(range(10 * p + 10, 10 * p + 10 + len(offs)))

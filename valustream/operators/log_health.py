@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from valustream.operators.messages import decode
 from valustream.operators.joins import broadcast_if_small
-from valustream.schemas import RECORD_ID
 
 # Offsets per block for order-dependent windows; bounds the rows of one window partition.
 OFFSET_BLOCK = 1 << 20
@@ -108,21 +107,18 @@ def late_arrivals(log: DataFrame, threshold_seconds: float = 3600.0) -> DataFram
 def retry_duplicates(records: DataFrame) -> DataFrame:
     """Messages written more than once: byte-equal key and value at several offsets of a topic.
 
-    Copies of one landed record are identical rows with equal bytes, so deduplicating the
-    triple can share the shuffle on ``(topic, key, value)``: one exchange in all.
+    ``records`` may still hold landed copies.  The copies are removed by a ``distinct``
+    hashed on the whole record, which no single message can skew; the per-message counts
+    then aggregate partially, so even a message retried across a third of the log costs
+    one small partial row per task (a count, a minimum and a set of partitions).
     """
     msgs = records.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
         "topic", "key", "value", "partition", "offset"
     )
-    grouped = (
-        msgs.repartition("topic", "key", "value")
-        .dropDuplicates(RECORD_ID)
-        .groupBy("topic", "key", "value")
-        .agg(
-            F.count(F.lit(1)).alias("n_copies"),
-            F.min(F.struct("partition", "offset")).alias("_first"),
-            F.size(F.collect_set("partition")).alias("n_partitions"),
-        )
+    grouped = msgs.distinct().groupBy("topic", "key", "value").agg(
+        F.count(F.lit(1)).alias("n_copies"),
+        F.min(F.struct("partition", "offset")).alias("_first"),
+        F.size(F.collect_set("partition")).alias("n_partitions"),
     )
     return grouped.where(F.col("n_copies") >= 2).select(
         "topic",

@@ -86,15 +86,6 @@ def decodable(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def decodable_scenarios(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Like :func:`decodable` but decodes only what a per-scenario count needs.
-
-    The value must still decode for the record to count, so both UDFs run; only the
-    scenario and the carried columns leave the stage.
-    """
-    return decodable(records, keep).select(*(keep or []), "scenario")
-
-
 def project_valuations(decoded: DataFrame) -> DataFrame:
     """Reduce decoded messages to valuations: scenario, date and vector."""
     return decoded.select("scenario", "date", "mtms")

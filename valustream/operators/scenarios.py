@@ -19,34 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valustream.functions.vectors import format_vector, scenario_text
-from valustream.functions.avro import decode_key, decode_record_list, decode_value
+from valustream.functions.avro import decode_key, decode_record_list
 from valustream.schemas import RECORD_ID
 
 
-def decodable_by_scenario(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Decodable records clustered by scenario, one row per ``(topic, partition, offset)``.
-
-    Only the key is decoded before the shuffle, to learn the scenario; the value travels
-    as its raw bytes (smaller than the decoded vector) and is decoded after.  Copies of a
-    landed record carry the same bytes and so the same scenario, which lets the
-    deduplication share the scenario shuffle that a per-scenario grouping needs anyway:
-    one exchange instead of two, and a hash aggregate over raw columns, so no double is
-    normalised.  ``records`` may still hold copies.
-    """
-    keep = list(keep or [])
-    cols = list(dict.fromkeys(RECORD_ID + keep))
-    keyed = records.select(*cols, decode_key("key").alias("_key"), "value").where(
-        F.col("_key").isNotNull() & F.col("value").isNotNull()
-    )
-    keyed = keyed.select(*cols, F.col("_key.job_id").alias("job_id"), F.col("_key.scenario").alias("scenario"),
-                         F.col("_key.hop_limit").alias("hop_limit"), "value")
-    unique = keyed.repartition("scenario").distinct()
-    decoded = unique.select(*cols, "job_id", "scenario", "hop_limit", decode_value("value").alias("_value"))
-    return decoded.where(F.col("_value").isNotNull()).select(
-        *cols, "job_id", "scenario", "hop_limit", F.col("_value.date").alias("date"), F.col("_value.mtms").alias("mtms")
-    )
-
-
 def trajectories_from_log(records: DataFrame) -> DataFrame:
     """One row per scenario with decodable records: its ``(date, mtms)`` points in order.
 

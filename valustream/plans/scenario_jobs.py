@@ -15,12 +15,6 @@ from valustream.operators.messages import decodable
 from valustream.plans.tables import log_records, read_log, table_path
 
 
-def scenario_valuations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decodable ``(scenario, date, mtms)`` clustered by scenario, deduplicated on the way."""
-    raw = read_log(spark, table_path(tables_dir, "mtm_messages")).select("topic", "partition", "offset", "key", "value")
-    return scenarios.decodable_by_scenario(raw).select("scenario", "date", "mtms")
-
-
 def decoded_records(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
     """Decodable records with the decoded fields plus ``extra`` envelope columns."""
     extra = list(extra or [])

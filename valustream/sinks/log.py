@@ -22,7 +22,7 @@ PRODUCER_OPTIONS = {
 
 # Rows of one (partition, bucket) get consecutive offsets; buckets spread a partition's
 # new records over many tasks instead of numbering them all in one.
-OFFSET_BUCKETS = 64
+OFFSET_BUCKETS = 256
 
 
 def publish_kafka(messages: DataFrame, brokers: str, topic: str) -> None:
@@ -56,9 +56,9 @@ def assign_offsets(messages: DataFrame, existing: DataFrame, topic: str, buckets
     tagged = messages.select(
         "key", "value",
         F.pmod(F.hash("key"), n_parts).alias("_idx"),
-        F.pmod(F.xxhash64("key", "value"), F.lit(buckets)).alias("_bucket"),
+        F.pmod(F.xxhash64("key", "value", F.monotonically_increasing_id()), F.lit(buckets)).alias("_bucket"),
     )
-    tagged = tagged.join(parts.select("partition", "_idx", "_last"), "_idx")
+    tagged = tagged.join(parts.select("partition", "_idx", "_last"), "_idx").checkpoint()
     sizes = tagged.groupBy("partition", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy("partition").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("partition", "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
