@@ -6,13 +6,15 @@ partition, so a replayed batch (after a crash between the write and the checkpoi
 leaves the output as it was.  Output rows carry the batch id as ``batch_id``: the landing
 segment when the log carries one, else Spark's micro-batch id.
 
-Grouping is per micro-batch and keeps no state, as in the original consumer: a scenario
-that spans two batches gives two partial groups.  Jobs that *do* carry state across
-batches (running counts, trajectories, deduplication, sessions, watermarks) keep it in
-state tables partitioned by micro-batch id: batch ``k`` reads the state left by batches
-before ``k``, and writes the new state of the keys it touched as partition ``k``.
-Replaying batch ``k`` therefore recomputes the same partition.  Landed copies of a record
-always share a segment, so deduplicating within each batch removes them.
+Grouping is per micro-batch and keeps no state: a scenario that spans two batches gives
+two partial groups.  Running counts, whole trajectories and seen messages are streaming
+aggregations whose state Spark keeps in the checkpoint's state store.  Sessions and the
+event-time watermark need rules Spark's built-in operators do not apply (late records
+join old sessions; a record is late by its own time, not its window's), so they keep state
+tables partitioned by micro-batch id inside the checkpoint folder: batch ``k`` reads the
+state left by batches before ``k`` and writes the new state of the keys it touched as
+partition ``k``, so replaying batch ``k`` recomputes the same partition.  Landed copies
+of a record always share a segment, so deduplicating within each batch removes them.
 """
 
 from __future__ import annotations
@@ -300,18 +302,20 @@ def windowed_counts_stream(
     The watermark of batch ``k`` is the greatest timestamp seen in batches before ``k``
     minus ``delay_seconds``; a record stamped at or before it is late.  On-time records are
     counted per ``(topic, window)`` into ``out_dir/window_counts`` (one partial count per
-    batch, summed on read), late records go to ``out_dir/late``, and each batch's greatest
-    timestamp to ``out_dir/progress``.  All three are partitioned by micro-batch id.
+    batch, summed on read) and late records go to ``out_dir/late``; each batch's greatest
+    timestamp is kept as state inside the checkpoint folder.  All three are partitioned by
+    micro-batch id.
     """
     bind_output(spark, out_dir, checkpoint)
     stream = log_stream(spark, landing)
+    progress = f"{state_path(checkpoint)}/progress"
     progress_schema = T.StructType([T.StructField("max_ts", T.TimestampType()), T.StructField("epoch", T.LongType())])
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         recs = _distinct(batch, ["timestamp"]).withColumn("batch_id", _batch_id(batch, epoch_id))
         recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            earlier = read_batches(spark, f"{out_dir}/progress", progress_schema).where(F.col("epoch") < epoch_id)
+            earlier = read_batches(spark, progress, progress_schema).where(F.col("epoch") < epoch_id)
             row = earlier.agg(F.max("max_ts").alias("m")).collect()[0]
             wm = None if row.m is None else F.lit(row.m) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
             late_cond = F.lit(False) if wm is None else (F.col("timestamp") <= wm)
@@ -325,7 +329,7 @@ def windowed_counts_stream(
             overwrite_batch(counts, f"{out_dir}/window_counts", "epoch")
             overwrite_batch(late.withColumn("epoch", F.lit(epoch_id).cast("bigint")), f"{out_dir}/late", "epoch")
             prog = recs.agg(F.max("timestamp").alias("max_ts")).where(F.col("max_ts").isNotNull())
-            overwrite_batch(prog.withColumn("epoch", F.lit(epoch_id).cast("bigint")), f"{out_dir}/progress", "epoch")
+            overwrite_batch(prog.withColumn("epoch", F.lit(epoch_id).cast("bigint")), progress, "epoch")
         finally:
             recs.unpersist()
 
@@ -357,20 +361,72 @@ def _state_before(spark: SparkSession, path: str, schema: T.StructType, keys: li
     return latest_by_key(read_batches(spark, path, schema).where(F.col("epoch") < epoch_id), keys, "epoch")
 
 
+def without_landed_copies(stream: DataFrame) -> DataFrame:
+    """Drop landed copies of a record from a stream, keeping state for one batch only.
+
+    Copies always land in the same micro-batch.  Each batch is stamped with its start
+    time (``current_timestamp`` is fixed per batch) and used as the event time, with no
+    delay: the deduplication state of a batch is dropped as soon as the next batch
+    begins, and no record is ever late.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .withWatermark("_batch_time", "0 seconds")
+        .dropDuplicatesWithinWatermark(RECORD_ID)
+    )
+
+
+def _native_source(stream: DataFrame, kind: str) -> DataFrame:
+    seg = (F.col("segment") if "segment" in stream.columns else F.lit(None)).cast("int")
+    unique = without_landed_copies(stream)
+    if kind == "dedupe":
+        msgs = unique.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+        return msgs.groupBy("topic", "key", "value").agg(
+            F.min(seg).alias("first_segment"), F.count(F.lit(1)).alias("n_seen")
+        )
+    recs = decodable(unique.select(*RECORD_ID, seg.alias("segment"), "key", "value"), keep=RECORD_ID + ["segment"])
+    if kind == "running_counts":
+        return recs.groupBy("scenario").agg(F.count(F.lit(1)).alias("n_records"), F.max("segment").alias("last_batch"))
+    return recs.groupBy("scenario").agg(
+        F.collect_list(F.struct("date", "mtms")).alias("points"), F.max("segment").alias("last_batch")
+    )
+
+
+NATIVE_KINDS = ("running_counts", "trajectories", "dedupe")
+
+
 def stateful_stream(
     spark: SparkSession, landing: str, out_dir: str, checkpoint: str, kind: str,
     trigger: str = "available-now", name: str | None = None, wait: bool = True,
 ):
     """Run one of the state-carrying jobs: ``running_counts``, ``trajectories``,
-    ``dedupe`` or ``sessions``.  Each writes the new state of the keys a batch touched.
-
-    The state tables live inside the checkpoint folder, next to Spark's own progress, so
-    the checkpoint alone carries everything a restart needs; ``out_dir`` receives each
-    batch's updated rows, as the query's output stream.
+    ``dedupe`` or ``sessions``.
+
+    Running counts, trajectories and seen messages are streaming aggregations in update
+    mode: Spark keeps the per-key state in the checkpoint's state store (RocksDB on a
+    cluster) and each batch emits the new state of the keys it touched, which is written
+    to ``out_dir/updates`` partitioned by micro-batch.  Sessions need every earlier
+    session of a job to place a late record, so they keep their own state tables inside
+    the checkpoint folder, with the same per-batch updates output.
     """
     spec = STATEFUL[kind]
     bind_output(spark, out_dir, checkpoint)
     stream = log_stream(spark, landing)
+    if kind in NATIVE_KINDS:
+        agg = _native_source(stream, kind)
+        cols = [f.name for f in spec["schema"].fields if f.name != "epoch"]
+
+        def write_updates(updates: DataFrame, epoch_id: int) -> None:
+            out = updates.select(*cols)
+            if kind == "trajectories":
+                out = out.withColumn("points", F.array_sort("points"))
+            for c in ("last_batch", "first_segment"):
+                if c in cols:
+                    out = out.withColumn(c, F.coalesce(c, F.lit(epoch_id).cast("int")))
+            overwrite_batch(out.withColumn("epoch", F.lit(epoch_id).cast("bigint")), f"{out_dir}/updates", "epoch")
+
+        return run(agg, write_updates, checkpoint, name or kind, trigger, wait, output_mode="update")
+
     path = state_path(checkpoint)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
@@ -393,68 +449,13 @@ def state_path(checkpoint: str) -> str:
     return f"{checkpoint}/batch_state"
 
 
-def read_state(spark: SparkSession, checkpoint: str, kind: str) -> DataFrame:
-    """The final state of a state-carrying job, from its checkpoint."""
+def read_state(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """The final state of a state-carrying job: per key, its latest update."""
     spec = STATEFUL[kind]
-    state = latest_by_key(read_batches(spark, state_path(checkpoint), spec["schema"]), spec["keys"], "epoch")
+    state = latest_by_key(read_batches(spark, f"{out_dir}/updates", spec["schema"]), spec["keys"], "epoch")
     return spec.get("final", lambda d: d)(state)
 
 
-# running counts per scenario -------------------------------------------------------------
-
-def _counts_update(batch, epoch_id):
-    recs = decodable(_distinct(batch, ["key", "value"]), keep=RECORD_ID + (["segment"] if "segment" in batch.columns else []))
-    return recs.groupBy("scenario").agg(
-        F.count(F.lit(1)).alias("n_records"), F.max(_batch_id(batch, epoch_id)).alias("last_batch")
-    )
-
-
-def _counts_merge(prev, touched):
-    j = touched.alias("t").join(prev.alias("p"), "scenario", "left")
-    return j.select(
-        "scenario",
-        (F.col("t.n_records") + F.coalesce(F.col("p.n_records"), F.lit(0))).alias("n_records"),
-        F.greatest(F.col("t.last_batch"), F.col("p.last_batch")).alias("last_batch"),
-    )
-
-
-# trajectories per scenario ---------------------------------------------------------------
-
-def _traj_update(batch, epoch_id):
-    recs = decodable(_distinct(batch, ["key", "value"]), keep=RECORD_ID + (["segment"] if "segment" in batch.columns else []))
-    return recs.groupBy("scenario").agg(
-        F.collect_list(F.struct("date", "mtms")).alias("points"), F.max(_batch_id(batch, epoch_id)).alias("last_batch")
-    )
-
-
-def _traj_merge(prev, touched):
-    j = touched.alias("t").join(prev.alias("p"), "scenario", "left")
-    return j.select(
-        "scenario",
-        F.array_sort(F.concat(F.col("t.points"), F.coalesce(F.col("p.points"), F.array()))).alias("points"),
-        F.greatest(F.col("t.last_batch"), F.col("p.last_batch")).alias("last_batch"),
-    )
-
-
-# first arrival of each distinct message ---------------------------------------------------
-
-def _dedupe_update(batch, epoch_id):
-    recs = _distinct(batch, ["key", "value"]).where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    return recs.groupBy("topic", "key", "value").agg(
-        F.min(_batch_id(batch, epoch_id)).alias("first_segment"), F.count(F.lit(1)).alias("n_seen")
-    )
-
-
-def _dedupe_merge(prev, touched):
-    keys = ["topic", "key", "value"]
-    j = touched.alias("t").join(prev.alias("p"), keys, "left")
-    return j.select(
-        *keys,
-        F.least(F.col("t.first_segment"), F.col("p.first_segment")).alias("first_segment"),
-        (F.col("t.n_seen") + F.coalesce(F.col("p.n_seen"), F.lit(0))).alias("n_seen"),
-    )
-
-
 # activity sessions per job ---------------------------------------------------------------
 
 SESSION_GAP_US = 30 * 60 * 1_000_000
@@ -513,8 +514,6 @@ STATEFUL = {
             T.StructField("scenario", T.LongType()), T.StructField("n_records", T.LongType()),
             T.StructField("last_batch", T.IntegerType()), T.StructField("epoch", T.LongType()),
         ]),
-        "update": _counts_update,
-        "merge": _counts_merge,
     },
     "trajectories": {
         "keys": ["scenario"],
@@ -522,8 +521,6 @@ STATEFUL = {
             T.StructField("scenario", T.LongType()), T.StructField("points", T.ArrayType(_POINT)),
             T.StructField("last_batch", T.IntegerType()), T.StructField("epoch", T.LongType()),
         ]),
-        "update": _traj_update,
-        "merge": _traj_merge,
     },
     "dedupe": {
         "keys": ["topic", "key", "value"],
@@ -532,8 +529,6 @@ STATEFUL = {
             T.StructField("value", T.BinaryType()), T.StructField("first_segment", T.IntegerType()),
             T.StructField("n_seen", T.LongType()), T.StructField("epoch", T.LongType()),
         ]),
-        "update": _dedupe_update,
-        "merge": _dedupe_merge,
     },
     "sessions": {
         "keys": ["job_id"],

@@ -84,6 +84,7 @@ def run(
     name: str,
     trigger: str = "available-now",
     wait: bool = True,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start ``stream`` as a named query handing each micro-batch to ``process_batch``.
 
@@ -98,6 +99,7 @@ def run(
         raise ValueError(f"unknown trigger {trigger!r}; choose one of {sorted(TRIGGERS)}")
     writer = (
         stream.writeStream.queryName(name)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(process_batch)
     )
