@@ -219,3 +219,15 @@ def test_sample_is_whole_scenarios(spark, odd_dir, recs):
     assert again == kept
     s, f = len(by_sc), 0.3
     assert abs(len(kept) - s * f) <= 4 * math.sqrt(s * f * (1 - f))
+
+
+def test_trajectory_points_number_each_scenario(spark, odd_dir, recs):
+    rows = sj.trajectory_points(spark, odd_dir).collect()
+    per = defaultdict(dict)
+    for r in rows:
+        per[r.scenario][r.pos] = (r.date, brute.bits(r.mtms))
+    groups = _by_scenario(recs)
+    assert set(per) == set(groups)
+    for sc, pts in groups.items():
+        items = [per[sc][i] for i in range(len(pts))]
+        _check_order(pts, items, lambda p: (p[0], brute.bits(p[1])))

@@ -34,6 +34,14 @@ def format_vector(mtms: Column | str) -> Column:
     return F.when(has_null_element(m), F.lit(None).cast("string")).otherwise(text)
 
 
+def format_decoded_vector(mtms: Column | str) -> Column:
+    """:func:`format_vector` for vectors that come out of the decoder.
+
+    A decoded vector never holds a null element, so the null-element check is skipped.
+    """
+    return F.array_join(_c(mtms).cast("array<string>"), " ")
+
+
 def parse_vector_text(text: Column | str) -> Column:
     """Read space-separated Java double text back into ``array<double>``.
 

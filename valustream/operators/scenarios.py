@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valustream.functions.vectors import format_vector, scenario_text
+from valustream.functions.vectors import format_decoded_vector, format_vector, scenario_text
 from valustream.functions.avro import decode_key, decode_record_list
 from valustream.schemas import RECORD_ID
 
@@ -44,7 +44,7 @@ def trajectories_from_log(records: DataFrame) -> DataFrame:
 
 def texts(points: DataFrame) -> DataFrame:
     """``(scenario, mtms)``: each point's vector as text, in point order."""
-    return points.select("scenario", F.transform("points", lambda p: format_vector(p["mtms"])).alias("mtms"))
+    return points.select("scenario", F.transform("points", lambda p: format_decoded_vector(p["mtms"])).alias("mtms"))
 
 
 def vectors(points: DataFrame) -> DataFrame:

@@ -71,6 +71,16 @@ def explode_sink_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scenarios.sink_rows(decoded_records(spark, tables_dir).select("scenario", "date", "mtms"))
 
 
+def trajectory_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trajectories one point per row: ``(scenario, pos, date, mtms)``.
+
+    The same points as :func:`build_trajectory`, numbered 0.. in ``(date, mtms)`` order,
+    without gathering a scenario into one row: the form to use when a scenario is too
+    large for one row, since its points are numbered per date across many tasks.
+    """
+    return scenarios.trajectory_rows(decoded_records(spark, tables_dir).select("scenario", "date", "mtms"))
+
+
 def top_scenarios_by_records(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` scenarios with the most records, with their share of all records."""
     counts = record_counts(spark, tables_dir)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from valustream.functions.vectors import format_vector, scenario_text
+from valustream.functions.vectors import format_decoded_vector, format_vector, scenario_text
 from valustream.operators import scenarios
 from valustream.operators.messages import decodable, decode
 from valustream.schemas import ENVELOPE_COLUMNS, MESSAGE_LOG, RECORD_ID
@@ -58,7 +58,7 @@ def _groups(decoded: DataFrame, numeric: bool) -> DataFrame:
     if numeric:
         return grouped.select("batch_id", "scenario", "n_records", F.transform("_points", lambda p: p["mtms"]).alias("vectors"))
     return grouped.select(
-        "batch_id", "scenario", "n_records", F.transform("_points", lambda p: format_vector(p["mtms"])).alias("mtms")
+        "batch_id", "scenario", "n_records", F.transform("_points", lambda p: format_decoded_vector(p["mtms"])).alias("mtms")
     )
 
 
