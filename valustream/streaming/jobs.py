@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from valustream.functions.vectors import format_decoded_vector, format_vector, scenario_text
-from valustream.operators import scenarios
 from valustream.operators.messages import decodable, decode
 from valustream.schemas import ENVELOPE_COLUMNS, MESSAGE_LOG, RECORD_ID
 from valustream.sinks.files import latest_by_key, overwrite_batch, read_batches
