@@ -214,3 +214,30 @@ def test_odd_subscribe_skips_backlog(spark, scratch, odd_dir):
     want = {(r["topic"], r["partition"], r["offset"]) for r in recs
             if r["topic"] == "mtms" and r["segment"] >= 1 and r["offset"] > start.get(r["partition"], -math.inf)}
     assert got == want
+
+
+def test_sessions_with_frequent_snapshots(spark, scratch, odd_run, odd_recs, monkeypatch):
+    """Snapshots of the session state every 3 batches give the same sessions."""
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 3)
+    out, cp = scratch("out"), scratch("cp")
+    jobs.stateful_stream(spark, odd_run, out, cp, "sessions")
+    got = Counter((r.job_id, r.n_records) for r in jobs.read_state(spark, out, "sessions").collect())
+    per_job = defaultdict(list)
+    for r in odd_recs:
+        per_job[r["job_id"]].append(r["timestamp"])
+    want = Counter()
+    for job, ts in per_job.items():
+        ts.sort()
+        n, last = 1, ts[0]
+        for t in ts[1:]:
+            if t < last + dt.timedelta(minutes=30):
+                n += 1
+            else:
+                want[(job, n)] += 1
+                n = 1
+            last = t
+        want[(job, n)] += 1
+    assert got == want
+    from valustream.sinks.files import snapshots
+
+    assert [s[0] for s in sorted(snapshots(spark, jobs.state_path(cp)))] == [3, 6, 9]

@@ -27,7 +27,13 @@ from pyspark.sql import types as T
 from valustream.functions.vectors import format_decoded_vector, format_vector, scenario_text
 from valustream.operators.messages import decodable, decode
 from valustream.schemas import ENVELOPE_COLUMNS, MESSAGE_LOG, RECORD_ID
-from valustream.sinks.files import latest_by_key, overwrite_batch, read_batches
+from valustream.sinks.files import (
+    latest_by_key,
+    overwrite_batch,
+    read_batches,
+    state_before,
+    write_snapshot,
+)
 from valustream.sinks.store import KeyedStore
 from valustream.streaming.source import bind_output, log_stream, run
 
@@ -355,9 +361,22 @@ def _ddl(spark: SparkSession, ddl: str) -> T.StructType:
 # State carried across batches
 # ----------------------------------------------------------------------------------------
 
+# Every this many micro-batches a state table gets a full snapshot, so a batch reads at most
+# this many change sets of state, however long the stream has run.
+SNAPSHOT_EVERY = 16
+
+
 def _state_before(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], epoch_id: int) -> DataFrame:
     """The state as batches before ``epoch_id`` left it: per key, its latest row."""
-    return latest_by_key(read_batches(spark, path, schema).where(F.col("epoch") < epoch_id), keys, "epoch")
+    return state_before(spark, path, schema, keys, "epoch", epoch_id)
+
+
+def _maybe_snapshot(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], epoch_id: int) -> None:
+    """On every :data:`SNAPSHOT_EVERY`-th batch, record a full snapshot of the state."""
+    if epoch_id == 0 or epoch_id % SNAPSHOT_EVERY:
+        return
+    full = _state_before(spark, path, schema, keys, epoch_id + 1)
+    write_snapshot(full.select(*[f.name for f in schema.fields if f.name != "epoch"]), path, epoch_id)
 
 
 def without_landed_copies(stream: DataFrame) -> DataFrame:
@@ -440,6 +459,7 @@ def stateful_stream(
             overwrite_batch(new, f"{out_dir}/updates", "epoch")
         finally:
             new.unpersist()
+        _maybe_snapshot(spark, path, spec["schema"], spec["keys"], epoch_id)
 
     return run(stream, process, checkpoint, name or kind, trigger, wait)
 
