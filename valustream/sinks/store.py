@@ -19,7 +19,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valustream.sinks.files import latest_by_key
+from valustream.sinks.files import latest_by_key, snapshots, write_snapshot
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 BASE_CHANGE = -1
@@ -77,12 +77,18 @@ def provision(
 
 
 class KeyedStore:
-    """A provisioned last-write-wins table keyed on ``keys``."""
+    """A provisioned last-write-wins table keyed on ``keys``.
 
-    def __init__(self, spark: SparkSession, name: str, keys: list[str]):
+    With a ``snapshot_root`` (a shared folder), :meth:`compact` records the resolved store as
+    a write-once snapshot, and reads start from the latest snapshot instead of resolving
+    every change set ever written.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, keys: list[str], snapshot_root: str | None = None):
         self.spark = spark
         self.name = name
         self.keys = list(keys)
+        self.snapshot_root = snapshot_root
 
     def _columns(self) -> list[str]:
         return [c for c in self.spark.table(self.name).columns if c != "change_id"]
@@ -103,7 +109,22 @@ class KeyedStore:
 
     def read(self) -> DataFrame:
         """The store as it stands: per key, its latest write."""
-        return latest_by_key(self.changes(), self.keys, "change_id")
+        changes = self.changes()
+        snaps = snapshots(self.spark, self.snapshot_root) if self.snapshot_root else []
+        if snaps:
+            change_id, location = max(snaps)
+            cols = [c for c in changes.columns if c != "change_id"]
+            base = self.spark.read.parquet(location).select(*cols).withColumn("change_id", F.lit(change_id).cast("bigint"))
+            changes = base.unionByName(changes.where(F.col("change_id") > change_id).select(*cols, "change_id"))
+        return latest_by_key(changes, self.keys, "change_id")
+
+    def compact(self) -> None:
+        """Record the store as of its latest change set as a snapshot; deletes nothing."""
+        if not self.snapshot_root:
+            raise ValueError("compaction needs a snapshot_root")
+        latest = self.changes().agg(F.max("change_id")).collect()[0][0]
+        if latest is not None:
+            write_snapshot(self.read(), self.snapshot_root, int(latest))
 
     def count(self) -> int:
         return self.read().count()
