@@ -90,9 +90,10 @@ def heavy_scenarios(valuations: DataFrame, support: float = 0.01, counters: int
     ``counters >= 2 / support``.
     """
     summaries = valuations.select("scenario").mapInArrow(_misra_gries(counters), "scenario bigint, count bigint")
-    merged = summaries.groupBy("scenario").agg(F.sum("count").alias("est"))
-    # The null-scenario group sums the tasks' row counts: N.  The scalar subquery reuses
-    # the same exchange, so the summaries are computed once.
+    # The merged summaries are small (at most ``counters`` keys per task) and are read twice,
+    # for N and for the report, so they are checkpointed once to the shared folder.
+    merged = summaries.groupBy("scenario").agg(F.sum("count").alias("est")).checkpoint(eager=True)
+    # The null-scenario group sums the tasks' row counts: N.
     total = merged.where(F.col("scenario").isNull()).select(F.max("est")).scalar()
     merged = merged.where(F.col("scenario").isNotNull())
     threshold = support - 1.0 / (counters + 1)

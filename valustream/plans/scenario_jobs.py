@@ -82,8 +82,13 @@ def trajectory_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_scenarios_by_records(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """The ``n`` scenarios with the most records, with their share of all records."""
-    counts = record_counts(spark, tables_dir)
+    """The ``n`` scenarios with the most records, with their share of all records.
+
+    The per-scenario counts (one row per scenario, however large the log) are checkpointed
+    to the shared folder once, so the top-n and the grand total both read them instead of
+    decoding the log twice.
+    """
+    counts = record_counts(spark, tables_dir).checkpoint(eager=True)
     total = counts.select(F.sum("n_records")).scalar()
     top = counts.orderBy(F.col("n_records").desc(), F.col("scenario").asc()).limit(n)
     return top.select(
