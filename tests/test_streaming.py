@@ -241,3 +241,21 @@ def test_sessions_with_frequent_snapshots(spark, scratch, odd_run, odd_recs, mon
     from valustream.sinks.files import snapshots
 
     assert [s[0] for s in sorted(snapshots(spark, jobs.state_path(cp)))] == [3, 6, 9]
+
+
+def test_envelope_only_stream_uses_micro_batch_ids(spark, scratch):
+    """A stream with the broker's envelope columns only (as Kafka delivers) can feed a job."""
+    from valustream.schemas import ENVELOPE_COLUMNS
+    from valustream.streaming.source import log_stream
+
+    landing, out, cp = scratch("landing"), scratch("out"), scratch("cp")
+    land(spark, HAND, landing)
+    broker_like = log_stream(spark, landing).select(*ENVELOPE_COLUMNS)
+    jobs.scenario_grouping(spark, broker_like, out, cp)
+    got = {(r.batch_id, r.scenario): list(r.mtms) for r in jobs.read_groups(spark, out).collect()}
+    assert got == {
+        (0, 7): ["0.5 0.25", "0.5 0.25", "1.0 -2.0"],
+        (0, -1): [""],
+        (1, 7): ["1.0E-4"],
+        (1, 9): ["3.0 4.0 5.0"],
+    }

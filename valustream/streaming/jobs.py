@@ -38,6 +38,17 @@ from valustream.sinks.store import KeyedStore
 from valustream.streaming.source import bind_output, log_stream, run
 
 
+def _source(spark: SparkSession, landing, topics=None) -> DataFrame:
+    """The log stream: a landing folder's files, or a streaming DataFrame given directly.
+
+    Pass :func:`~valustream.streaming.source.kafka_log_stream` output to read brokers; its
+    topics and starting offsets are set there.
+    """
+    if isinstance(landing, DataFrame):
+        return landing
+    return log_stream(spark, landing, topics)
+
+
 def _batch_id(batch: DataFrame, epoch_id: int) -> Column:
     return (F.col("segment") if "segment" in batch.columns else F.lit(epoch_id)).cast("int")
 
@@ -99,7 +110,7 @@ def scenario_grouping(
     query's progress through ``observe``, without a second pass over the batch.
     """
     bind_output(spark, out_dir, checkpoint)
-    stream = log_stream(spark, landing, topics).observe("received", F.count(F.lit(1)).alias("records"))
+    stream = _source(spark, landing, topics).observe("received", F.count(F.lit(1)).alias("records"))
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         # Decoded once and kept for the three writes; lost blocks are recomputed from the
@@ -170,7 +181,7 @@ def upsert_stream(
     element in ``(date, mtms)`` order leaves, per key, the greatest element; each batch
     writes just those survivors as its change set, keyed by the micro-batch id.
     """
-    stream = log_stream(spark, landing, topics)
+    stream = _source(spark, landing, topics)
     group_keys = ["scenario"] + [k for k in keys if k != "sc"]
 
     def process(batch: DataFrame, epoch_id: int) -> None:
@@ -201,7 +212,7 @@ def _start_positions(spark: SparkSession, landing: str, checkpoint: str, topics)
         pass
     schema = "topic string, partition int, start_offset bigint"
     try:
-        present = spark.read.schema(log_stream(spark, landing).schema).parquet(landing)
+        present = spark.read.schema(MESSAGE_LOG).parquet(landing)
         pos = present.groupBy("topic", "partition").agg(F.max("offset").alias("start_offset"))
     except AnalysisException:
         pos = spark.createDataFrame([], schema)
@@ -226,8 +237,10 @@ def envelope_stream(
     beside the checkpoint); otherwise the stream replays from the earliest record.
     """
     bind_output(spark, out_dir, checkpoint)
-    start = _start_positions(spark, landing, checkpoint, topics) if from_latest else None
-    stream = log_stream(spark, landing, topics)
+    # A broker stream starts from its own ``startingOffsets``; a landing folder needs the
+    # positions present at first start, recorded beside the checkpoint.
+    start = _start_positions(spark, landing, checkpoint, topics) if from_latest and isinstance(landing, str) else None
+    stream = _source(spark, landing, topics)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         recs = _distinct(batch, ENVELOPE_COLUMNS)
@@ -260,7 +273,7 @@ def ingest_stream(
     """Decode the log as it lands: typed valuations to ``out_dir/valuations`` and undecodable
     records to ``out_dir/quarantine``, both partitioned by batch (exactly once on replay)."""
     bind_output(spark, out_dir, checkpoint)
-    stream = log_stream(spark, landing, topics)
+    stream = _source(spark, landing, topics)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         recs = _distinct(batch, ["key", "value", "timestamp"])
@@ -312,7 +325,7 @@ def windowed_counts_stream(
     micro-batch id.
     """
     bind_output(spark, out_dir, checkpoint)
-    stream = log_stream(spark, landing)
+    stream = _source(spark, landing)
     progress = f"{state_path(checkpoint)}/progress"
     progress_schema = T.StructType([T.StructField("max_ts", T.TimestampType()), T.StructField("epoch", T.LongType())])
 
@@ -429,7 +442,7 @@ def stateful_stream(
     """
     spec = STATEFUL[kind]
     bind_output(spark, out_dir, checkpoint)
-    stream = log_stream(spark, landing)
+    stream = _source(spark, landing)
     if kind in NATIVE_KINDS:
         agg = _native_source(stream, kind)
         cols = [f.name for f in spec["schema"].fields if f.name != "epoch"]
@@ -572,7 +585,7 @@ def per_batch_stream(
 ):
     """Per-batch aggregates: ``approx_scenarios`` (HyperLogLog per batch) or
     ``scenario_counts`` (records per scenario per batch, for cadence-independent totals)."""
-    stream = log_stream(spark, landing)
+    stream = _source(spark, landing)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         recs = decodable(_distinct(batch, ["key", "value"]), keep=RECORD_ID + (["segment"] if "segment" in batch.columns else []))
