@@ -152,10 +152,12 @@ BATCH_COUNTS_SCHEMA = T.StructType([
 
 
 def read_groups(spark: SparkSession, out_dir: str, numeric: bool = False) -> DataFrame:
+    """The per-batch scenario groups written by :func:`scenario_grouping`."""
     return read_batches(spark, f"{out_dir}/groups", VECTOR_GROUPS_SCHEMA if numeric else GROUPS_SCHEMA)
 
 
 def read_batch_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Records received per non-empty batch, written by :func:`scenario_grouping`."""
     return read_batches(spark, f"{out_dir}/batch_counts", BATCH_COUNTS_SCHEMA).select("batch_id", "n_records")
 
 
@@ -260,6 +262,7 @@ ENVELOPE_OUT_SCHEMA = T.StructType(
 
 
 def read_envelopes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The envelope rows written by :func:`envelope_stream`."""
     return read_batches(spark, out_dir, ENVELOPE_OUT_SCHEMA).select(*ENVELOPE_COLUMNS)
 
 
@@ -303,6 +306,7 @@ INGEST_SCHEMA = T.StructType([
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed valuations written by :func:`ingest_stream`."""
     return read_batches(spark, f"{out_dir}/valuations", INGEST_SCHEMA).select(*INGEST_COLUMNS)
 
 
@@ -355,6 +359,7 @@ def windowed_counts_stream(
 
 
 def read_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Messages per topic and window: the per-batch partial counts summed."""
     schema = "topic string, window_start timestamp, window_end timestamp, n_records bigint, epoch bigint"
     return read_batches(spark, f"{out_dir}/window_counts", _ddl(spark, schema)).groupBy(
         "topic", "window_start", "window_end"
@@ -362,6 +367,7 @@ def read_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The late records set aside by :func:`windowed_counts_stream`."""
     schema = "topic string, partition int, offset bigint, timestamp timestamp, batch_id int, watermark timestamp, epoch bigint"
     return read_batches(spark, f"{out_dir}/late", _ddl(spark, schema)).drop("epoch")
 
@@ -478,6 +484,7 @@ def stateful_stream(
 
 
 def state_path(checkpoint: str) -> str:
+    """Where the state tables of a query live inside its checkpoint folder."""
     return f"{checkpoint}/batch_state"
 
 
