@@ -259,3 +259,13 @@ def test_envelope_only_stream_uses_micro_batch_ids(spark, scratch):
         (1, 7): ["1.0E-4"],
         (1, 9): ["3.0 4.0 5.0"],
     }
+
+
+def test_empty_batches_give_no_rows(spark, scratch):
+    # Segment 2 holds only another topic's records, so under the topic filter its batch is empty.
+    rows = HAND + [msg(2, 1, "z", 3, 1, [1.0], topic="mtms-intraday")]
+    landing, out, cp = scratch("landing"), scratch("out"), scratch("cp")
+    land(spark, rows, landing)
+    jobs.scenario_grouping(spark, landing, out, cp, topics="mtms")
+    assert {r.batch_id for r in jobs.read_groups(spark, out).collect()} == {0, 1}
+    assert {r.batch_id: r.n_records for r in jobs.read_batch_counts(spark, out).collect()} == {0: 4, 1: 2}
