@@ -240,7 +240,7 @@ def test_sessions_with_frequent_snapshots(spark, scratch, odd_run, odd_recs, mon
     assert got == want
     from valustream.sinks.files import snapshots
 
-    assert [s[0] for s in sorted(snapshots(spark, jobs.state_path(cp)))] == [3, 6, 9]
+    assert [s[0] for s in sorted(snapshots(spark, f"{out}/updates"))] == [3, 6, 9]
 
 
 def test_envelope_only_stream_uses_micro_batch_ids(spark, scratch):

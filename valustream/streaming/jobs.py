@@ -443,8 +443,9 @@ def stateful_stream(
     mode: Spark keeps the per-key state in the checkpoint's state store (RocksDB on a
     cluster) and each batch emits the new state of the keys it touched, which is written
     to ``out_dir/updates`` partitioned by micro-batch.  Sessions need every earlier
-    session of a job to place a late record, so they keep their own state tables inside
-    the checkpoint folder, with the same per-batch updates output.
+    session of a job to place a late record, so their updates folder is also their state:
+    batch ``k`` reads each touched job's latest update from batches before ``k``, with
+    periodic snapshots bounding the read.
     """
     spec = STATEFUL[kind]
     bind_output(spark, out_dir, checkpoint)
@@ -464,7 +465,9 @@ def stateful_stream(
 
         return run(agg, write_updates, checkpoint, name or kind, trigger, wait, output_mode="update")
 
-    path = state_path(checkpoint)
+    # The per-batch updates are the state: each key's latest update is its current value,
+    # and the folder is bound to this query's checkpoint, so one write serves both.
+    path = f"{out_dir}/updates"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         touched = spec["update"](batch, epoch_id)
@@ -472,12 +475,7 @@ def stateful_stream(
         before = _state_before(spark, path, spec["schema"], spec["keys"], epoch_id)
         prev = before.join(key_df, spec["keys"], "left_semi")
         new = spec["merge"](prev, touched).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-        new = new.select(*[f.name for f in spec["schema"].fields]).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            overwrite_batch(new, path, "epoch")
-            overwrite_batch(new, f"{out_dir}/updates", "epoch")
-        finally:
-            new.unpersist()
+        overwrite_batch(new.select(*[f.name for f in spec["schema"].fields]), path, "epoch")
         _maybe_snapshot(spark, path, spec["schema"], spec["keys"], epoch_id)
 
     return run(stream, process, checkpoint, name or kind, trigger, wait)
