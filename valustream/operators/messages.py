@@ -1,7 +1,7 @@
 """Operators on messages: keep the payload, decode, project, encode and validate.
 
-``decode`` and ``encode`` are the per-record Avro codec of the original pipeline, re-aimed
-as column operations over a whole table or stream.
+``decode`` and ``encode`` are the Avro message codec as column operations over a whole
+table or stream.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def decode(records: DataFrame, strict: bool = False, keep: list[str] | None = No
     ``error`` is the first of ``null_key``, ``bad_key``, ``null_value`` and ``bad_value``
     that applies, else null; the five fields are set only when ``error`` is null.  Columns
     in ``keep`` (default: all but key and value) are carried through.  With ``strict`` the
-    job fails at the first record that does not decode, as the original consumer did.
+    job fails at the first record that does not decode.
     """
     if keep is None:
         keep = [c for c in records.columns if c not in ("key", "value")]

@@ -7,8 +7,8 @@ micro-batch id of a stream, or a merge number); a write replaces its own change
 so a replayed batch leaves the store unchanged, and a read takes, per key, the row of the
 greatest change id.  Rows loaded before any change carry change id -1.
 
-Provisioning mirrors the original keyspace setup: a namespace created with one replica,
-and a table keyed on ``sc`` created when missing, optionally dropped first.  Names are
+Provisioning sets up a keyspace-like namespace created with one replica, and a table
+keyed on ``sc`` created when missing, optionally dropped first.  Names are
 checked identifiers; values only ever travel as DataFrame rows, never inside statements.
 """
 
