@@ -75,7 +75,10 @@ def decodable(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
         keep = [c for c in records.columns if c not in ("key", "value")]
     k = decode_key("key").alias("_key")
     v = decode_value("value").alias("_value")
-    staged = records.select(*keep, k, v).where(F.col("_key").isNotNull() & F.col("_value").isNotNull())
+    # Null payloads never decode: filtering them first keeps them out of the Python workers,
+    # and the filter reaches the Parquet scan.
+    present = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    staged = present.select(*keep, k, v).where(F.col("_key").isNotNull() & F.col("_value").isNotNull())
     return staged.select(
         *keep,
         F.col("_key.job_id").alias("job_id"),
