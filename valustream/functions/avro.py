@@ -5,10 +5,10 @@ Arrow UDF, so Spark ships whole Arrow batches of key or value bytes to Python an
 whole batches of typed columns back.  Keys and values are separate expressions, so a
 query that needs only the key never decodes a value.
 
-On a cluster with the ``spark-avro`` module, ``from_avro``/``to_avro`` with
-:data:`~valustream.schemas.KEY_AVRO_SCHEMA` and :data:`~valustream.schemas.VALUE_AVRO_SCHEMA`
-decode the same bytes; we keep our own codec as the default because it applies the
-strict width rules for ints and longs and reports the reason a record fails.
+On a cluster with the ``spark-avro`` module, :func:`decode_key_spark_avro` and
+:func:`decode_value_spark_avro` decode the same bytes with ``from_avro``.  The Arrow codec
+stays the default because it applies the strict width rules for ints and longs (Java
+Avro truncates over-wide varints) and needs no extra module.
 """
 
 from __future__ import annotations
@@ -92,3 +92,29 @@ def pack_doubles(mtms: Column | str) -> Column:
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def decode_key_spark_avro(key: Column | str) -> Column:
+    """:func:`decode_key` through Spark's ``from_avro`` (needs the spark-avro module).
+
+    JVM-side and codegen-friendly, but with Java Avro's width rules: an over-wide int or
+    long varint is truncated rather than rejected.  Undecodable keys give null.
+    """
+    from pyspark.sql.avro.functions import from_avro
+
+    from valustream.schemas import KEY_AVRO_SCHEMA
+
+    s = from_avro(_c(key), KEY_AVRO_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.when(s.isNotNull(), F.struct(
+        s["jobId"].alias("job_id"), s["scenario"].alias("scenario"), s["hopLimit"].alias("hop_limit")
+    ))
+
+
+def decode_value_spark_avro(value: Column | str) -> Column:
+    """:func:`decode_value` through Spark's ``from_avro`` (needs the spark-avro module)."""
+    from pyspark.sql.avro.functions import from_avro
+
+    from valustream.schemas import VALUE_AVRO_SCHEMA
+
+    s = from_avro(_c(value), VALUE_AVRO_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.when(s.isNotNull(), F.struct(s["date"].alias("date"), s["mtms"].alias("mtms")))
