@@ -54,8 +54,14 @@ def _batch_id(batch: DataFrame, epoch_id: int) -> Column:
 
 
 def _distinct(batch: DataFrame, columns: list[str]) -> DataFrame:
+    """The batch's distinct records, projected to ``columns``.
+
+    Landed copies are identical rows, so a hash ``distinct`` over the projected raw
+    columns (no floating point) removes them without the sort ``dropDuplicates`` needs
+    for binary columns.
+    """
     cols = list(dict.fromkeys(RECORD_ID + columns + (["segment"] if "segment" in batch.columns else [])))
-    return batch.select(*cols).dropDuplicates(RECORD_ID)
+    return batch.select(*cols).distinct()
 
 
 def _decoded_batch(batch: DataFrame, epoch_id: int) -> DataFrame:
@@ -90,7 +96,7 @@ def _quarantine(decoded: DataFrame) -> DataFrame:
 
 def scenario_grouping(
     spark: SparkSession,
-    landing: str,
+    landing: str | DataFrame,
     out_dir: str,
     checkpoint: str,
     topics=None,
@@ -167,7 +173,7 @@ def read_batch_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def upsert_stream(
     spark: SparkSession,
-    landing: str,
+    landing: str | DataFrame,
     store: KeyedStore,
     checkpoint: str,
     keys: list[str],
@@ -224,7 +230,7 @@ def _start_positions(spark: SparkSession, landing: str, checkpoint: str, topics)
 
 def envelope_stream(
     spark: SparkSession,
-    landing: str,
+    landing: str | DataFrame,
     out_dir: str,
     checkpoint: str,
     topics="mtms",
@@ -270,7 +276,7 @@ INGEST_COLUMNS = ["batch_id", "topic", "partition", "offset", "timestamp", "job_
 
 
 def ingest_stream(
-    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, topics=None,
+    spark: SparkSession, landing: str | DataFrame, out_dir: str, checkpoint: str, topics=None,
     trigger: str = "available-now", name: str = "ingest", wait: bool = True,
 ):
     """Decode the log as it lands: typed valuations to ``out_dir/valuations`` and undecodable
@@ -315,7 +321,7 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------------------
 
 def windowed_counts_stream(
-    spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
+    spark: SparkSession, landing: str | DataFrame, out_dir: str, checkpoint: str,
     delay_seconds: int = 7200, window_seconds: int = 3600,
     trigger: str = "available-now", name: str = "windowed-counts", wait: bool = True,
 ):
@@ -433,7 +439,7 @@ NATIVE_KINDS = ("running_counts", "trajectories", "dedupe")
 
 
 def stateful_stream(
-    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, kind: str,
+    spark: SparkSession, landing: str | DataFrame, out_dir: str, checkpoint: str, kind: str,
     trigger: str = "available-now", name: str | None = None, wait: bool = True,
 ):
     """Run one of the state-carrying jobs: ``running_counts``, ``trajectories``,
@@ -585,7 +591,7 @@ STATEFUL = {
 # ----------------------------------------------------------------------------------------
 
 def per_batch_stream(
-    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, kind: str,
+    spark: SparkSession, landing: str | DataFrame, out_dir: str, checkpoint: str, kind: str,
     trigger: str = "available-now", name: str | None = None, wait: bool = True,
 ):
     """Per-batch aggregates: ``approx_scenarios`` (HyperLogLog per batch) or
