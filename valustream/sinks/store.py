@@ -95,10 +95,22 @@ class KeyedStore:
 
     def write_changes(self, rows: DataFrame, change_id: int) -> None:
         """Replace change set ``change_id`` with ``rows`` (one row per key)."""
+        import uuid
+
         cols = self._columns()
-        out = rows.select(*cols).withColumn("change_id", F.lit(int(change_id)).cast("bigint"))
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        out.write.insertInto(self.name, overwrite=True)
+        view = f"_changes_{uuid.uuid4().hex[:12]}"
+        # The rows' own session: inside a stream's foreachBatch that is the stream's session.
+        session = rows.sparkSession
+        rows.select(*cols).createOrReplaceTempView(view)
+        try:
+            # A static partition: exactly this change set is replaced, whatever the session's
+            # overwrite mode.  The rows come from the view, never from the statement text.
+            session.sql(
+                f"INSERT OVERWRITE TABLE {self.name} PARTITION (change_id = {int(change_id)}) "
+                f"SELECT {', '.join(_ident(c) for c in cols)} FROM {view}"
+            )
+        finally:
+            session.catalog.dropTempView(view)
 
     def load_base(self, rows: DataFrame) -> None:
         """Load the rows that stand before any change."""
