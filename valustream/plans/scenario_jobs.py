@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from valustream.operators import exposure, quality, scenarios, sketches
 from valustream.operators.messages import decodable
-from valustream.plans.tables import log_records, read_log, table_path
+from valustream.plans.tables import log_records, table_path
+from valustream.sources.log import read_log
 
 
 def decoded_records(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:

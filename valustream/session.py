@@ -29,7 +29,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises when the session names none: streaming state and materialised intermediates
     must live on storage every executor can reach, never on one machine's disk.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:  # classic sessions also expose the static configuration of the context
+            root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        except Exception:  # a Spark Connect session has no SparkContext
+            root = None
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     return root.rstrip("/")
@@ -38,3 +43,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    """The cluster's default parallelism, also on Spark Connect sessions."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:  # a Spark Connect session has no SparkContext
+        return int(spark.conf.get("spark.default.parallelism", None) or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valustream.schemas import N_DATES
+from valustream.session import default_parallelism
 
 _BASE_SECONDS = 1_791_158_400  # 2026-10-05 00:00:00 UTC
 
@@ -29,7 +30,7 @@ def generate_valuations(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """``n_scenarios × dates`` valuation rows with the staged-valuation schema."""
-    ids = spark.range(0, n_scenarios, numPartitions=num_partitions or spark.sparkContext.defaultParallelism)
+    ids = spark.range(0, n_scenarios, numPartitions=num_partitions or default_parallelism(spark))
     rid = F.col("id").cast("string")
     job = _md5(seed, rid, "job")
     job_id = F.concat_ws(
