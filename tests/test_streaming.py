@@ -269,3 +269,15 @@ def test_empty_batches_give_no_rows(spark, scratch):
     jobs.scenario_grouping(spark, landing, out, cp, topics="mtms")
     assert {r.batch_id for r in jobs.read_groups(spark, out).collect()} == {0, 1}
     assert {r.batch_id: r.n_records for r in jobs.read_batch_counts(spark, out).collect()} == {0: 4, 1: 2}
+
+
+def test_record_counts_per_batch_without_decoding(spark, scratch):
+    # Made-up garbage value in batch 1: counted, since nothing is decoded.
+    rows = HAND + [(ref.encode_key("a", 1, 1), b"\xff", "mtms", 0, 16, T0, 0, 1)]
+    landing, out, cp = scratch("landing"), scratch("out"), scratch("cp")
+    land(spark, rows, landing)
+    query = jobs.per_batch_stream(spark, landing, out, cp, "record_counts")
+    got = {r.batch_id: r.n_records for r in spark.read.parquet(out).collect()}
+    assert got == {0: 4, 1: 3}
+    received = [p["observedMetrics"]["received"]["records"] for p in query.recentProgress if p.get("observedMetrics")]
+    assert sorted(received) == [3, 5]

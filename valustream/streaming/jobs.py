@@ -594,19 +594,29 @@ def per_batch_stream(
     spark: SparkSession, landing: str | DataFrame, out_dir: str, checkpoint: str, kind: str,
     trigger: str = "available-now", name: str | None = None, wait: bool = True,
 ):
-    """Per-batch aggregates: ``approx_scenarios`` (HyperLogLog per batch) or
-    ``scenario_counts`` (records per scenario per batch, for cadence-independent totals)."""
-    stream = _source(spark, landing)
+    """Per-batch aggregates: ``record_counts`` (distinct records per batch, nothing decoded),
+    ``approx_scenarios`` (HyperLogLog estimate of distinct scenarios per batch) or
+    ``scenario_counts`` (records per scenario per batch, for cadence-independent totals).
+
+    The records each batch receives are also published in the query's progress through
+    ``observe``.
+    """
+    bind_output(spark, out_dir, checkpoint)
+    stream = _source(spark, landing).observe("received", F.count(F.lit(1)).alias("records"))
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        recs = decodable(_distinct(batch, ["key", "value"]), keep=RECORD_ID + (["segment"] if "segment" in batch.columns else []))
-        recs = recs.withColumn("batch_id", _batch_id(batch, epoch_id))
-        if kind == "approx_scenarios":
-            out = recs.groupBy("batch_id").agg(
-                F.approx_count_distinct("scenario", 0.01).cast("double").alias("approx_scenarios")
-            )
+        if kind == "record_counts":
+            recs = _distinct(batch, []).withColumn("batch_id", _batch_id(batch, epoch_id))
+            out = recs.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_records"))
         else:
-            out = recs.groupBy("batch_id", "scenario").agg(F.count(F.lit(1)).alias("n_records"))
+            recs = decodable(_distinct(batch, ["key", "value"]), keep=RECORD_ID + (["segment"] if "segment" in batch.columns else []))
+            recs = recs.withColumn("batch_id", _batch_id(batch, epoch_id))
+            if kind == "approx_scenarios":
+                out = recs.groupBy("batch_id").agg(
+                    F.approx_count_distinct("scenario", 0.01).cast("double").alias("approx_scenarios")
+                )
+            else:
+                out = recs.groupBy("batch_id", "scenario").agg(F.count(F.lit(1)).alias("n_records"))
         overwrite_batch(out, out_dir)
 
     return run(stream, process, checkpoint, name or kind, trigger, wait)
