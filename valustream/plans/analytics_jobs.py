@@ -23,10 +23,8 @@ def trajectory_features(valuations: DataFrame) -> DataFrame:
     latest = latest_per_scenario_date(valuations.where(F.col("date").between(1, N_DATES)))
     levels = latest.where(is_finite_vector("mtms")).select("scenario", "date", vector_sum("mtms").alias("level"))
     stats = Window.partitionBy("scenario")
-    scaled = levels.select(
-        "scenario", "date",
-        ((F.col("level") - F.avg("level").over(stats)) / F.coalesce(F.nullif(F.stddev_pop("level").over(stats), F.lit(0.0)), F.lit(1.0))).alias("z"),
-    )
+    spread = F.coalesce(F.nullif(F.stddev_pop("level").over(stats), F.lit(0.0)), F.lit(1.0))
+    scaled = levels.select("scenario", "date", ((F.col("level") - F.avg("level").over(stats)) / spread).alias("z"))
     paths = scaled.groupBy("scenario").agg(F.map_from_entries(F.collect_list(F.struct("date", "z"))).alias("_m"))
     return paths.select(
         "scenario",
