@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from valustream.functions.vectors import format_decoded_vector, format_vector, scenario_text
+from valustream.operators.joins import broadcast_if_small
 from valustream.operators.messages import decodable, decode
 from valustream.schemas import ENVELOPE_COLUMNS, MESSAGE_LOG, RECORD_ID
 from valustream.sinks.files import (
@@ -248,12 +249,15 @@ def envelope_stream(
     # A broker stream starts from its own ``startingOffsets``; a landing folder needs the
     # positions present at first start, recorded beside the checkpoint.
     start = _start_positions(spark, landing, checkpoint, topics) if from_latest and isinstance(landing, str) else None
+    if start is not None:
+        # One row per broker partition: counted once, then broadcast to every batch's join.
+        start = broadcast_if_small(start)
     stream = _source(spark, landing, topics)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         recs = _distinct(batch, ENVELOPE_COLUMNS)
         if start is not None:
-            recs = recs.join(F.broadcast(start), ["topic", "partition"], "left").where(
+            recs = recs.join(start, ["topic", "partition"], "left").where(
                 F.col("start_offset").isNull() | (F.col("offset") > F.col("start_offset"))
             )
         overwrite_batch(recs.select(*ENVELOPE_COLUMNS, _batch_id(batch, epoch_id).alias("batch_id")), out_dir)
