@@ -29,7 +29,9 @@ def _norm(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 9)
+        # Twelve significant digits: sums and means taken in a different order by another
+        # engine agree to about 15 digits.
+        return "nan" if math.isnan(v) else float(f"{v:.12g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from valustream.operators import log_health
 from valustream.operators.messages import decode, quarantine, select_payload as _payload
+from valustream.plans.scenario_jobs import DECODED_RECORDS_SQL
 from valustream.plans.tables import log_records, read_table, table_path
 from valustream.schemas import ENVELOPE_COLUMNS, MESSAGE_LOG
 from valustream.session import scratch_path
@@ -226,3 +227,24 @@ p AS (SELECT topic, "partition",
 SELECT r.key, r.value, r.topic, r."partition", r."offset", r."timestamp", r."timestampType"
 FROM r JOIN p USING (topic, "partition") WHERE r."offset" >= p.s AND r."offset" < p.e
 """
+
+# Reports that need decoding read the SQL statement of the decoder.
+DECODE_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", job_id, scenario, hop_limit, date, mtms, error FROM ({DECODED_RECORDS_SQL})
+"""
+
+QUARANTINE_SQL = f"""
+SELECT topic, "partition", "offset", error AS reason, lower(hex(key)) AS key_hex, lower(hex(value)) AS value_hex
+FROM ({DECODED_RECORDS_SQL}) WHERE error IS NOT NULL
+"""
+
+TOPIC_PARTITION_SUMMARY_SQL = f"""
+SELECT topic, "partition", count(*) AS n_records, min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS min_ts, max("timestamp") AS max_ts, count(error) AS n_bad
+FROM ({DECODED_RECORDS_SQL}) GROUP BY topic, "partition"
+"""
+
+INGEST_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp", job_id, scenario, hop_limit, date, mtms
+FROM ({DECODED_RECORDS_SQL}) WHERE error IS NULL
+"""

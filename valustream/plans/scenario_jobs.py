@@ -7,6 +7,8 @@ both decode.  Producer retries are separate records and are kept.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,3 +173,80 @@ def sample_scenarios(spark: SparkSession, tables_dir: str, fraction: float = 0.0
     vals = decoded_records(spark, tables_dir)
     u = F.pmod(F.xxhash64(F.lit(int(seed)), F.col("scenario")), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return vals.where(u < F.lit(float(fraction))).select("scenario", "date", "mtms")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names).  The decoding of
+# the log is itself stated in SQL, in ``decoded_records.sql`` beside this module; each
+# report below reads its result.
+DECODED_RECORDS_SQL = (Path(__file__).with_name("decoded_records.sql")).read_text()
+_OK = f"(SELECT * FROM ({DECODED_RECORDS_SQL}) WHERE error IS NULL)"
+
+PROJECT_VALUATIONS_SQL = f"SELECT scenario, date, mtms FROM {_OK}"
+
+COUNT_BY_SCENARIO_SQL = f"SELECT scenario, count(*) AS n_records FROM {_OK} GROUP BY scenario"
+
+TOP_SCENARIOS_SQL = f"""
+WITH c AS (SELECT scenario, count(*) AS n_records FROM {_OK} GROUP BY scenario)
+SELECT row_number() OVER (ORDER BY n_records DESC, scenario)::INTEGER AS rank, scenario, n_records,
+       n_records / (SELECT sum(n_records) FROM c) AS share
+FROM c ORDER BY n_records DESC, scenario LIMIT 10
+"""
+
+SCENARIO_PARTITION_SPREAD_SQL = f"""
+SELECT scenario, count(*) AS n_records, count(DISTINCT job_id) AS n_jobs,
+       count(DISTINCT (topic, "partition"))::INTEGER AS n_partitions, count(DISTINCT topic)::INTEGER AS n_topics
+FROM {_OK} GROUP BY scenario
+"""
+
+SCENARIO_DATE_COVERAGE_SQL = f"""
+WITH s AS (SELECT scenario, count(*) AS n_records,
+                  coalesce(list(DISTINCT date) FILTER (WHERE date BETWEEN 1 AND 76), []) AS dates
+           FROM {_OK} GROUP BY scenario)
+SELECT scenario, n_records, len(dates)::INTEGER AS n_dates,
+       list_filter(range(1, 77), lambda d: NOT list_contains(dates, d))::INTEGER[] AS missing_dates,
+       len(dates) = 76 AS complete
+FROM s
+"""
+
+INCOMPLETE_JOBS_SQL = f"""
+SELECT job_id, scenario, count(DISTINCT date) FILTER (WHERE date BETWEEN 1 AND 76)::INTEGER AS n_dates,
+       max(date) FILTER (WHERE date BETWEEN 1 AND 76) AS last_date
+FROM {_OK} GROUP BY job_id, scenario
+HAVING count(DISTINCT date) FILTER (WHERE date BETWEEN 1 AND 76) < 76
+"""
+
+JOB_SUMMARY_SQL = f"""
+SELECT job_id, scenario, hop_limit, count(*) AS n_records, count(DISTINCT date)::INTEGER AS n_dates,
+       count(DISTINCT (topic, "partition"))::INTEGER AS n_partitions, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM {_OK} GROUP BY job_id, scenario, hop_limit
+"""
+
+VECTOR_LENGTH_PROFILE_SQL = f"""
+SELECT len(mtms)::INTEGER AS n_elements, count(*) AS n_records, count(DISTINCT scenario) AS n_scenarios
+FROM {_OK} GROUP BY len(mtms)
+"""
+
+_LATEST = f"""
+(SELECT *, row_number() OVER (PARTITION BY scenario, date ORDER BY "timestamp" DESC, topic DESC, "partition" DESC, "offset" DESC) AS rn,
+        count(*) OVER (PARTITION BY scenario, date) AS n_records
+ FROM {_OK})
+"""
+
+LATEST_VALUATION_SQL = f"""
+SELECT scenario, date, job_id, mtms, "timestamp", n_records FROM {_LATEST} WHERE rn = 1
+"""
+
+_EXPOSURES = f"""
+(SELECT scenario, date, greatest(coalesce(list_sum(mtms), 0.0), 0.0) AS exposure FROM {_LATEST}
+ WHERE rn = 1 AND date BETWEEN 1 AND 76 AND len(list_filter(mtms, lambda x: isnan(x) OR isinf(x))) = 0)
+"""
+
+EXPECTED_EXPOSURE_SQL = f"""
+SELECT date, count(*) AS n_scenarios, avg(exposure) AS expected_exposure FROM {_EXPOSURES} GROUP BY date
+"""
+
+PFE_SQL = f"""
+WITH r AS (SELECT date, exposure, row_number() OVER (PARTITION BY date ORDER BY exposure) AS k,
+                  count(*) OVER (PARTITION BY date) AS n FROM {_EXPOSURES})
+SELECT date, n AS n_scenarios, exposure AS pfe FROM r WHERE k = (975 * n + 999) // 1000
+"""
