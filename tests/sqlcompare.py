@@ -32,6 +32,8 @@ def _norm(v):
         # Twelve significant digits: sums and means taken in a different order by another
         # engine agree to about 15 digits.
         return "nan" if math.isnan(v) else float(f"{v:.12g}")
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

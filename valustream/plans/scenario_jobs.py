@@ -250,3 +250,23 @@ WITH r AS (SELECT date, exposure, row_number() OVER (PARTITION BY date ORDER BY
                   count(*) OVER (PARTITION BY date) AS n FROM {_EXPOSURES})
 SELECT date, n AS n_scenarios, exposure AS pfe FROM r WHERE k = (975 * n + 999) // 1000
 """
+
+# Group order: date, then vector (DuckDB, like Spark, sorts NaN highest and -0.0 with 0.0).
+GROUP_VECTORS_SQL = f"SELECT scenario, list(mtms ORDER BY date, mtms) AS vectors FROM {_OK} GROUP BY scenario"
+
+BUILD_TRAJECTORY_SQL = f"""
+SELECT scenario, list({{'date': date, 'mtms': mtms}} ORDER BY date, mtms) AS points FROM {_OK} GROUP BY scenario
+"""
+
+TRAJECTORY_POINTS_SQL = f"""
+SELECT scenario, (row_number() OVER (PARTITION BY scenario ORDER BY date, mtms) - 1)::INTEGER AS pos, date, mtms
+FROM {_OK}
+"""
+
+# Vectors compare bit for bit: DuckDB's text of a double is unique per value and keeps -0.0.
+CONFLICTING_VALUATIONS_SQL = f"""
+SELECT scenario, date, count(*) AS n_records,
+       count(DISTINCT list_transform(mtms, lambda x: x::VARCHAR)) AS n_vectors, count(DISTINCT job_id) AS n_jobs
+FROM {_OK} GROUP BY scenario, date
+HAVING count(DISTINCT list_transform(mtms, lambda x: x::VARCHAR)) >= 2
+"""
