@@ -270,3 +270,19 @@ SELECT scenario, date, count(*) AS n_records,
 FROM {_OK} GROUP BY scenario, date
 HAVING count(DISTINCT list_transform(mtms, lambda x: x::VARCHAR)) >= 2
 """
+
+# Java double text of every element, joined by spaces (decoded vectors hold no nulls).
+JAVA_DOUBLE_TEXT_SQL = "\n".join(
+    line for line in (Path(__file__).with_name("java_double_text.sql")).read_text().splitlines()
+    if not line.startswith("--")
+)
+VECTOR_TEXT_SQL = f"array_to_string(list_transform(mtms, lambda x: {JAVA_DOUBLE_TEXT_SQL}), ' ')"
+_TEXTS = f"(SELECT *, {VECTOR_TEXT_SQL} AS vtext FROM {_OK})"
+
+GROUP_BY_SCENARIO_SQL = f"SELECT scenario, list(vtext ORDER BY date, mtms) AS mtms FROM {_TEXTS} GROUP BY scenario"
+
+EXPLODE_SINK_ROWS_SQL = f"""
+SELECT scenario::VARCHAR AS sc, (row_number() OVER (PARTITION BY scenario ORDER BY date, mtms) - 1)::INTEGER AS pos,
+       vtext AS mtms
+FROM {_TEXTS}
+"""
