@@ -57,10 +57,9 @@ def decode(records: DataFrame, strict: bool = False, keep: list[str] | None = No
 
 
 def _fail_on_error() -> Column:
-    where = [c for c in ("topic", "partition", "offset")]
     message = F.concat_ws(
         " ", F.lit("undecodable record:"), F.col("error"),
-        *[F.coalesce(F.col(c).cast("string"), F.lit("?")) for c in where],
+        *[F.coalesce(F.col(c).cast("string"), F.lit("?")) for c in ("topic", "partition", "offset")],
     )
     return F.when(F.col("error").isNull(), F.lit(True)).otherwise(F.raise_error(message))
 
