@@ -151,27 +151,39 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
                 out = []
                 for row, doc_id, text, own in batch.iloc[at : at + 100][["row", "doc_id", "text", "places"]].itertuples(index=False):
                     raw = text.encode("utf-8", "replace")
-                    out += [(p["anchor"], row, doc_id, p["first"], raw[p["first"] : p["last"] + length]) for p in own]
-                yield pd.DataFrame(out, columns=["anchor", "row", "doc_id", "first", "bytes"])
-
-    near = rows.join(places, "row").mapInPandas(gather, "anchor long, row long, doc_id long, first int, bytes binary")
+                    seen: dict[bytes, int] = {}
+                    for anchor, first, last in sorted((p["anchor"], p["first"], p["last"]) for p in own):
+                        here = raw[first : last + length]
+                        if here in seen:  # a text that repeats itself sends its bytes once
+                            out[seen[here]][-1] = True
+                            out.append([anchor, row, doc_id, first, last, b"", True])
+                        else:
+                            seen[here] = len(out)
+                            out.append([anchor, row, doc_id, first, last, here, False])
+                yield pd.DataFrame(out, columns=["anchor", "row", "doc_id", "first", "last", "bytes", "again"])
+
+    near = rows.join(places, "row").mapInPandas(gather, "anchor long, row long, doc_id long, first int, last int, bytes binary, again boolean")
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _whole_anchors(batches):
-            sizes = group["bytes"].map(len).to_numpy()
-            data = np.frombuffer(b"".join(group["bytes"]), np.uint8)
+            copy, texts = pd.factorize(group["bytes"])
+            new = ~group["bytes"].duplicated().to_numpy()
+            often = (np.bincount(copy, minlength=len(texts)) > 1) | (np.bincount(copy, group["again"], len(texts)) > 0)
+            sizes = np.array([len(t) for t in texts])
             windows = sizes - length + 1
             within = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-            starts = within + np.repeat(np.cumsum(sizes) - sizes, windows)
-            again, earlier = earlier_matches(data, starts, length)
-            gone = earlier if keep_first else again
-            place = np.repeat(np.arange(len(group)), windows)[gone]
-            of, first, last = _runs(place, within[gone])
-            base = group["first"].to_numpy()[of]
-            yield pd.DataFrame({"row": group["row"].to_numpy()[of], "doc_id": group["doc_id"].to_numpy()[of], "first": first + base, "last": last + base})
-
-    ordered = near.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row", "first")
-    found = ordered.mapInPandas(match, "row long, doc_id long, first int, last int")
+            again, earlier = earlier_matches(np.frombuffer(b"".join(texts), np.uint8), within + np.repeat(np.cumsum(sizes) - sizes, windows), length)
+            of, first, last = _runs(np.repeat(np.arange(len(texts)), windows)[gone := earlier if keep_first else again], within[gone])
+            # The first of equal stretches loses what the array found; the others are repeats from end to end.
+            whole = ~new if keep_first else often[copy]
+            ends = group[whole][["row", "first", "last"]]
+            part = pd.DataFrame({"copy": of, "from": first, "to": last}).merge(group[~whole].assign(copy=copy[~whole]), on="copy")
+            yield pd.concat([ends, pd.DataFrame({"row": part["row"], "first": part["first"] + part["from"], "last": part["first"] + part["to"]})])
+
+    near = written(near, "stretches")
+    twins = near.where("octet_length(bytes) = 0")
+    ordered = near.where("octet_length(bytes) > 0").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row", "first")
+    found = twins.select("row", "first", "last").unionByName(ordered.mapInPandas(match, "row long, first int, last int"))
     return found.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
