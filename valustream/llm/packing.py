@@ -8,7 +8,7 @@ overruns the sequence is cut, and its rest opens the next one as the new seed.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,7 @@ SHARD_TOKENS = 8_000_000
 #: The seed's rarest tokens make the query.
 QUERY_TOKENS = 64
 #: Words a worker keeps the tokens of; the table is emptied when it is full.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -44,26 +44,31 @@ class WordTokens(dict):
         if self.tokenizer.get_vocab_size() > 2**16:
             raise ValueError(f"{path} has more than 65,536 tokens")
 
-    def __missing__(self, piece: bytes) -> bytes:
-        text = piece.decode("utf-8")
-        if text[-1] in ".," and text[:-1].isalpha():
-            ids = self[piece[:-1]] + self[piece[-1:]]
-        else:
-            ids = self._encoded(text)
-        if len(self) >= REMEMBERED_WORDS:
+    def learn(self, texts: Iterable[str | None]) -> None:
+        """Encode all pieces of the texts that aren't known yet, in one call."""
+        new: set[bytes] = set()
+        for text in texts:
+            new.update(p for p in set(_pieces(text)) if p not in self)
+        # A mark after letters is a token of its own, so most such pieces need no call.
+        marked = {p for p in new if p[-1:] in (b".", b",") and p[:-1].decode("utf-8").isalpha()}
+        plain = [p for p in (new - marked) | {p[:-1] for p in marked} | {b".", b","} if p not in self]
+        if self and len(self) + len(new) > REMEMBERED_WORDS:
             self.clear()
-        self[piece] = ids
-        return ids
-
-    def _encoded(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint16).tobytes()
+            return self.learn(texts)
+        for piece, found in zip(plain, self.tokenizer.encode_batch_fast([p.decode("utf-8") for p in plain], add_special_tokens=False), strict=True):
+            self[piece] = np.array(found.ids, np.uint16).tobytes()
+        for piece in marked:
+            self[piece] = self[piece[:-1]] + self[piece[-1:]]
 
     def ids(self, text: str | None, end: int) -> np.ndarray:
         """Ids of a whole text, and ``end``; a null text is empty."""
-        raw = (text or "").encode("utf-8", "replace")
-        # Names of special tokens count only as they are written.
-        pieces = (raw if b"<|" in raw else raw.lower()).split()
-        return np.frombuffer(b"".join([*map(self.__getitem__, pieces), np.uint16(end).tobytes()]), np.uint16)
+        return np.frombuffer(b"".join([*map(self.__getitem__, _pieces(text)), np.uint16(end).tobytes()]), np.uint16)
+
+
+def _pieces(text: str | None) -> list[bytes]:
+    """A text between ASCII white space, A to Z in lower case unless special tokens may be named."""
+    raw = (text or "").encode("utf-8", "replace")
+    return (raw if b"<|" in raw else raw.lower()).split()
 
 
 class Bm25Index:
@@ -140,7 +145,9 @@ def pack(docs: DataFrame, tokenizer: str, end: int = 2, room: int = SEQUENCE_TOK
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, first, ids, texts, held = WordTokens(tokenizer), TaskContext.get().partitionId() << 32, [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"].array, strict=True):
+            for n, (doc_id, text) in enumerate(zip(batch["doc_id"].array, batch["text"].array, strict=True)):
+                if n % 1000 == 0:
+                    words.learn(batch["text"].iloc[n : n + 1000])
                 ids.append(doc_id)
                 texts.append(words.ids(text, end))
                 held += len(texts[-1])
