@@ -22,7 +22,7 @@ from valustream.llm.shared import NO_ID, shuffle_partitions, written
 from valustream.llm.words import mixed, word_hashes
 
 #: Tokens of a block; a longer document is a block of its own.
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 1_000_000
 #: Contexts are grouped by the power of two of their count; 0 is for unseen ones.
 BUCKETS = 20
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
@@ -42,6 +42,17 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
 
 
+def _sent(keys: np.ndarray) -> bytes:
+    """The upper 48 bits of each key; its counting group makes up for most of the rest."""
+    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+
+
+def _received(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view("<u8").reshape(-1)
+
+
 def _pairs(tokens: np.ndarray, starts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Contexts of the tokens, hashes of the distinct pairs, and the pair of each token.  A text's first context is an end."""
     before = np.concatenate((tokens[-1:], tokens[:-1]))  # every text's last token is the end
@@ -69,7 +80,7 @@ def _block_rows(block: int, ids: list[int], texts: list[np.ndarray], counted: li
     for g, (w, p) in enumerate(zip(np.split(by_words, np.searchsorted(own_words[by_words], np.arange(1, groups))),
                                    np.split(by_pairs, np.searchsorted(own_pairs[by_pairs], np.arange(1, groups))), strict=True)):
         if len(w) or len(p):
-            rows.append((block, deleted, g, words[w].tobytes(), _packed(n_words[w]), pairs[p].tobytes(), _packed(n_pairs[p]), None))
+            rows.append((block, deleted, g, _sent(words[w]), _packed(n_words[w]), _sent(pairs[p]), _packed(n_pairs[p]), None))
     docs = b"".join(len(x).to_bytes(8, "little") + x for x in (np.array(ids, np.int64).tobytes(), _packed(lengths), words.tobytes(), _packed(tokens)))
     rows.append((block, deleted, -1 - block % groups, None, None, None, None, docs))
     return pd.DataFrame(rows, columns=["block", "deleted", "bucket", "words", "n_words", "pairs", "n_pairs", "docs"])
@@ -77,7 +88,7 @@ def _block_rows(block: int, ids: list[int], texts: list[np.ndarray], counted: li
 
 def _sums(keys: list[bytes], counts: list[bytes], deleted: np.ndarray) -> tuple[list[bytes], list[bytes | None], np.ndarray, np.ndarray]:
     """For each block its keys' counts over all blocks and over retained ones; then both by distinct key."""
-    parts = [np.frombuffer(k, np.uint64) for k in keys]
+    parts = [_received(k) for k in keys]
     distinct, at = np.unique(np.concatenate(parts), return_inverse=True)
     n = np.concatenate([_unpacked(c, np.uint32) for c in counts]).astype(float)
     lengths = [len(p) for p in parts]
