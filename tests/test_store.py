@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
+
 from valustream.sinks import store as stores
+from valustream.sinks.files import overwrite_batch, read_batches
+from valustream.sinks.log import assign_offsets
 
 
 def test_change_sets_replays_and_compaction(spark, scratch):
@@ -29,3 +33,27 @@ def test_change_sets_replays_and_compaction(spark, scratch):
     assert st.changes().count() > 0
     stores.provision(spark, ns, "tests", drop_table=True)
     assert st.changes().count() == 0
+
+
+def test_merges_keep_each_other(spark, scratch):
+    name = stores.provision(spark, "merges_" + uuid.uuid4().hex[:8], "tests", location=scratch("merges"))
+    st = stores.KeyedStore(spark, name, keys=["sc"])
+    for sc in ("1", "2", "2"):
+        st.write_changes(spark.createDataFrame([(sc, "0.5")], "sc string, mtms string"), st.next_change())
+    assert {r.sc for r in st.read().collect()} == {"1", "2"}
+
+
+def test_micro_batches_of_one_segment_are_all_kept(spark, scratch):
+    path = scratch("segment")
+    for micro_batch in (0, 1, 1):
+        rows = spark.createDataFrame([(0, f"record {micro_batch}")], "batch_id int, record string")
+        overwrite_batch(rows, path, micro_batch=micro_batch)
+    kept = read_batches(spark, path, "record string, batch_id int")
+    assert sorted(kept.collect()) == [("record 0", 0), ("record 1", 0)]
+
+
+def test_publishing_to_a_topic_without_partitions_fails(spark):
+    log = spark.createDataFrame([], "topic string, partition int, offset bigint, segment int")
+    messages = spark.createDataFrame([(bytearray(b"k"), bytearray(b"v"))], "key binary, value binary")
+    with pytest.raises(ValueError, match="no partitions"):
+        assign_offsets(messages, log, "new-topic")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valustream.functions.avro import pack_doubles
 from valustream.schemas import N_DATES
 
 
@@ -73,18 +74,9 @@ def vector_lengths(valuations: DataFrame) -> DataFrame:
     )
 
 
-def bit_key(mtms) -> F.Column:
-    """A key equal for two vectors exactly when their doubles are bit-equal.
-
-    Java's double text is unique per value and tells ``-0.0`` from ``0.0``; every NaN
-    prints alike, matching the canonical NaN that decoders and Spark produce.
-    """
-    return F.array_join(F.col(mtms).cast("array<string>"), " ")
-
-
 def conflicting_valuations(valuations: DataFrame) -> DataFrame:
     """Scenario dates valued with at least two bit-distinct vectors."""
-    keyed = valuations.select("scenario", "date", "job_id", F.size("mtms").alias("_n"), bit_key("mtms").alias("_v"))
+    keyed = valuations.select("scenario", "date", "job_id", F.size("mtms").alias("_n"), pack_doubles("mtms").alias("_v"))
     per = keyed.groupBy("scenario", "date").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_distinct("_n", "_v").alias("n_vectors"),

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+MICRO_BATCH = "micro_batch"
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the written table read back.
 
@@ -19,16 +22,21 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     return df.sparkSession.read.parquet(path)
 
 
-def overwrite_batch(df: DataFrame, path: str, batch_col: str = "batch_id") -> None:
+def overwrite_batch(df: DataFrame, path: str, batch_col: str = "batch_id", micro_batch: int | None = None) -> None:
     """Write a micro-batch's rows into ``path`` partitioned by ``batch_col``.
 
     Only the partitions present in ``df`` are replaced (dynamic partition overwrite), so
-    a replayed batch swaps its own rows and leaves every other batch alone.
+    a replayed batch swaps its own rows and leaves every other batch alone.  Where several
+    micro-batches can carry the same ``batch_col``, as when a segment lands in several files,
+    pass ``micro_batch`` so that each keeps a partition of its own.
     """
+    parts = [batch_col]
+    if micro_batch is not None:
+        df, parts = df.withColumn(MICRO_BATCH, F.lit(micro_batch).cast("bigint")), [batch_col, MICRO_BATCH]
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_col)
+        .partitionBy(*parts)
         .parquet(path)
     )
 
@@ -38,7 +46,7 @@ def read_batches(spark, path: str, schema) -> DataFrame:
     from pyspark.errors import AnalysisException
 
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).drop(MICRO_BATCH)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
             raise

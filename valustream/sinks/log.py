@@ -52,7 +52,9 @@ def assign_offsets(messages: DataFrame, existing: DataFrame, topic: str, buckets
         (F.row_number().over(by_part) - 1).alias("_idx"),
         F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))).alias("_n"),
     )
-    n_parts = parts.select(F.max("_n")).scalar()
+    n_parts = parts.agg(F.max("_n")).first()[0]
+    if not n_parts:
+        raise ValueError(f"topic {topic!r} has no partitions; create it before publishing to it")
     tagged = messages.select(
         "key", "value",
         F.pmod(F.hash("key"), n_parts).alias("_idx"),
@@ -80,7 +82,8 @@ def publish(messages: DataFrame, existing: DataFrame, log_path: str, topic: str
     job: it either commits every file or fails the job.
     """
     records = assign_offsets(messages, existing, topic)
-    seg = existing.select(F.max("segment")).scalar()
-    out = records.withColumn("segment", F.coalesce(seg + 1, F.lit(0)).cast("int"))
+    last = existing.agg(F.max("segment")).first()[0]
+    segment = 0 if last is None else last + 1
+    out = records.withColumn("segment", F.lit(segment).cast("int"))
     out.write.mode("append").parquet(log_path)
-    return existing.sparkSession.read.parquet(log_path).select(*ENVELOPE_COLUMNS)
+    return existing.sparkSession.read.parquet(log_path).where(F.col("segment") == segment).select(*ENVELOPE_COLUMNS)

@@ -116,6 +116,11 @@ class KeyedStore:
         """Load the rows that stand before any change."""
         self.write_changes(rows, BASE_CHANGE)
 
+    def next_change(self) -> int:
+        """A change id above all that the store holds."""
+        last = self.changes().agg(F.max("change_id")).first()[0]
+        return 0 if last is None else max(int(last), BASE_CHANGE) + 1
+
     def changes(self) -> DataFrame:
         return self.spark.table(self.name)
 

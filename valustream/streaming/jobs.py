@@ -19,6 +19,8 @@ of a record always share a segment, so deduplicating within each batch removes t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -129,10 +131,10 @@ def scenario_grouping(
         try:
             if batch_counts:
                 counts = decoded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_records"))
-                overwrite_batch(counts, f"{out_dir}/batch_counts")
-            overwrite_batch(_groups(decoded, numeric), f"{out_dir}/groups")
+                overwrite_batch(counts, f"{out_dir}/batch_counts", micro_batch=epoch_id)
+            overwrite_batch(_groups(decoded, numeric), f"{out_dir}/groups", micro_batch=epoch_id)
             if quarantine:
-                overwrite_batch(_quarantine(decoded), f"{out_dir}/quarantine")
+                overwrite_batch(_quarantine(decoded), f"{out_dir}/quarantine", micro_batch=epoch_id)
         finally:
             if several:
                 decoded.unpersist()
@@ -165,7 +167,8 @@ def read_groups(spark: SparkSession, out_dir: str, numeric: bool = False) -> Dat
 
 def read_batch_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Records received per non-empty batch, written by :func:`scenario_grouping`."""
-    return read_batches(spark, f"{out_dir}/batch_counts", BATCH_COUNTS_SCHEMA).select("batch_id", "n_records")
+    counts = read_batches(spark, f"{out_dir}/batch_counts", BATCH_COUNTS_SCHEMA)
+    return counts.groupBy("batch_id").agg(F.sum("n_records").alias("n_records"))
 
 
 # ----------------------------------------------------------------------------------------
@@ -175,7 +178,7 @@ def read_batch_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def upsert_stream(
     spark: SparkSession,
     landing: str | DataFrame,
-    store: KeyedStore,
+    store: KeyedStore | Callable[[DataFrame, int], None],
     checkpoint: str,
     keys: list[str],
     topics=None,
@@ -188,20 +191,33 @@ def upsert_stream(
     ``keys`` is ``["sc"]`` (the scenario alone: a scenario's last element in the latest
     batch wins) or ``["sc", "date"]`` (every date kept).  Writing a group element by
     element in ``(date, mtms)`` order leaves, per key, the greatest element; each batch
-    writes just those survivors as its change set, keyed by the micro-batch id.
+    writes just those survivors as its change set.  Change ids follow the micro-batches and
+    start above what the store held at the query's first start, so a new checkpoint replaces
+    nothing.  Instead of a store, ``store`` can be a function of a batch's rows and its id.
     """
     stream = _source(spark, landing, topics)
+    write, first = (store.write_changes, _first_change(spark, store, checkpoint)) if isinstance(store, KeyedStore) else (store, 0)
     group_keys = ["scenario"] + [k for k in keys if k != "sc"]
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         recs = decodable(_distinct(batch, ["key", "value"]))
         last = recs.groupBy(*group_keys).agg(F.max(F.struct("date", "mtms"))["mtms"].alias("mtms"))
         rows = last.select(scenario_text("scenario").alias("sc"), *[k for k in keys if k != "sc"], format_vector("mtms").alias("mtms"))
-        store.write_changes(rows, change_id=epoch_id)
+        write(rows, first + epoch_id)
 
     return run(stream, process, checkpoint, name, trigger, wait)
 
 
+def _first_change(spark: SparkSession, store: KeyedStore, checkpoint: str) -> int:
+    """The change id of a query's first micro-batch, recorded once beside its checkpoint."""
+    path = f"{checkpoint}/first_change"
+    recorded = read_batches(spark, path, "first_change bigint").first()
+    if recorded is None:
+        recorded = (store.next_change(),)
+        spark.createDataFrame([recorded], "first_change bigint").write.mode("overwrite").parquet(path)
+    return recorded[0]
+
+
 # ----------------------------------------------------------------------------------------
 # Envelope streams: subscribe, replay, ingest
 # ----------------------------------------------------------------------------------------
@@ -260,7 +276,7 @@ def envelope_stream(
             recs = recs.join(start, ["topic", "partition"], "left").where(
                 F.col("start_offset").isNull() | (F.col("offset") > F.col("start_offset"))
             )
-        overwrite_batch(recs.select(*ENVELOPE_COLUMNS, _batch_id(batch, epoch_id).alias("batch_id")), out_dir)
+        overwrite_batch(recs.select(*ENVELOPE_COLUMNS, _batch_id(batch, epoch_id).alias("batch_id")), out_dir, micro_batch=epoch_id)
 
     return run(stream, process, checkpoint, name, trigger, wait)
 
@@ -293,7 +309,7 @@ def ingest_stream(
         decoded = decode(recs, keep=[c for c in recs.columns if c not in ("key", "value")] + ["key", "value"])
         decoded = decoded.withColumn("batch_id", _batch_id(batch, epoch_id)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            overwrite_batch(decoded.where(F.col("error").isNull()).select(*INGEST_COLUMNS), f"{out_dir}/valuations")
+            overwrite_batch(decoded.where(F.col("error").isNull()).select(*INGEST_COLUMNS), f"{out_dir}/valuations", micro_batch=epoch_id)
             overwrite_batch(
                 decoded.where(F.col("error").isNotNull()).select(
                     "batch_id", *RECORD_ID, F.col("error").alias("reason"), "key", "value"
@@ -621,6 +637,6 @@ def per_batch_stream(
                 )
             else:
                 out = recs.groupBy("batch_id", "scenario").agg(F.count(F.lit(1)).alias("n_records"))
-        overwrite_batch(out, out_dir)
+        overwrite_batch(out, out_dir, micro_batch=epoch_id)
 
     return run(stream, process, checkpoint, name or kind, trigger, wait)
