@@ -137,7 +137,6 @@ def test_line_rules(docs, texts):
         assert r.base_failed == (len(words) < 50 or 2 * len(again) > len(words))
 
 
-@pytest.mark.skip(reason="known fault: line_quality does not finish within 40 seconds on these rows")
 def test_lines_that_a_host_repeats_are_removed(spark):
     rng = random.Random(5)
     notice = _words(rng, 40)

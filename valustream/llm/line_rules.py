@@ -58,12 +58,15 @@ def base_measures(docs: DataFrame) -> DataFrame:
     def twice(x, i):
         return same(x, F.get(F.col("_windows"), i - 1)) | same(x, F.get(F.col("_windows"), i + 1))
 
+    # A generator's output keeps a later filter from copying these expressions into one another,
+    # which would evaluate each array again for every element of the next.
+    once = lambda column: F.explode(F.array(column))
     covered = F.transform(F.col("_found"), lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(F.col("_found"), i + 1) - x, F.lit(3).cast("long"))))
     return (
         counted.withColumn("_low", low)
         .withColumn("_windows", F.sort_array(windows))
         .withColumn("_found", F.sort_array(F.transform(F.filter("_windows", twice), pos)))
-        .withColumn("n_repeat_words", F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x))
+        .withColumn("n_repeat_words", once(F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x)))
         .drop("_words", "_hashes", "_low", "_windows", "_found")
     )
 
