@@ -79,8 +79,10 @@ class _Reader(HTMLParser):
             self.pieces.append(" ")
         if tag in BLOCK_TAGS:
             self.flush()
-            if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and self.open and self.open[-1][0] == tag:
-                self.close_tag(tag)
+            # A new block ends an open paragraph or item, whatever inline tags were left open in it.
+            around = next((t for t, _ in reversed(self.open) if t in BLOCK_TAGS), None)
+            if around == "p" or (around == tag and tag in ("li", "tr", "td", "th", "dt", "dd", "option")):
+                self.close_tag(around)
         if tag not in VOID_TAGS:
             named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
             self.open.append((tag, (tag, *("." + w for w in re.findall(r"[a-z]+", named.lower())))))
