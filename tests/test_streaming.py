@@ -139,6 +139,18 @@ def test_odd_stateful(spark, scratch, odd_run, odd_recs):
     assert traj == {sc: Counter((r["date"], brute.bits(r["mtms"])) for r in odd_recs if r["scenario"] == sc) for sc in per}
 
 
+def test_running_counts_of_a_segment_in_several_files(spark, scratch):
+    landing, out, cp = scratch("landing"), scratch("out"), scratch("cp")
+    for segment in (0, 1, 2, 4):
+        for rows in ([msg(segment, 10 * segment, "a", 7, 1, [1.0])], [msg(segment, 10 * segment, "a", 7, 1, [1.0]), msg(segment, 10 * segment + 1, "a", 8, 1, [])]):
+            land(spark, rows, landing)
+        jobs.stateful_stream(spark, landing, out, cp, "running_counts")
+    assert {r.scenario: r.n_records for r in jobs.read_state(spark, out, "running_counts").collect()} == {7: 4, 8: 4}
+    land(spark, [msg(0, 5, "a", 9, 1, [])], landing)
+    with pytest.raises(RuntimeError, match="1 records arrived after their segment was closed"):
+        jobs.stateful_stream(spark, landing, out, cp, "running_counts")
+
+
 def test_odd_dedupe_and_sessions(spark, scratch, odd_run, odd_dir, odd_recs):
     out, cp = scratch("out"), scratch("cp")
     jobs.stateful_stream(spark, odd_run, out, cp, "dedupe")

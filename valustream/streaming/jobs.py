@@ -410,6 +410,9 @@ def _ddl(spark: SparkSession, ddl: str) -> T.StructType:
 # this many change sets of state, however long the stream has run.
 SNAPSHOT_EVERY = 16
 
+# Segments that may still receive files while later ones land.
+OPEN_SEGMENTS = 2
+
 
 def _state_before(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], epoch_id: int) -> DataFrame:
     """The state as batches before ``epoch_id`` left it: per key, its latest row."""
@@ -425,16 +428,19 @@ def _maybe_snapshot(spark: SparkSession, path: str, schema: T.StructType, keys:
 
 
 def without_landed_copies(stream: DataFrame) -> DataFrame:
-    """Drop landed copies of a record from a stream, keeping state for one batch only.
+    """Drop landed copies of a record from a stream, keeping state for a few segments only.
 
-    Copies always land in the same micro-batch.  Each batch is stamped with its start
-    time (``current_timestamp`` is fixed per batch) and used as the event time, with no
-    delay: the deduplication state of a batch is dropped as soon as the next batch
-    begins, and no record is ever late.
+    Copies share a landing segment, which may spread over several files and micro-batches.
+    The segment's number serves as event time, in seconds, so what is kept never depends on
+    a clock: a segment's state goes once :data:`OPEN_SEGMENTS` later ones have begun, and a
+    record that arrives after that fails the run instead of vanishing.  A stream without
+    segments comes from brokers, which hand out each record once.
     """
+    if "segment" not in stream.columns:
+        return stream
     return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .withWatermark("_batch_time", "0 seconds")
+        stream.withColumn("_landed", F.timestamp_seconds(F.col("segment") + F.lit(OPEN_SEGMENTS + 1)))
+        .withWatermark("_landed", f"{OPEN_SEGMENTS} seconds")
         .dropDuplicatesWithinWatermark(RECORD_ID)
     )
 

@@ -91,7 +91,8 @@ def run(
     A checkpoint location is required: it records which input each batch id covered, so a
     restart resumes after the last finished batch and replays an unfinished one with the
     same id.  Sinks written by ``process_batch`` must therefore be idempotent per batch.
-    With ``wait`` the call returns once everything available has been processed.
+    With ``wait`` the call returns once everything available has been processed, and raises
+    an error if records came too late for the job's state to take them.
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
@@ -114,4 +115,7 @@ def run(
             query.stop()
         if query.exception() is not None:
             raise query.exception()
+        late = sum(o.numRowsDroppedByWatermark for p in query.recentProgress for o in p.stateOperators)
+        if late:
+            raise RuntimeError(f"{name}: {late} records arrived after their segment was closed and were left out")
     return query
