@@ -19,6 +19,8 @@ PROFILE_GRAMS = 300
 LONGEST_GRAM = 3
 #: Documents of each language that profiles are learned from.
 SAMPLE_DOCUMENTS = 1000
+#: Parts that each language's documents are first chosen within.
+LANGUAGE_PARTS = 64
 #: Answer for texts without letters.
 UNDETERMINED = "und"
 
@@ -56,9 +58,12 @@ def learn_profiles(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) ->
     their ids.  Rows without text or language teach nothing.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash))
-              .where(F.col("n") <= sample_documents).select("doc_id", "lang").distinct())
+    # Parts of a language are cut down first, so that no task sorts all documents of a common one.
+    first = lambda *group: F.row_number().over(Window.partitionBy(*group).orderBy("place", "doc_id"))
+    place = F.xxhash64("doc_id")
+    chosen = (known.select("doc_id", "lang", place.alias("place"), F.pmod(place, F.lit(LANGUAGE_PARTS)).alias("part")).distinct()
+              .withColumn("n", first("lang", "part")).where(F.col("n") <= sample_documents)
+              .withColumn("n", first("lang")).where(F.col("n") <= sample_documents).select("doc_id", "lang"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
