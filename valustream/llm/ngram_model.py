@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -22,13 +23,14 @@ from valustream.llm.shared import NO_ID, shuffle_partitions, written
 from valustream.llm.words import mixed, word_hashes
 
 #: Tokens of a block; a longer document is a block of its own.
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 500_000
 #: Contexts are grouped by the power of two of their count; 0 is for unseen ones.
 BUCKETS = 20
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
 #: What documents are for: scored only, held out to fit the weights, or counted for the fit too.
 SCORED, DELETED, RETAINED = 0, 1, 2
 
+_ASKED = "block long, deleted boolean, bucket int, words binary, n_words binary, pairs binary, n_pairs binary, docs binary"
 _ANSWERS = "block long, deleted boolean, bucket int, words binary, pairs binary, retained_words binary, retained_pairs binary, docs binary, seen long, tokens long, retained_tokens long"
 
 
@@ -61,7 +63,7 @@ def _pairs(tokens: np.ndarray, starts: np.ndarray, words: np.ndarray) -> tuple[n
     return before, mixed(mixed(words[pairs >> 32]) + words[pairs & 0xFFFFFFFF]), at
 
 
-def _block_rows(block: int, ids: list[int], texts: list[np.ndarray], counted: list[bool], deleted: bool, groups: int) -> pd.DataFrame:
+def _block_rows(block: int, ids: list[int], texts: list[np.ndarray], counted: list[bool], deleted: bool, groups: int) -> pa.RecordBatch:
     """What a block asks each counting group, and a row with the block's documents."""
     lengths = np.array([len(t) for t in texts], np.int64)
     words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
@@ -83,7 +85,9 @@ def _block_rows(block: int, ids: list[int], texts: list[np.ndarray], counted: li
             rows.append((block, deleted, g, _sent(words[w]), _packed(n_words[w]), _sent(pairs[p]), _packed(n_pairs[p]), None))
     docs = b"".join(len(x).to_bytes(8, "little") + x for x in (np.array(ids, np.int64).tobytes(), _packed(lengths), words.tobytes(), _packed(tokens)))
     rows.append((block, deleted, -1 - block % groups, None, None, None, None, docs))
-    return pd.DataFrame(rows, columns=["block", "deleted", "bucket", "words", "n_words", "pairs", "n_pairs", "docs"])
+    kinds = {"long": pa.int64(), "boolean": pa.bool_(), "int": pa.int32(), "binary": pa.binary()}
+    schema = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, _ASKED.split(", "))])
+    return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
 
 def _sums(keys: list[bytes], counts: list[bytes], deleted: np.ndarray) -> tuple[list[bytes], list[bytes | None], np.ndarray, np.ndarray]:
@@ -169,14 +173,14 @@ def score_texts(docs: DataFrame, role: Column) -> DataFrame:
     """
     groups = shuffle_partitions(docs.sparkSession)
 
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         held: dict[bool, tuple[list, list, list]] = {False: ([], [], []), True: ([], [], [])}
         size = [0, 0]
         for batch in batches:
-            for doc_id, text, role in zip(batch["doc_id"], batch["text"], batch["role"], strict=True):
+            for doc_id, text, role in zip(batch["doc_id"].to_pylist(), batch["text"], batch["role"].to_pylist(), strict=True):
                 own = held[role == DELETED]
-                for x, v in zip(own, (doc_id, np.append(word_hashes(text), END), role != SCORED), strict=True):
+                for x, v in zip(own, (doc_id, np.append(word_hashes(text.as_py()), END), role != SCORED), strict=True):
                     x.append(v)
                 size[role == DELETED] += len(own[1][-1])
                 if size[role == DELETED] >= BLOCK_TOKENS:
@@ -187,8 +191,7 @@ def score_texts(docs: DataFrame, role: Column) -> DataFrame:
                 yield _block_rows(block, *own, deleted, groups)
                 block += 1
 
-    asked = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", role.alias("role")).mapInPandas(
-        blocks, "block long, deleted boolean, bucket int, words binary, n_words binary, pairs binary, n_pairs binary, docs binary")
+    asked = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", role.alias("role")).mapInArrow(blocks, _ASKED)
     answers = written(asked.groupBy("bucket").applyInPandas(_counted, _ANSWERS), "counts")
     seen, tokens, retained = (int(x or 0) for x in answers.agg(F.sum("seen"), F.sum("tokens"), F.sum("retained_tokens")).first())
 
