@@ -23,7 +23,9 @@ from valustream.llm.shared import NO_ID, shuffle_partitions, written
 from valustream.llm.words import mixed, word_hashes
 
 #: Tokens of a block; a longer document is a block of its own.
-BLOCK_TOKENS = 500_000
+BLOCK_TOKENS = 1_000_000
+#: Counting groups for each shuffle partition; a task holds one group at a time.
+PARTITION_GROUPS = 3
 #: Contexts are grouped by the power of two of their count; 0 is for unseen ones.
 BUCKETS = 20
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
@@ -171,7 +173,7 @@ def score_texts(docs: DataFrame, role: Column) -> DataFrame:
     case, and one end; a null text is empty.  ``base_score`` is that of single words with 0.1
     added to each count.  One row is returned for each row of ``docs``.
     """
-    groups = shuffle_partitions(docs.sparkSession)
+    groups = PARTITION_GROUPS * shuffle_partitions(docs.sparkSession)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
