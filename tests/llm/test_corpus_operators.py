@@ -111,6 +111,14 @@ def test_model_scores(docs, texts):
             assert r.score < 0
 
 
+@pytest.mark.parametrize("kind", [np.uint32, np.uint64])
+@pytest.mark.parametrize("size", [0, 1, 5])
+def test_packed_counts_read_back(kind, size):
+    x = np.arange(size).astype(kind) * kind(70_000)
+    assert (ngram_model._unpacked(ngram_model._packed(x), kind) == x).all()
+    assert len(ngram_model._received(ngram_model._sent(x.astype(np.uint64)))) == size
+
+
 def test_mix_meets_its_targets(docs, texts):
     rows = mixing.schedule(docs).collect()
     size, taken, target = Counter(), Counter(), {}

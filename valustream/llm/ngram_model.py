@@ -38,7 +38,7 @@ _ANSWERS = "block long, deleted boolean, bucket int, words binary, pairs binary,
 
 def _packed(x: np.ndarray) -> bytes:
     """Bytes of an integer array, lowest bytes of all values first, compressed."""
-    return zstandard.compress(np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(x.view(np.uint8).reshape(len(x), x.itemsize).T).tobytes(), 1)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
