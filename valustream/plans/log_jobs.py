@@ -117,9 +117,9 @@ def resume_from_committed_offsets(
     """
     offsets = read_table(spark, tables_dir, "consumer_offsets")
     positions = log_health.latest_commits(offsets, group)
-    recs = log_records(spark, tables_dir, ENVELOPE_COLUMNS, parse_topics(topics))
-    picked = log_health.from_positions(recs, positions, "committed_offset").select(*ENVELOPE_COLUMNS)
-    out = write_table(picked, out_path or scratch_path(spark, f"resume-{group}"))
+    log = read_log(spark, table_path(tables_dir, "mtm_messages"), topics).select(*ENVELOPE_COLUMNS)
+    picked = log_health.from_positions(log, positions, "committed_offset").select(*ENVELOPE_COLUMNS)
+    out = write_table(distinct_records(picked), out_path or scratch_path(spark, f"resume-{group}"))
     new_commits = out.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
         F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",
         F.current_timestamp().alias("committed_at"), F.lit(None).cast("string").alias("metadata"),
@@ -136,8 +136,8 @@ def bounded_offset_backfill(
     topics=None,
 ) -> DataFrame:
     """A one-off batch of the records between the offsets of two timestamps, per partition."""
-    recs = log_records(spark, tables_dir, ENVELOPE_COLUMNS, parse_topics(topics))
-    return log_health.offset_range(recs, start, end).select(*ENVELOPE_COLUMNS)
+    log = read_log(spark, table_path(tables_dir, "mtm_messages"), topics).select(*ENVELOPE_COLUMNS)
+    return distinct_records(log_health.offset_range(log, start, end).select(*ENVELOPE_COLUMNS))
 
 
 def replay_backfill(spark: SparkSession, tables_dir: str, topics: str = "mtms") -> DataFrame:

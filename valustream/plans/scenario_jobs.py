@@ -12,10 +12,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valustream.functions.avro import decode_key
 from valustream.operators import exposure, quality, scenarios, sketches
 from valustream.operators.messages import decodable
 from valustream.plans.tables import log_records, table_path
-from valustream.sources.log import read_log
+from valustream.sources.log import distinct_records, read_log
 
 
 def decoded_records(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
@@ -168,11 +169,14 @@ def sample_scenarios(spark: SparkSession, tables_dir: str, fraction: float = 0.0
 
     A scenario is kept when a hash of the seed and its id, read as a uniform number in
     [0, 1), falls below ``fraction``; the choice depends on nothing else, so splits,
-    retries and reruns keep the same scenarios.  No shuffle beyond deduplication.
+    retries and reruns keep the same scenarios.  Keys are decoded and scenarios chosen before
+    landed copies are removed, so only the sample is shuffled.
     """
-    vals = decoded_records(spark, tables_dir)
-    u = F.pmod(F.xxhash64(F.lit(int(seed)), F.col("scenario")), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return vals.where(u < F.lit(float(fraction))).select("scenario", "date", "mtms")
+    log = read_log(spark, table_path(tables_dir, "mtm_messages")).select("topic", "partition", "offset", "key", "value")
+    keyed = log.where("key IS NOT NULL AND value IS NOT NULL").withColumn("_scenario", decode_key("key")["scenario"])
+    u = F.pmod(F.xxhash64(F.lit(int(seed)), F.col("_scenario")), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    chosen = keyed.where(F.col("_scenario").isNotNull() & (u < F.lit(float(fraction)))).drop("_scenario")
+    return decodable(distinct_records(chosen)).select("scenario", "date", "mtms")
 
 
 # Reference SQL (DuckDB dialect, tables as views under their own names).  The decoding of
