@@ -97,6 +97,31 @@ def test_packing_keeps_every_token(docs, texts):
         assert sorted(o for o, _ in own) == [sum(n for o, n in own if o < at) for at in sorted(o for o, _ in own)]
 
 
+def test_packing_retrieves_by_every_token_of_the_seed():
+    rng = np.random.default_rng(6)
+    docs = [rng.integers(0, 900, n).astype(np.uint16) for n in rng.integers(50, 600, 40)]
+    mean, want = np.mean([len(d) for d in docs]), np.zeros(40)
+    for token in set(docs[0].tolist()):
+        holders = sum(token in d for d in docs)
+        for k, d in enumerate(docs):
+            n = (d == token).sum()
+            want[k] += np.log1p((40 - holders + 0.5) / (holders + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(d) / mean))
+    assert packing.Bm25Index(docs).scores(docs[0]) == pytest.approx(want)
+
+
+def test_packing_brings_like_documents_together_from_all_partitions(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 100)
+    rng = random.Random(8)
+    topics = [_words(rng, 60).split() for _ in range(8)]
+    rows = [(i, " ".join(rng.choices(topics[i % 8], k=40))) for i in range(800)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    met = defaultdict(Counter)
+    for r in packing.pack(spark.createDataFrame(rows, "doc_id long, text string").repartition(40), path, room=512).where("start = 0").collect():
+        met[r.sequence_id][r.doc_id % 8] += 1
+    assert len({s >> 32 for s in met}) > 4
+    assert sum(max(own.values()) for own in met.values()) > 0.8 * 800
+
+
 def test_model_scores(docs, texts):
     role = F.when(F.col("doc_id") % 5 == 0, ngram_model.SCORED).when(F.col("doc_id") % 5 == 1, ngram_model.DELETED).otherwise(ngram_model.RETAINED)
     counts = Counter(w for i, t in [*enumerate(texts), (2, "no id here")] if i % 5 for w in [*_tokens(t), None])

@@ -1,6 +1,7 @@
 """Pack tokenised documents into training sequences, next to the documents most like them.
 
-Each shard of documents has a BM25 inverted index over its tokens.  A seed document is the
+Documents are sorted by wording and dealt into shards, so that those most alike meet wherever
+they were stored.  Each shard has a BM25 inverted index over its tokens.  A seed document is the
 query; its best unused neighbours follow it until the sequence is full.  The document that
 overruns the sequence is cut, and its rest opens the next one as the new seed.
 """
@@ -9,21 +10,25 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valustream.llm.shared import NO_ID
+from valustream.llm.shared import NO_ID, written
 
 SEQUENCE_TOKENS = 4096
-#: A shard ends at so many documents or tokens, whichever comes first.
+#: A shard holds about so many documents, or fewer if they have more tokens than this.
 SHARD_DOCUMENTS = 4096
 SHARD_TOKENS = 8_000_000
-#: The seed's rarest tokens make the query.
-QUERY_TOKENS = 64
+#: Bits of the key that sorts documents by wording, and counters that tokens share for it.
+KEY_BITS = 20
+COUNTERS = 2048
+#: Documents that the key is learned from, and how many tokens of each.
+SAMPLE_DOCUMENTS = 4096
+SAMPLE_TOKENS = 4096
 #: Words a worker keeps the tokens of; the table is emptied when it is full.
 REMEMBERED_WORDS = 1_000_000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -71,6 +76,40 @@ def _pieces(text: str | None) -> list[bytes]:
     return (raw if b"<|" in raw else raw.lower()).split()
 
 
+def _profiles(docs: Iterable[np.ndarray]) -> np.ndarray:
+    """How often each document uses the tokens of each counter, on a logarithmic scale."""
+    return np.log1p(np.stack([np.bincount(d % COUNTERS, minlength=COUNTERS) for d in docs]).astype(np.float32))
+
+
+@dataclass(frozen=True)
+class WordingKey:
+    """Key by which documents of similar wording sort together.
+
+    Each bit tells on which side of the median a document lies in one of the directions in which
+    wordings differ most, the strongest first.
+    """
+
+    weights: np.ndarray
+    directions: np.ndarray
+    medians: np.ndarray
+
+    @classmethod
+    def learned(cls, docs: list[np.ndarray]) -> WordingKey:
+        x = _profiles(docs)
+        weights = np.log((len(x) + 1) / ((x > 0).sum(0) + 0.5)).astype(np.float32)
+        x = _unit(x * weights)
+        apart = x - x.mean(0)
+        directions = np.linalg.eigh(apart.T @ apart)[1][:, : -KEY_BITS - 1 : -1]
+        return cls(weights, directions, np.median(x @ directions, 0))
+
+    def keys(self, docs: Iterable[np.ndarray]) -> np.ndarray:
+        return (_unit(_profiles(docs) * self.weights) @ self.directions > self.medians) @ (1 << np.arange(KEY_BITS)[::-1])
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+
+
 class Bm25Index:
     """Inverted index over the tokens of a shard's documents."""
 
@@ -86,11 +125,9 @@ class Bm25Index:
         self.size = len(docs)
 
     def scores(self, query: np.ndarray) -> np.ndarray:
-        """Score of every document for the rarest tokens of ``query``."""
+        """Score of every document for the distinct tokens of ``query``."""
         tokens = np.unique(query)
-        if len(tokens) > QUERY_TOKENS:
-            tokens = tokens[np.argpartition(-self.idf[tokens], QUERY_TOKENS)[:QUERY_TOKENS]]
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in tokens.tolist()]
+        spans = [slice(a, b) for a, b in zip(self.starts[tokens].tolist(), self.starts[tokens.astype(np.int64) + 1].tolist(), strict=True)]
         return np.bincount(np.concatenate([self.doc[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), self.size)
 
 
@@ -133,29 +170,65 @@ def packed_shard(ids: list[int], docs: list[np.ndarray], room: int, first: int)
     return pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
 
+def sharded(tokens: DataFrame) -> DataFrame:
+    """``tokens`` (doc_id, ids) with ``shard``, a number that documents of similar wording share.
+
+    Shards are equal stretches of all documents in the order of their keys.  A key too common for
+    one shard is spread over several.
+    """
+    start = tokens.select(F.xxhash64("doc_id", "ids").alias("at"), F.substring("ids", 1, 2 * SAMPLE_TOKENS).alias("ids"))
+    sample = [np.frombuffer(r.ids, np.uint16) for r in start.orderBy("at").limit(SAMPLE_DOCUMENTS).collect()]
+    if not sample:
+        return tokens.withColumn("shard", F.lit(0).cast("long"))
+    wording = WordingKey.learned(sample)
+
+    @F.pandas_udf("long")
+    def key(ids: pd.Series) -> pd.Series:
+        parts = [ids.iloc[at : at + 1000] for at in range(0, len(ids), 1000)]
+        return pd.Series(np.concatenate([wording.keys(np.frombuffer(x, np.uint16) for x in part) for part in parts] or [np.empty(0, np.int64)]))
+
+    keyed = tokens.withColumn("key", key("ids"))
+    size = F.greatest(F.lit(1.0), F.octet_length("ids") / 2 * (SHARD_DOCUMENTS / SHARD_TOKENS))
+    # At most one row a key, so one task can add them up.
+    sizes = (keyed.groupBy("key").agg(F.sum(size).alias("size"))
+             .withColumn("before", F.sum("size").over(Window.orderBy("key")) - F.col("size"))
+             .withColumn("total", F.sum("size").over(Window.partitionBy())))
+    spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 20)) / (1 << 20)
+    within = F.when(F.col("size") > SHARD_DOCUMENTS / 8, spread).otherwise(0.5)
+    shard = F.floor((F.col("before") + F.col("size") * within) / F.col("total") * F.ceil(F.col("total") / SHARD_DOCUMENTS))
+    return keyed.join(F.broadcast(sizes), "key").select("doc_id", "ids", shard.alias("shard"))
+
+
 def pack(docs: DataFrame, tokenizer: str, end: int = 2, room: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of all documents: doc_id, start, length, ids, doc_tokens, sequence_id, offset.
 
     ``ids`` holds a piece's token ids as little-endian unsigned 32-bit integers; every document
     ends with the token ``end``, so an empty or null text is that token alone.  Sequences hold
     ``room`` tokens, but for the last ones of a shard, whose lengths are powers of two, so
-    nothing is padded.  A shard is a run of one input partition's rows; nothing is shuffled.
-    Repeated rows are packed as often as they occur.
+    nothing is padded.  Repeated rows are packed as often as they occur.
     """
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = WordTokens(tokenizer)
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at : at + 1000]
+                words.learn(part["text"])
+                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": [words.ids(t, end).tobytes() for t in part["text"]]})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, first, ids, texts, held = WordTokens(tokenizer), TaskContext.get().partitionId() << 32, [], [], 0
+        shard, ids, texts = -1, [], []
         for batch in batches:
-            for n, (doc_id, text) in enumerate(zip(batch["doc_id"].array, batch["text"].array, strict=True)):
-                if n % 1000 == 0:
-                    words.learn(batch["text"].iloc[n : n + 1000])
+            for own, doc_id, found in zip(batch["shard"].tolist(), batch["doc_id"].tolist(), batch["ids"], strict=True):
+                if own != shard and ids:
+                    yield packed_shard(ids, texts, room, shard << 32)
+                    ids, texts = [], []
+                shard = own
                 ids.append(doc_id)
-                texts.append(words.ids(text, end))
-                held += len(texts[-1])
-                if len(ids) >= SHARD_DOCUMENTS or held >= SHARD_TOKENS:
-                    yield (out := packed_shard(ids, texts, room, first))
-                    first, ids, texts, held = int(out["sequence_id"].max()) + 1, [], [], 0
+                texts.append(np.frombuffer(found, np.uint16))
         if ids:
-            yield packed_shard(ids, texts, room, first)
+            yield packed_shard(ids, texts, room, shard << 32)
 
     named = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-    return named.mapInPandas(run, PIECES).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+    tokens = written(named.mapInPandas(encode, "doc_id long, ids binary"), "tokens")
+    dealt = sharded(tokens).repartition("shard").sortWithinPartitions("shard", "doc_id")
+    return dealt.mapInPandas(run, PIECES).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
