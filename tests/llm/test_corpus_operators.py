@@ -178,6 +178,15 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     assert kept == set(range(5, 40))
 
 
+def test_copies_do_not_raise_the_share_a_shared_line_needs(spark):
+    rng = random.Random(9)
+    notice, copied = _words(rng, 60), _words(rng, 60)
+    rows = [(i, _words(rng, 55) + ("\n" + notice if i < 25 else ""), "en", "host", 0) for i in range(1000)]
+    rows += [(i, copied, "en", "host", 0) for i in range(1000, 4000)]
+    kept = {r.doc_id for r in line_rules.line_quality(spark.createDataFrame(rows, COLUMNS)).where("kept").collect()}
+    assert kept == set(range(25, 4000))
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(60, 12))

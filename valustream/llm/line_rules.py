@@ -102,7 +102,7 @@ def line_quality(docs: DataFrame, host: str = "source", min_documents: int = 20,
         F.xxhash64(_normalised(x)).alias("line"), i.alias("at"),
         F.size(F.split(_trimmed(x), BETWEEN_WORDS)).alias("words")))
     lines = rows.select("doc_id", "host", "content", F.inline(line))
-    hosts = rows.groupBy("host").agg(F.count("*").alias("documents"))
+    hosts = rows.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("documents"))
     shared = frequent_lines(lines, hosts, min_documents, share)
     # Equal rows name the same lines; distinct counts their words once.
     removed = lines.join(shared, ["host", "line"]).select("doc_id", "host", "content", "at", "words").distinct()
