@@ -223,6 +223,12 @@ def test_page_text(spark, small_dir):
     assert got == {-1: "A storm\nRain & wind all night. Then calm.", -2: "", -3: ""}
 
 
+@pytest.mark.parametrize("start", ["<body>", "<p>", "", "<body class=a><noscript><p>Turn scripts on.</p></noscript>"])
+def test_a_head_without_end_tag_hides_no_text(start):
+    html = f"<html><head><meta charset=utf-8><title>Weather</title><noscript><img src=a></noscript><script>let a = 1</script>\n{start}Rain all night.<p>Then calm."
+    assert [b.text for b in page_text.page_blocks(html)] == ["Rain all night.", "Then calm."]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], COLUMNS)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

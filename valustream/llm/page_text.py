@@ -30,8 +30,10 @@ BLOCK_TAGS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p pre search section summary table tbody td tfoot th "
     "thead tr ul".split())
 #: Elements whose content is never shown as text.
-HIDDEN_TAGS = frozenset("head script style template noscript iframe object svg math textarea select button".split())
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+HIDDEN_TAGS = frozenset("head title script style template noscript iframe object svg math textarea select button".split())
+VOID_TAGS = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
+#: Elements that can stand in a head; any other, and any text, ends it.
+HEAD_TAGS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 
 #: Containers, as tag and class words, that the articles of training pages are put in ...
 ARTICLE_FRAMES = ("article", "main", "div.article", "main article", "div.post-content", "div.entry-content", "div.article-body", "section.story", "div.content",
@@ -74,7 +76,13 @@ class _Reader(HTMLParser):
             self.blocks.append(Block(tuple(x for _, words in self.open for x in words), text, self.linked))
         self.pieces, self.linked = [], 0
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.close_tag("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self.end_head()
         if tag == "br":
             self.pieces.append(" ")
         if tag in BLOCK_TAGS:
@@ -107,6 +115,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.hidden:
             self.pieces.append(data)
             self.linked += len(data) * (self.links > 0)
