@@ -80,6 +80,15 @@ def test_repeated_passages(docs, texts):
     assert first[12] == 0 and first[13] >= length
 
 
+def test_one_of_equal_rows_keeps_its_passage(spark):
+    rng = random.Random(10)
+    one, two, short = _words(rng, 150), _words(rng, 150), _words(rng, 20)
+    rows = [(1, one), (1, one), (1, one), (2, one + " " + short), (None, two), (None, two), (3, short), (3, short)]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter((r.doc_id, bytes(r.kept).decode()) for r in got) == Counter(
+        [(1, one), (1, ""), (1, ""), (2, " " + short), (None, two), (None, ""), (3, short), (3, short)])
+
+
 def test_packing_keeps_every_token(docs, texts):
     from tokenizers import Tokenizer
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valustream.llm.shared import written
@@ -129,7 +129,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     """Window starts to remove: (row, spans), spans being (first, last) starts in bytes.
 
     ``row`` is the hash of doc_id and text.  With ``keep_first`` a window stays if none equal to
-    it comes earlier, by doc_id and position; otherwise all that occur twice go.
+    it comes earlier, by doc_id and position, and equal rows are searched as one; otherwise all
+    that occur twice go.
     """
     rows = docs.where(F.octet_length("text") >= length).select(row_id().alias("row"), "doc_id", "text")
 
@@ -166,6 +167,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _whole_anchors(batches):
+            if keep_first:
+                group = group.drop_duplicates(["anchor", "row", "first"], ignore_index=True)
             copy, texts = pd.factorize(group["bytes"])
             new = ~group["bytes"].duplicated().to_numpy()
             often = (np.bincount(copy, minlength=len(texts)) > 1) | (np.bincount(copy, group["again"], len(texts)) > 0)
@@ -233,5 +236,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tr
 
     spans = written(repeated_spans(docs, length, keep_first), "spans")
     joined = docs.drop("kept", "n_bytes", "n_removed", "n_spans").withColumn("_row", row_id()).join(spans, F.col("_row") == F.col("row"), "left")
+    if keep_first:
+        # Equal rows share their spans, which leave the first occurrence; all but one of the rows are repeats from end to end.
+        later = (F.row_number().over(Window.partitionBy("_row").orderBy("_row")) > 1) & (F.octet_length("text") >= length)
+        whole = F.array(F.struct(F.lit(0).alias("first"), (F.octet_length("text") - length).alias("last")))
+        joined = joined.withColumn("_later", later).withColumn("spans", F.when(F.col("_later"), whole).otherwise(F.col("spans"))).drop("_later")
     return (joined.withColumn("_cut", cut("text", "spans")).select("*", "_cut.*")
             .withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")).drop("_row", "row", "spans", "_cut"))
