@@ -62,6 +62,13 @@ def test_near_duplicates(docs, texts):
     assert Counter(r.doc_id for r in left.collect()) == Counter([None, *sorted(set(want))])
 
 
+def test_pairs_just_at_the_threshold_are_found(spark):
+    """Each pair shares 8 of 10 words."""
+    rows = [(2 * i + k, " ".join([*(f"w{i}x{j}" for j in range(8)), f"own{i}x{k}"])) for i in range(4000) for k in (0, 1)]
+    groups = minhash_groups.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=1, percent=80)
+    assert groups.where("kept").count() == 4000
+
+
 def test_repeated_passages(docs, texts):
     raw, length, seen = [(t or "").encode() for t in texts], 400, Counter()
     raw.append(raw[20])

@@ -20,11 +20,11 @@ from valustream.llm.components import connected_components
 from valustream.llm.shared import written
 from valustream.llm.words import mixed, word_hashes
 
-#: Hash functions, rows in a band, and bits kept of each minimum.  At similarity 0.85, 21
-#: bands of 6 miss a pair in 20,000; lower thresholds need narrower bands.
+#: Hash functions, and bits kept of each minimum.
 FUNCTIONS = 128
-BAND_ROWS = 6
 BITS = 4
+#: The share of pairs just at the threshold that may have no band in common.
+MISSED = 1 / 20_000
 #: How far below the threshold an estimate may fall: six standard deviations.
 ESTIMATE_MARGIN = 0.2
 #: Candidates compared in one task; larger sets are compared block against block.
@@ -55,6 +55,12 @@ def minima(shingle_set: np.ndarray) -> np.ndarray:
     return out
 
 
+def band_rows(percent: int) -> int:
+    """Minima in a band: as many as let bands miss no more than ``MISSED`` of the pairs of this similarity."""
+    fit = [rows for rows in range(1, FUNCTIONS + 1) if (1 - (percent / 100) ** rows) ** (FUNCTIONS // rows) <= MISSED]
+    return max(fit, default=1)
+
+
 def packed_bits(signatures: np.ndarray) -> np.ndarray:
     """Low bits of spread minima, one bit plane after another: documents x planes x words of 64 bits."""
     low = mixed(signatures)
@@ -105,6 +111,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     kept.  Equal sets are one document to the search, whatever their number.  Texts without
     words have no shingles and link with nothing.
     """
+    width = band_rows(percent)
+
     @F.pandas_udf("n_shingles long, first long, second long, bands array<long>")
     def sign(texts: pd.Series) -> pd.DataFrame:
         rows = []
@@ -113,9 +121,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             if not len(s):
                 rows.append((0, 0, 0, []))
                 continue
-            m = minima(s)[: FUNCTIONS // BAND_ROWS * BAND_ROWS].reshape(-1, BAND_ROWS)
+            m = minima(s)[: FUNCTIONS // width * width].reshape(-1, width)
             band = np.zeros(len(m), np.uint64)
-            for k in range(BAND_ROWS):
+            for k in range(width):
                 band = mixed(band + m[:, k] + np.uint64(k))
             whole = xxhash.xxh3_128_intdigest(s.tobytes())
             rows.append((len(s), (whole >> 64) - 2**63, (whole & (2**64 - 1)) - 2**63, band.view(np.int64)))
