@@ -1,4 +1,4 @@
-"""Passages that occur elsewhere in the corpus, found with longest-previous-factor arrays.
+"""Passages that occur elsewhere in the corpus, found by sorting suffixes.
 
 Comparing every position of a corpus with every other needs no global suffix array.  Each
 window of ``length`` bytes has an anchor, the substring in it with the smallest hash, and equal
