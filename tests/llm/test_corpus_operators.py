@@ -245,6 +245,11 @@ def test_a_head_without_end_tag_hides_no_text(start):
     assert [b.text for b in page_text.page_blocks(html)] == ["Rain all night.", "Then calm."]
 
 
+def test_every_word_of_a_block_counts():
+    one, other = (page_text.block_vectors([page_text.Block(("p",), "word " * 60 + last, 0)]) for last in ("storm", "cookies"))
+    assert (one != other).any()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], COLUMNS)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -137,7 +137,7 @@ def block_vectors(blocks: list[Block]) -> np.ndarray:
     for row, b in zip(out, blocks, strict=True):
         for name in (*b.path, "in " + (b.path[-1] if b.path else "")):
             row[zlib.crc32(name.encode()) % PATH_SIZE] = 1
-        words = b.text.lower().split()[:50]
+        words = b.text.lower().split()
         for w in words:
             row[PATH_SIZE + zlib.crc32(w.encode()) % WORD_SIZE] += 1 / len(words)
         row[-4:] = min(len(b.text), 400) / 400, min(b.linked / len(b.text), 1), b.text[-1] in ".!?", 1
