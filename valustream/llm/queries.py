@@ -10,10 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valustream.llm import language, line_crf, line_rules, minhash_groups, mixing, ngram_model, packing, page_text, repeats, vector_links
+from valustream.llm import language, line_crf, line_rules, minhash_groups, mixing, ngram_model, packing, page_text, repeats, url_rules, vector_links
 from valustream.llm.shared import fold
 
 TOKENIZER = "word_bpe_49k.json"
+#: Hosts with paths whose pages a crawl takes or leaves; all others it takes.
+SITE_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,3 +94,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule measures of each document, and whether it is kept."""
     return line_rules.line_quality(_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the site rules allow each page's address, and by which rule."""
+    rules = spark.createDataFrame(SITE_RULES, "rule string, verdict string")
+    return url_rules.judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), rules).drop("url")
