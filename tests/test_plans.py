@@ -1,34 +1,16 @@
-"""The load-test generator, plan shapes, and results that must not depend on partitioning."""
+"""Plan shapes, and results that must not depend on partitioning."""
 
 from __future__ import annotations
 
-import hashlib
 import struct
 
 import avro_plain as ref
 from valustream.plans import scenario_jobs as sj
 from valustream.schemas import MESSAGE_LOG
-from valustream.sources.generate import generate_valuations
 from valustream.operators import scenarios
 from valustream.operators.messages import decodable
 
 
-def _signed(h: str) -> int:
-    v = int(h, 16)
-    return v - (1 << 64) if v >= 1 << 63 else v
-
-
-def test_generator_follows_its_hash_rule(spark):
-    rows = generate_valuations(spark, 12, seed=42, dates=5).collect()
-    assert len(rows) == 60
-    for r in rows:
-        rid = next(i for i in range(12) if _signed(hashlib.md5(f"42:{i}".encode()).hexdigest()[:16]) == r.scenario)
-        want = [int(hashlib.md5(f"42:{rid}:{r.date}:{s}".encode()).hexdigest()[:13], 16) / 2**52 for s in range(2)]
-        assert r.mtms == want and r.hop_limit == 1 and 1 <= r.date <= 5
-    again = generate_valuations(spark, 12, seed=42, dates=5).collect()
-    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
-
-
 def test_flagship_shuffles_once(spark, small_dir):
     plan = sj.group_by_scenario(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1

@@ -1,4 +1,4 @@
-"""The keyed last-write-wins store: provisioning, change sets, replays and compaction."""
+"""The keyed last-write-wins store: provisioning, change sets and replays."""
 
 from __future__ import annotations
 
@@ -11,10 +11,10 @@ from valustream.sinks.files import overwrite_batch, read_batches
 from valustream.sinks.log import assign_offsets
 
 
-def test_change_sets_replays_and_compaction(spark, scratch):
+def test_change_sets_and_replays(spark, scratch):
     ns = "store_" + uuid.uuid4().hex[:8]
     name = stores.provision(spark, ns, "tests", location=scratch("ks"))
-    st = stores.KeyedStore(spark, name, keys=["sc"], snapshot_root=scratch("snaps"))
+    st = stores.KeyedStore(spark, name, keys=["sc"])
     st.load_base(spark.createDataFrame([("1", "a"), ("2", None), ("3", "c")], "sc string, mtms string"))
     st.write_changes(spark.createDataFrame([("1", "a1"), ("4", "d")], "sc string, mtms string"), 0)
     st.write_changes(spark.createDataFrame([("1", "a2")], "sc string, mtms string"), 1)
@@ -22,12 +22,6 @@ def test_change_sets_replays_and_compaction(spark, scratch):
     assert {r.sc: r.mtms for r in st.read().collect()} == want
     st.write_changes(spark.createDataFrame([("1", "a2")], "sc string, mtms string"), 1)  # replayed batch
     assert {r.sc: r.mtms for r in st.read().collect()} == want
-    st.compact()
-    st.write_changes(spark.createDataFrame([("3", "c2")], "sc string, mtms string"), 2)
-    assert {r.sc: r.mtms for r in st.read().collect()} == {**want, "3": "c2"}
-    # Reading after the snapshot skips the change sets it covers.
-    plan = st.read()._jdf.queryExecution().optimizedPlan().toString()
-    assert "change_id" in plan
     # Provisioning again keeps the rows; with the drop the table comes back empty.
     stores.provision(spark, ns, "tests")
     assert st.changes().count() > 0

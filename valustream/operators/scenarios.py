@@ -15,6 +15,8 @@ and split a hot scenario by date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,9 +80,11 @@ def count_by_scenario(valuations: DataFrame) -> DataFrame:
     return valuations.groupBy("scenario").agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def positions(valuations: DataFrame) -> DataFrame:
+def positions(valuations: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
     """Adds ``pos``: each record's 0-based position in its scenario's ``(date, mtms)`` order.
 
+    Records of equal date and vector are in the order of the columns ``ties``.
+
     The position is the number of the scenario's records on earlier dates plus the rank
     within the date.  The first part comes from a small per-(scenario, date) count table;
     the second is a window over ``(scenario, date)``, so a hot scenario is split across as
@@ -89,7 +93,7 @@ def positions(valuations: DataFrame) -> DataFrame:
     same_date = Window.partitionBy("scenario", "date")
     ranked = valuations.select(
         "*",
-        (F.row_number().over(same_date.orderBy("mtms")) - 1).alias("_rank"),
+        (F.row_number().over(same_date.orderBy("mtms", *ties)) - 1).alias("_rank"),
         F.count(F.lit(1)).over(same_date).alias("_n"),
     )
     # The per-date sizes come from the same window stage, so both branches share one

@@ -63,49 +63,3 @@ def latest_by_key(changes: DataFrame, keys: list[str], order_col: str = "batch_i
     values = [c for c in changes.columns if c not in keys and c != order_col]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order_col)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-# Snapshots of change logs.  A change log partitioned by a change id grows with every batch.
-# A snapshot writes the whole resolved state, as of one change id, to a new folder of its own
-# and records it only once the write has finished; readers then start from the latest
-# recorded snapshot and add the change sets after it (partition pruning skips the rest).
-# Snapshots never overwrite anything, so a crash or a replay can leave an unrecorded
-# folder behind but never a recorded snapshot that is incomplete.
-
-def snapshots(spark, path: str) -> list[tuple[int, str]]:
-    """Recorded ``(change id, folder)`` snapshots of the change log at ``path``."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        return [(int(r[0]), r[1]) for r in spark.read.parquet(f"{path}/_snapshots").collect()]
-    except AnalysisException:
-        return []
-
-
-def write_snapshot(state: DataFrame, path: str, change_id: int) -> None:
-    """Write ``state`` (the resolved state as of ``change_id``) and record it."""
-    import uuid
-
-    spark = state.sparkSession
-    folder = f"{path}/_snapshot/{int(change_id)}-{uuid.uuid4().hex[:12]}"
-    state.write.mode("errorifexists").parquet(folder)
-    spark.createDataFrame([(int(change_id), folder)], "change_id bigint, location string").write.mode(
-        "append"
-    ).parquet(f"{path}/_snapshots")
-
-
-def state_before(spark, path: str, schema, keys: list[str], order_col: str, before: int) -> DataFrame:
-    """Per key, its latest row among change sets below ``before``.
-
-    Starts from the latest snapshot below ``before`` and reads only the change sets after
-    it, so the cost is bounded by the state size plus the changes since the snapshot.
-    """
-    usable = [s for s in snapshots(spark, path) if s[0] < before]
-    changes = read_batches(spark, path, schema).where(F.col(order_col) < before)
-    if usable:
-        snap_id, location = max(usable)
-        base = spark.read.schema(schema).parquet(location).withColumn(order_col, F.lit(snap_id).cast("bigint"))
-        changes = base.select(*schema.fieldNames()).unionByName(
-            changes.where(F.col(order_col) > snap_id).select(*schema.fieldNames())
-        )
-    return latest_by_key(changes, keys, order_col)

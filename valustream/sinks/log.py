@@ -7,10 +7,12 @@ shares a partition.  Offsets continue each partition's log without gaps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from valustream.schemas import ENVELOPE_COLUMNS
+from valustream.schemas import ENVELOPE_COLUMNS, MESSAGE_LOG
+from valustream.sinks.files import read_batches
 
 # Producer settings: the leader acknowledges, two retries, 30 s delivery timeout.
 PRODUCER_OPTIONS = {
@@ -75,15 +77,39 @@ def assign_offsets(messages: DataFrame, existing: DataFrame, topic: str, buckets
     )
 
 
-def publish(messages: DataFrame, existing: DataFrame, log_path: str, topic: str = "mtms") -> DataFrame:
+#: The log as :func:`publish` writes it: records also name the publication they belong to.
+PUBLISHED_LOG = T.StructType([*MESSAGE_LOG.fields, T.StructField("publish_id", T.StringType())])
+
+
+def read_published(spark: SparkSession, log_path: str) -> DataFrame:
+    """What has been published to ``log_path``; no rows before the first time."""
+    return read_batches(spark, log_path, PUBLISHED_LOG)
+
+
+def _unsent(messages: DataFrame, sent: DataFrame) -> DataFrame:
+    """The messages that ``sent`` lacks.  Equal messages count: of three, two sent leave one."""
+    message = ["key", "value"]
+    wanted = messages.groupBy(*message).agg(F.count("*").alias("_wanted"))
+    there = sent.groupBy(*message).agg(F.count_distinct("partition", "offset").alias("_sent"))
+    missing = wanted.join(there, message, "left").withColumn("_missing", F.col("_wanted") - F.coalesce("_sent", F.lit(0)))
+    return missing.where("_missing > 0").select(*message, F.explode(F.sequence(F.lit(1), F.col("_missing")))).select(*message)
+
+
+def publish(messages: DataFrame, existing: DataFrame, log_path: str, topic: str = "mtms", publish_id: str | None = None) -> DataFrame:
     """Append ``messages`` to the Parquet message log at ``log_path``; returns what was appended.
 
-    The new records land as the next segment of the log.  The write is a single Spark
-    job: it either commits every file or fails the job.
+    Offsets and the landing segment continue from ``existing``, the log so far, and from what ``log_path``
+    already holds.  With a ``publish_id``, messages already appended under it are left out, so repeating a
+    publication is harmless, whether it had failed or not.
     """
-    records = assign_offsets(messages, existing, topic)
-    last = existing.agg(F.max("segment")).first()[0]
+    spark = messages.sparkSession
+    published = read_published(spark, log_path)
+    ends = ["topic", "partition", "offset", "segment"]
+    known = existing.select(*ends).unionByName(published.select(*ends))
+    if publish_id is not None:
+        messages = _unsent(messages, published.where((F.col("publish_id") == publish_id) & (F.col("topic") == topic)))
+    last = known.agg(F.max("segment")).first()[0]
     segment = 0 if last is None else last + 1
-    out = records.withColumn("segment", F.lit(segment).cast("int"))
-    out.write.mode("append").parquet(log_path)
-    return existing.sparkSession.read.parquet(log_path).where(F.col("segment") == segment).select(*ENVELOPE_COLUMNS)
+    records = assign_offsets(messages, known, topic).withColumns({"segment": F.lit(segment).cast("int"), "publish_id": F.lit(publish_id).cast("string")})
+    records.select(*PUBLISHED_LOG.fieldNames()).write.mode("append").parquet(log_path)
+    return read_published(spark, log_path).where(F.col("segment") == segment).select(*ENVELOPE_COLUMNS)

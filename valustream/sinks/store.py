@@ -15,15 +15,16 @@ checked identifiers; values only ever travel as DataFrame rows, never inside sta
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from valustream.sinks.files import latest_by_key, snapshots, write_snapshot
+from valustream.sinks.files import latest_by_key
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 BASE_CHANGE = -1
-_TYPES = {"STRING", "INT", "BIGINT", "DOUBLE"}
+_TYPES = {"STRING", "INT", "BIGINT", "DOUBLE", "BINARY"}
 
 
 def _ident(name: str) -> str:
@@ -77,18 +78,12 @@ def provision(
 
 
 class KeyedStore:
-    """A provisioned last-write-wins table keyed on ``keys``.
+    """A provisioned last-write-wins table keyed on ``keys``."""
 
-    With a ``snapshot_root`` (a shared folder), :meth:`compact` records the resolved store as
-    a write-once snapshot, and reads start from the latest snapshot instead of resolving
-    every change set ever written.
-    """
-
-    def __init__(self, spark: SparkSession, name: str, keys: list[str], snapshot_root: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, keys: list[str]):
         self.spark = spark
         self.name = name
         self.keys = list(keys)
-        self.snapshot_root = snapshot_root
 
     def _columns(self) -> list[str]:
         return [c for c in self.spark.table(self.name).columns if c != "change_id"]
@@ -126,22 +121,7 @@ class KeyedStore:
 
     def read(self) -> DataFrame:
         """The store as it stands: per key, its latest write."""
-        changes = self.changes()
-        snaps = snapshots(self.spark, self.snapshot_root) if self.snapshot_root else []
-        if snaps:
-            change_id, location = max(snaps)
-            cols = [c for c in changes.columns if c != "change_id"]
-            base = self.spark.read.parquet(location).select(*cols).withColumn("change_id", F.lit(change_id).cast("bigint"))
-            changes = base.unionByName(changes.where(F.col("change_id") > change_id).select(*cols, "change_id"))
-        return latest_by_key(changes, self.keys, "change_id")
-
-    def compact(self) -> None:
-        """Record the store as of its latest change set as a snapshot; deletes nothing."""
-        if not self.snapshot_root:
-            raise ValueError("compaction needs a snapshot_root")
-        latest = self.changes().agg(F.max("change_id")).collect()[0][0]
-        if latest is not None:
-            write_snapshot(self.read(), self.snapshot_root, int(latest))
+        return latest_by_key(self.changes(), self.keys, "change_id")
 
     def count(self) -> int:
         return self.read().count()
@@ -159,3 +139,25 @@ def write_cassandra(rows: DataFrame, keyspace: str, table: str) -> None:
     connector is not part of this library's dependencies; this is a thin option mapping.
     """
     rows.write.format(CASSANDRA_FORMAT).mode("append").options(keyspace=keyspace, table=table).save()
+
+
+class CassandraWriter:
+    """Writes the rows of scenario groups one by one into a Cassandra table keyed on ``sc``.
+
+    ``connect`` opens a session of the ``cassandra-driver`` package, for instance
+    ``lambda: Cluster(["host"]).connect("keyspace")``; it runs on the executors.  Each write carries a write time made of its
+    batch and position, so a scenario keeps its last record in whatever order tasks write.  Values are bound to a
+    prepared statement.  A write that fails raises, which fails the job.
+    """
+
+    def __init__(self, connect: Callable[[], object], table: str):
+        if not _IDENT.match(table):
+            raise ValueError(f"not a plain identifier: {table!r}")
+        self.connect = connect
+        self.statement = f"INSERT INTO {table} (sc, mtms) VALUES (?, ?) USING TIMESTAMP ?"
+
+    def __call__(self, rows: Iterable[Row]) -> None:
+        session = self.connect()
+        insert = session.prepare(self.statement)
+        for row in rows:
+            session.execute(insert, (row.sc, row.mtms, (row.batch_id + 1 << 32) + row.pos))

@@ -1,44 +1,32 @@
-"""Streaming jobs over the message log.
-
-Every job hands each micro-batch to a ``foreachBatch`` function that runs ordinary batch
-operators on it, and writes into tables partitioned by batch: a batch replaces only its own
-partition, so a replayed batch (after a crash between the write and the checkpoint commit)
-leaves the output as it was.  Output rows carry the batch id as ``batch_id``: the landing
-segment when the log carries one, else Spark's micro-batch id.
-
-Grouping is per micro-batch and keeps no state: a scenario that spans two batches gives
-two partial groups.  Running counts, whole trajectories and seen messages are streaming
-aggregations whose state Spark keeps in the checkpoint's state store.  Sessions and the
-event-time watermark need rules Spark's built-in operators do not apply (late records
-join old sessions; a record is late by its own time, not its window's), so they keep state
-tables partitioned by micro-batch id inside the checkpoint folder: batch ``k`` reads the
-state left by batches before ``k`` and writes the new state of the keys it touched as
-partition ``k``, so replaying batch ``k`` recomputes the same partition.  Landed copies
-of a record always share a segment, so deduplicating within each batch removes them.
+"""Streaming jobs over the message log, one landing segment at a time.
+
+Every job hands whole segments to a function that runs ordinary batch operators on them
+(:func:`~valustream.streaming.source.each_segment`), and writes into tables partitioned by
+segment.  A segment replaces only its own partition, so neither a replayed micro-batch (after a
+crash between the write and the checkpoint commit) nor a segment that lands in several files, copies
+included, changes the outcome.  Output rows carry the segment as ``batch_id``; for a stream from
+brokers, which has no segments, that is Spark's micro-batch id.
+
+These jobs keep no state: a scenario that spans two segments gives two partial groups.
+:mod:`valustream.streaming.keyed_state` holds the jobs that remember earlier records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from valustream.functions.vectors import format_decoded_vector, format_vector, scenario_text
-from valustream.operators.joins import broadcast_if_small
+from valustream.functions.vectors import format_decoded_vector, format_vector, packed_vector, scenario_text
 from valustream.operators.messages import decodable, decode
+from valustream.operators.scenarios import positions
 from valustream.schemas import ENVELOPE_COLUMNS, MESSAGE_LOG, RECORD_ID
-from valustream.sinks.files import (
-    latest_by_key,
-    overwrite_batch,
-    read_batches,
-    state_before,
-    write_snapshot,
-)
+from valustream.sinks.files import overwrite_batch, read_batches
 from valustream.sinks.store import KeyedStore
-from valustream.streaming.source import bind_output, log_stream, run
+from valustream.streaming.source import bind_output, each_segment, log_stream, run
 
 
 def _source(spark: SparkSession, landing, topics=None) -> DataFrame:
@@ -52,26 +40,18 @@ def _source(spark: SparkSession, landing, topics=None) -> DataFrame:
     return log_stream(spark, landing, topics)
 
 
-def _batch_id(batch: DataFrame, epoch_id: int) -> Column:
-    return (F.col("segment") if "segment" in batch.columns else F.lit(epoch_id)).cast("int")
-
-
-def _distinct(batch: DataFrame, columns: list[str]) -> DataFrame:
-    """The batch's distinct records, projected to ``columns``.
+def _distinct(records: DataFrame, columns: list[str]) -> DataFrame:
+    """The segment's distinct records, projected to ``columns``.
 
     Landed copies are identical rows, so a hash ``distinct`` over the projected raw
     columns (no floating point) removes them without the sort ``dropDuplicates`` needs
     for binary columns.
     """
-    cols = list(dict.fromkeys(RECORD_ID + columns + (["segment"] if "segment" in batch.columns else [])))
-    return batch.select(*cols).distinct()
+    return records.select(*dict.fromkeys(RECORD_ID + columns)).distinct()
 
 
-def _decoded_batch(batch: DataFrame, epoch_id: int) -> DataFrame:
-    """The batch's distinct records, decoded once, with ``batch_id`` and ``error``."""
-    recs = _distinct(batch, ["key", "value"])
-    keep = [c for c in recs.columns if c not in ("key", "value")] + ["key", "value"]
-    return decode(recs, keep=keep).withColumn("batch_id", _batch_id(batch, epoch_id))
+def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("int"))
 
 
 def _groups(decoded: DataFrame, numeric: bool) -> DataFrame:
@@ -94,7 +74,7 @@ def _quarantine(decoded: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------------------
-# Per-batch grouping jobs (no state across batches)
+# Grouping and counting each segment on its own
 # ----------------------------------------------------------------------------------------
 
 def scenario_grouping(
@@ -110,36 +90,33 @@ def scenario_grouping(
     batch_counts: bool = True,
     wait: bool = True,
 ):
-    """Group each micro-batch by scenario and write the groups, batch by batch.
+    """Group each segment by scenario and write the groups, batch by batch.
 
     Writes ``out_dir/groups`` (``batch_id, scenario, n_records`` and ``mtms`` texts, or
     numeric ``vectors``); with ``batch_counts``, ``out_dir/batch_counts`` (records received
     per non-empty batch); and with ``quarantine``, ``out_dir/quarantine`` (undecodable
-    records with a reason).  The record count of each batch is also published in the
-    query's progress through ``observe``, without a second pass over the batch.
+    records with a reason).
     """
     bind_output(spark, out_dir, checkpoint)
-    stream = _source(spark, landing, topics).observe("received", F.count(F.lit(1)).alias("records"))
 
-    def process(batch: DataFrame, epoch_id: int) -> None:
+    def process(records: DataFrame, batch_id: int) -> None:
         # Decoded once and kept for the three writes; lost blocks are recomputed from the
-        # batch's input files, which the checkpoint pins down.
-        decoded = _decoded_batch(batch, epoch_id)
+        # segment's files.
+        decoded = _numbered(decode(_distinct(records, ["key", "value"]), keep=[*RECORD_ID, "key", "value"]), batch_id)
         several = quarantine or batch_counts
         if several:
             decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if batch_counts:
-                counts = decoded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_records"))
-                overwrite_batch(counts, f"{out_dir}/batch_counts", micro_batch=epoch_id)
-            overwrite_batch(_groups(decoded, numeric), f"{out_dir}/groups", micro_batch=epoch_id)
+                overwrite_batch(decoded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_records")), f"{out_dir}/batch_counts")
+            overwrite_batch(_groups(decoded, numeric), f"{out_dir}/groups")
             if quarantine:
-                overwrite_batch(_quarantine(decoded), f"{out_dir}/quarantine", micro_batch=epoch_id)
+                overwrite_batch(_quarantine(decoded), f"{out_dir}/quarantine")
         finally:
             if several:
                 decoded.unpersist()
 
-    return run(stream, process, checkpoint, name, trigger, wait)
+    return run(_source(spark, landing, topics), each_segment(process, landing, topics), checkpoint, name, trigger, wait)
 
 
 GROUPS_SCHEMA = T.StructType([
@@ -167,8 +144,7 @@ def read_groups(spark: SparkSession, out_dir: str, numeric: bool = False) -> Dat
 
 def read_batch_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Records received per non-empty batch, written by :func:`scenario_grouping`."""
-    counts = read_batches(spark, f"{out_dir}/batch_counts", BATCH_COUNTS_SCHEMA)
-    return counts.groupBy("batch_id").agg(F.sum("n_records").alias("n_records"))
+    return read_batches(spark, f"{out_dir}/batch_counts", BATCH_COUNTS_SCHEMA)
 
 
 # ----------------------------------------------------------------------------------------
@@ -185,27 +161,61 @@ def upsert_stream(
     trigger: str = "available-now",
     name: str = "store-writer",
     wait: bool = True,
+    packed: bool = False,
+    counts_path: str | None = None,
 ):
     """Stream each batch's scenario groups into a last-write-wins store keyed on ``keys``.
 
     ``keys`` is ``["sc"]`` (the scenario alone: a scenario's last element in the latest
-    batch wins) or ``["sc", "date"]`` (every date kept).  Writing a group element by
-    element in ``(date, mtms)`` order leaves, per key, the greatest element; each batch
-    writes just those survivors as its change set.  Change ids follow the micro-batches and
+    batch wins) or ``["sc", "date"]`` (every date kept).  Writing a group element by element
+    leaves, per key, the greatest element in the order of date, vector, topic, partition and offset; each batch
+    writes just those survivors as its change set.  Vectors are written as text or, if ``packed``, as
+    big-endian doubles.  Change ids follow the batches and
     start above what the store held at the query's first start, so a new checkpoint replaces
     nothing.  Instead of a store, ``store`` can be a function of a batch's rows and its id.
+    ``counts_path`` receives the number of records of every non-empty batch.
     """
-    stream = _source(spark, landing, topics)
     write, first = (store.write_changes, _first_change(spark, store, checkpoint)) if isinstance(store, KeyedStore) else (store, 0)
     group_keys = ["scenario"] + [k for k in keys if k != "sc"]
+    vector = packed_vector("mtms") if packed else format_vector("mtms")
+
+    def process(records: DataFrame, batch_id: int) -> None:
+        recs = decodable(_distinct(records, ["key", "value"]), keep=RECORD_ID)
+        last = recs.groupBy(*group_keys).agg(F.max(F.struct("date", "mtms", *RECORD_ID))["mtms"].alias("mtms"))
+        write(last.select(scenario_text("scenario").alias("sc"), *[k for k in keys if k != "sc"], vector.alias("mtms")), first + batch_id)
+        if counts_path:
+            counted = _numbered(records, batch_id).groupBy("batch_id").agg(F.count_distinct(*RECORD_ID).alias("n_records"))
+            overwrite_batch(counted, counts_path)
+
+    return run(_source(spark, landing, topics), each_segment(process, landing, topics), checkpoint, name, trigger, wait)
+
+
+def write_groups(
+    spark: SparkSession,
+    landing: str | DataFrame,
+    writer: Callable[[Iterator[Row]], None],
+    checkpoint: str,
+    topics=None,
+    trigger: str = "available-now",
+    name: str = "group-writer",
+    wait: bool = True,
+):
+    """Hand every record of each batch's scenario groups to a store writer of the caller's.
+
+    ``writer`` runs on the executors, once per partition, and gets rows of ``batch_id``, ``sc`` (the
+    scenario as decimal text), ``pos`` (the record's position in its group, from 0) and ``mtms`` (the vector's
+    text).  A group is in the order of date, vector, topic, partition and offset.  It may be spread over several partitions,
+    so a writer that keeps one row per scenario must go by ``batch_id`` and ``pos`` (see
+    :class:`~valustream.sinks.store.CassandraWriter`).  An error in the writer fails the job; the next start repeats
+    the unfinished batch with the same rows.
+    """
 
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        recs = decodable(_distinct(batch, ["key", "value"]))
-        last = recs.groupBy(*group_keys).agg(F.max(F.struct("date", "mtms"))["mtms"].alias("mtms"))
-        rows = last.select(scenario_text("scenario").alias("sc"), *[k for k in keys if k != "sc"], format_vector("mtms").alias("mtms"))
-        write(rows, first + epoch_id)
+    def process(records: DataFrame, batch_id: int) -> None:
+        recs = positions(decodable(_distinct(records, ["key", "value"]), keep=RECORD_ID), ties=RECORD_ID)
+        rows = _numbered(recs, batch_id).select("batch_id", scenario_text("scenario").alias("sc"), "pos", format_decoded_vector("mtms").alias("mtms"))
+        rows.foreachPartition(writer)
 
-    return run(stream, process, checkpoint, name, trigger, wait)
+    return run(_source(spark, landing, topics), each_segment(process, landing, topics), checkpoint, name, trigger, wait)
 
 
 def _first_change(spark: SparkSession, store: KeyedStore, checkpoint: str) -> int:
@@ -265,20 +275,16 @@ def envelope_stream(
     # A broker stream starts from its own ``startingOffsets``; a landing folder needs the
     # positions present at first start, recorded beside the checkpoint.
     start = _start_positions(spark, landing, checkpoint, topics) if from_latest and isinstance(landing, str) else None
-    if start is not None:
-        # One row per broker partition: counted once, then broadcast to every batch's join.
-        start = broadcast_if_small(start)
-    stream = _source(spark, landing, topics)
 
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        recs = _distinct(batch, ENVELOPE_COLUMNS)
+    def process(records: DataFrame, batch_id: int) -> None:
+        recs = _distinct(records, ENVELOPE_COLUMNS)
         if start is not None:
             recs = recs.join(start, ["topic", "partition"], "left").where(
                 F.col("start_offset").isNull() | (F.col("offset") > F.col("start_offset"))
             )
-        overwrite_batch(recs.select(*ENVELOPE_COLUMNS, _batch_id(batch, epoch_id).alias("batch_id")), out_dir, micro_batch=epoch_id)
+        overwrite_batch(_numbered(recs.select(*ENVELOPE_COLUMNS), batch_id), out_dir)
 
-    return run(stream, process, checkpoint, name, trigger, wait)
+    return run(_source(spark, landing, topics), each_segment(process, landing, topics), checkpoint, name, trigger, wait)
 
 
 ENVELOPE_OUT_SCHEMA = T.StructType(
@@ -302,24 +308,17 @@ def ingest_stream(
     """Decode the log as it lands: typed valuations to ``out_dir/valuations`` and undecodable
     records to ``out_dir/quarantine``, both partitioned by batch (exactly once on replay)."""
     bind_output(spark, out_dir, checkpoint)
-    stream = _source(spark, landing, topics)
 
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        recs = _distinct(batch, ["key", "value", "timestamp"])
-        decoded = decode(recs, keep=[c for c in recs.columns if c not in ("key", "value")] + ["key", "value"])
-        decoded = decoded.withColumn("batch_id", _batch_id(batch, epoch_id)).persist(StorageLevel.MEMORY_AND_DISK)
+    def process(records: DataFrame, batch_id: int) -> None:
+        recs = _distinct(records, ["key", "value", "timestamp"])
+        decoded = _numbered(decode(recs, keep=[*RECORD_ID, "timestamp", "key", "value"]), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            overwrite_batch(decoded.where(F.col("error").isNull()).select(*INGEST_COLUMNS), f"{out_dir}/valuations", micro_batch=epoch_id)
-            overwrite_batch(
-                decoded.where(F.col("error").isNotNull()).select(
-                    "batch_id", *RECORD_ID, F.col("error").alias("reason"), "key", "value"
-                ),
-                f"{out_dir}/quarantine",
-            )
+            overwrite_batch(decoded.where(F.col("error").isNull()).select(*INGEST_COLUMNS), f"{out_dir}/valuations")
+            overwrite_batch(_quarantine(decoded), f"{out_dir}/quarantine")
         finally:
             decoded.unpersist()
 
-    return run(stream, process, checkpoint, name, trigger, wait)
+    return run(_source(spark, landing, topics), each_segment(process, landing, topics), checkpoint, name, trigger, wait)
 
 
 INGEST_SCHEMA = T.StructType([
@@ -350,299 +349,59 @@ def windowed_counts_stream(
     The watermark of batch ``k`` is the greatest timestamp seen in batches before ``k``
     minus ``delay_seconds``; a record stamped at or before it is late.  On-time records are
     counted per ``(topic, window)`` into ``out_dir/window_counts`` (one partial count per
-    batch, summed on read) and late records go to ``out_dir/late``; each batch's greatest
-    timestamp is kept as state inside the checkpoint folder.  All three are partitioned by
-    micro-batch id.
+    batch, summed on read) and late records go to ``out_dir/late``.  Each batch's greatest
+    timestamp, a row per batch, is kept inside the checkpoint folder and read once, at the start.
     """
     bind_output(spark, out_dir, checkpoint)
-    stream = _source(spark, landing)
-    progress = f"{state_path(checkpoint)}/progress"
-    progress_schema = T.StructType([T.StructField("max_ts", T.TimestampType()), T.StructField("epoch", T.LongType())])
+    progress = f"{checkpoint}/greatest_timestamps"
+    greatest = {r.batch_id: r.timestamp for r in read_batches(spark, progress, "timestamp timestamp, batch_id int").collect()}
 
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        recs = _distinct(batch, ["timestamp"]).withColumn("batch_id", _batch_id(batch, epoch_id))
-        recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
+    def process(records: DataFrame, batch_id: int) -> None:
+        recs = _numbered(_distinct(records, ["timestamp"]), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            earlier = read_batches(spark, progress, progress_schema).where(F.col("epoch") < epoch_id)
-            row = earlier.agg(F.max("max_ts").alias("m")).collect()[0]
-            wm = None if row.m is None else F.lit(row.m) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-            late_cond = F.lit(False) if wm is None else (F.col("timestamp") <= wm)
-            late = recs.where(late_cond).select(*RECORD_ID, "timestamp", "batch_id", (wm if wm is not None else F.lit(None).cast("timestamp")).alias("watermark"))
-            on_time = recs.where(~late_cond)
-            win = F.window("timestamp", f"{int(window_seconds)} seconds")
-            counts = on_time.groupBy("topic", win.alias("w")).agg(F.count(F.lit(1)).alias("n_records")).select(
-                "topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_records",
-                F.lit(epoch_id).cast("bigint").alias("epoch"),
+            earlier = [t for b, t in greatest.items() if b < batch_id]
+            watermark = F.lit(max(earlier) if earlier else None).cast("timestamp") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+            late = F.coalesce(F.col("timestamp") <= watermark, F.lit(False))
+            overwrite_batch(recs.where(late).select(*RECORD_ID, "timestamp", watermark.alias("watermark"), "batch_id"), f"{out_dir}/late")
+            window = F.window("timestamp", f"{int(window_seconds)} seconds")
+            counts = recs.where(~late).groupBy("batch_id", "topic", window.alias("w")).agg(F.count(F.lit(1)).alias("n_records"))
+            overwrite_batch(
+                counts.select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_records", "batch_id"),
+                f"{out_dir}/window_counts",
             )
-            overwrite_batch(counts, f"{out_dir}/window_counts", "epoch")
-            overwrite_batch(late.withColumn("epoch", F.lit(epoch_id).cast("bigint")), f"{out_dir}/late", "epoch")
-            prog = recs.agg(F.max("timestamp").alias("max_ts")).where(F.col("max_ts").isNotNull())
-            overwrite_batch(prog.withColumn("epoch", F.lit(epoch_id).cast("bigint")), progress, "epoch")
+            newest = recs.groupBy("batch_id").agg(F.max("timestamp").alias("timestamp"))
+            overwrite_batch(newest, progress)
+            greatest.update({r.batch_id: r.timestamp for r in newest.collect()})
         finally:
             recs.unpersist()
 
-    return run(stream, process, checkpoint, name, trigger, wait)
+    return run(_source(spark, landing), each_segment(process, landing), checkpoint, name, trigger, wait)
 
 
 def read_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Messages per topic and window: the per-batch partial counts summed."""
-    schema = "topic string, window_start timestamp, window_end timestamp, n_records bigint, epoch bigint"
-    return read_batches(spark, f"{out_dir}/window_counts", _ddl(spark, schema)).groupBy(
+    schema = "topic string, window_start timestamp, window_end timestamp, n_records bigint, batch_id int"
+    return read_batches(spark, f"{out_dir}/window_counts", schema).groupBy(
         "topic", "window_start", "window_end"
     ).agg(F.sum("n_records").alias("n_records"))
 
 
 def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
     """The late records set aside by :func:`windowed_counts_stream`."""
-    schema = "topic string, partition int, offset bigint, timestamp timestamp, batch_id int, watermark timestamp, epoch bigint"
-    return read_batches(spark, f"{out_dir}/late", _ddl(spark, schema)).drop("epoch")
-
-
-def _ddl(spark: SparkSession, ddl: str) -> T.StructType:
-    return spark.createDataFrame([], ddl).schema
-
-
-# ----------------------------------------------------------------------------------------
-# State carried across batches
-# ----------------------------------------------------------------------------------------
-
-# Every this many micro-batches a state table gets a full snapshot, so a batch reads at most
-# this many change sets of state, however long the stream has run.
-SNAPSHOT_EVERY = 16
-
-# Segments that may still receive files while later ones land.
-OPEN_SEGMENTS = 2
-
-
-def _state_before(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], epoch_id: int) -> DataFrame:
-    """The state as batches before ``epoch_id`` left it: per key, its latest row."""
-    return state_before(spark, path, schema, keys, "epoch", epoch_id)
-
-
-def _maybe_snapshot(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], epoch_id: int) -> None:
-    """On every :data:`SNAPSHOT_EVERY`-th batch, record a full snapshot of the state."""
-    if epoch_id == 0 or epoch_id % SNAPSHOT_EVERY:
-        return
-    full = _state_before(spark, path, schema, keys, epoch_id + 1)
-    write_snapshot(full.select(*[f.name for f in schema.fields if f.name != "epoch"]), path, epoch_id)
-
-
-def without_landed_copies(stream: DataFrame) -> DataFrame:
-    """Drop landed copies of a record from a stream, keeping state for a few segments only.
-
-    Copies share a landing segment, which may spread over several files and micro-batches.
-    The segment's number serves as event time, in seconds, so what is kept never depends on
-    a clock: a segment's state goes once :data:`OPEN_SEGMENTS` later ones have begun, and a
-    record that arrives after that fails the run instead of vanishing.  A stream without
-    segments comes from brokers, which hand out each record once.
-    """
-    if "segment" not in stream.columns:
-        return stream
-    return (
-        stream.withColumn("_landed", F.timestamp_seconds(F.col("segment") + F.lit(OPEN_SEGMENTS + 1)))
-        .withWatermark("_landed", f"{OPEN_SEGMENTS} seconds")
-        .dropDuplicatesWithinWatermark(RECORD_ID)
-    )
-
-
-def _native_source(stream: DataFrame, kind: str) -> DataFrame:
-    seg = (F.col("segment") if "segment" in stream.columns else F.lit(None)).cast("int")
-    unique = without_landed_copies(stream)
-    if kind == "dedupe":
-        msgs = unique.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-        return msgs.groupBy("topic", "key", "value").agg(
-            F.min(seg).alias("first_segment"), F.count(F.lit(1)).alias("n_seen")
-        )
-    recs = decodable(unique.select(*RECORD_ID, seg.alias("segment"), "key", "value"), keep=RECORD_ID + ["segment"])
-    if kind == "running_counts":
-        return recs.groupBy("scenario").agg(F.count(F.lit(1)).alias("n_records"), F.max("segment").alias("last_batch"))
-    return recs.groupBy("scenario").agg(
-        F.collect_list(F.struct("date", "mtms")).alias("points"), F.max("segment").alias("last_batch")
-    )
-
-
-NATIVE_KINDS = ("running_counts", "trajectories", "dedupe")
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, watermark timestamp, batch_id int"
+    return read_batches(spark, f"{out_dir}/late", schema).select(*RECORD_ID, "timestamp", "batch_id", "watermark")
 
 
-def stateful_stream(
-    spark: SparkSession, landing: str | DataFrame, out_dir: str, checkpoint: str, kind: str,
-    trigger: str = "available-now", name: str | None = None, wait: bool = True,
+def distinct_scenarios_stream(
+    spark: SparkSession, landing: str | DataFrame, out_dir: str, checkpoint: str,
+    trigger: str = "available-now", name: str = "distinct-scenarios", wait: bool = True,
 ):
-    """Run one of the state-carrying jobs: ``running_counts``, ``trajectories``,
-    ``dedupe`` or ``sessions``.
-
-    Running counts, trajectories and seen messages are streaming aggregations in update
-    mode: Spark keeps the per-key state in the checkpoint's state store (RocksDB on a
-    cluster) and each batch emits the new state of the keys it touched, which is written
-    to ``out_dir/updates`` partitioned by micro-batch.  Sessions need every earlier
-    session of a job to place a late record, so their updates folder is also their state:
-    batch ``k`` reads each touched job's latest update from batches before ``k``, with
-    periodic snapshots bounding the read.
-    """
-    spec = STATEFUL[kind]
+    """Estimate each batch's number of distinct scenarios within 1 % (HyperLogLog), into ``out_dir``."""
     bind_output(spark, out_dir, checkpoint)
-    stream = _source(spark, landing)
-    if kind in NATIVE_KINDS:
-        agg = _native_source(stream, kind)
-        cols = [f.name for f in spec["schema"].fields if f.name != "epoch"]
-
-        def write_updates(updates: DataFrame, epoch_id: int) -> None:
-            out = updates.select(*cols)
-            if kind == "trajectories":
-                out = out.withColumn("points", F.array_sort("points"))
-            for c in ("last_batch", "first_segment"):
-                if c in cols:
-                    out = out.withColumn(c, F.coalesce(c, F.lit(epoch_id).cast("int")))
-            overwrite_batch(out.withColumn("epoch", F.lit(epoch_id).cast("bigint")), f"{out_dir}/updates", "epoch")
-
-        return run(agg, write_updates, checkpoint, name or kind, trigger, wait, output_mode="update")
-
-    # The per-batch updates are the state: each key's latest update is its current value,
-    # and the folder is bound to this query's checkpoint, so one write serves both.
-    path = f"{out_dir}/updates"
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        touched = spec["update"](batch, epoch_id)
-        key_df = touched.select(*spec["keys"]).distinct()
-        before = _state_before(spark, path, spec["schema"], spec["keys"], epoch_id)
-        prev = before.join(key_df, spec["keys"], "left_semi")
-        new = spec["merge"](prev, touched).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-        overwrite_batch(new.select(*[f.name for f in spec["schema"].fields]), path, "epoch")
-        _maybe_snapshot(spark, path, spec["schema"], spec["keys"], epoch_id)
-
-    return run(stream, process, checkpoint, name or kind, trigger, wait)
-
-
-def state_path(checkpoint: str) -> str:
-    """Where the state tables of a query live inside its checkpoint folder."""
-    return f"{checkpoint}/batch_state"
-
-
-def read_state(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
-    """The final state of a state-carrying job: per key, its latest update."""
-    spec = STATEFUL[kind]
-    state = latest_by_key(read_batches(spark, f"{out_dir}/updates", spec["schema"]), spec["keys"], "epoch")
-    return spec.get("final", lambda d: d)(state)
-
-
-# activity sessions per job ---------------------------------------------------------------
-
-SESSION_GAP_US = 30 * 60 * 1_000_000
-
-
-def _sessions_update(batch, epoch_id):
-    recs = decodable(_distinct(batch, ["key", "value", "timestamp"]), keep=RECORD_ID + ["timestamp"])
-    pts = recs.select("job_id", F.struct(
-        F.col("timestamp").alias("start"), F.col("timestamp").alias("last"), F.lit(1).cast("bigint").alias("n")
-    ).alias("s"))
-    return pts.groupBy("job_id").agg(F.collect_list("s").alias("sessions"))
-
 
-def _sessions_merge(prev, touched):
-    """Merge a job's known sessions with its new records.
+    def process(records: DataFrame, batch_id: int) -> None:
+        # Copies don't change a distinct count, so they needn't be removed.
+        recs = _numbered(decodable(records.select("key", "value")), batch_id)
+        overwrite_batch(recs.groupBy("batch_id").agg(F.approx_count_distinct("scenario", 0.01).cast("double").alias("approx_scenarios")), out_dir)
 
-    Sessions are kept as ``(start, last, n)``; a new timestamp is a one-record session.
-    Sorting all pieces by start and joining each piece to the one before when it starts
-    less than 30 minutes after the running latest ``last`` rebuilds the sessions exactly,
-    because inside a session every gap is under 30 minutes.
-    """
-    j = touched.alias("t").join(prev.alias("p"), "job_id", "left")
-    pieces = j.select("job_id", F.explode(F.concat(F.col("t.sessions"), F.coalesce(F.col("p.sessions"), F.array()))).alias("s"))
-    pieces = pieces.select("job_id", "s.start", "s.last", "s.n")
-    order = Window.partitionBy("job_id").orderBy("start", "last")
-    prior_last = F.max(F.unix_micros("last")).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = pieces.withColumn(
-        "_new", F.when(prior_last.isNull() | (F.unix_micros("start") >= prior_last + F.lit(SESSION_GAP_US)), 1).otherwise(0)
-    )
-    grouped = flagged.withColumn("_sid", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = grouped.groupBy("job_id", "_sid").agg(
-        F.min("start").alias("start"), F.max("last").alias("last"), F.sum("n").alias("n")
-    )
-    return merged.groupBy("job_id").agg(F.array_sort(F.collect_list(F.struct("start", "last", "n"))).alias("sessions"))
-
-
-def _sessions_final(state):
-    s = state.select("job_id", F.explode("sessions").alias("s"))
-    return s.select(
-        "job_id",
-        F.col("s.start").alias("session_start"),
-        (F.col("s.last") + F.expr("INTERVAL 30 MINUTES")).alias("session_end"),
-        F.col("s.n").alias("n_records"),
-    )
-
-
-_POINT = T.StructType([T.StructField("date", T.IntegerType()), T.StructField("mtms", T.ArrayType(T.DoubleType()))])
-_SESSION = T.StructType([
-    T.StructField("start", T.TimestampType()), T.StructField("last", T.TimestampType()), T.StructField("n", T.LongType())
-])
-
-STATEFUL = {
-    "running_counts": {
-        "keys": ["scenario"],
-        "schema": T.StructType([
-            T.StructField("scenario", T.LongType()), T.StructField("n_records", T.LongType()),
-            T.StructField("last_batch", T.IntegerType()), T.StructField("epoch", T.LongType()),
-        ]),
-    },
-    "trajectories": {
-        "keys": ["scenario"],
-        "schema": T.StructType([
-            T.StructField("scenario", T.LongType()), T.StructField("points", T.ArrayType(_POINT)),
-            T.StructField("last_batch", T.IntegerType()), T.StructField("epoch", T.LongType()),
-        ]),
-    },
-    "dedupe": {
-        "keys": ["topic", "key", "value"],
-        "schema": T.StructType([
-            T.StructField("topic", T.StringType()), T.StructField("key", T.BinaryType()),
-            T.StructField("value", T.BinaryType()), T.StructField("first_segment", T.IntegerType()),
-            T.StructField("n_seen", T.LongType()), T.StructField("epoch", T.LongType()),
-        ]),
-    },
-    "sessions": {
-        "keys": ["job_id"],
-        "schema": T.StructType([
-            T.StructField("job_id", T.StringType()), T.StructField("sessions", T.ArrayType(_SESSION)),
-            T.StructField("epoch", T.LongType()),
-        ]),
-        "update": _sessions_update,
-        "merge": _sessions_merge,
-        "final": _sessions_final,
-    },
-}
-
-
-# ----------------------------------------------------------------------------------------
-# Per-batch sketches and counts
-# ----------------------------------------------------------------------------------------
-
-def per_batch_stream(
-    spark: SparkSession, landing: str | DataFrame, out_dir: str, checkpoint: str, kind: str,
-    trigger: str = "available-now", name: str | None = None, wait: bool = True,
-):
-    """Per-batch aggregates: ``record_counts`` (distinct records per batch, nothing decoded),
-    ``approx_scenarios`` (HyperLogLog estimate of distinct scenarios per batch) or
-    ``scenario_counts`` (records per scenario per batch, for cadence-independent totals).
-
-    The records each batch receives are also published in the query's progress through
-    ``observe``.
-    """
-    bind_output(spark, out_dir, checkpoint)
-    stream = _source(spark, landing).observe("received", F.count(F.lit(1)).alias("records"))
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        if kind == "record_counts":
-            recs = _distinct(batch, []).withColumn("batch_id", _batch_id(batch, epoch_id))
-            out = recs.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_records"))
-        else:
-            recs = decodable(_distinct(batch, ["key", "value"]), keep=RECORD_ID + (["segment"] if "segment" in batch.columns else []))
-            recs = recs.withColumn("batch_id", _batch_id(batch, epoch_id))
-            if kind == "approx_scenarios":
-                out = recs.groupBy("batch_id").agg(
-                    F.approx_count_distinct("scenario", 0.01).cast("double").alias("approx_scenarios")
-                )
-            else:
-                out = recs.groupBy("batch_id", "scenario").agg(F.count(F.lit(1)).alias("n_records"))
-        overwrite_batch(out, out_dir, micro_batch=epoch_id)
-
-    return run(stream, process, checkpoint, name or kind, trigger, wait)
+    return run(_source(spark, landing), each_segment(process, landing), checkpoint, name, trigger, wait)

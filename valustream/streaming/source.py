@@ -1,10 +1,10 @@
 """Streaming sources of the message log and the query runner.
 
 Offline, brokers hand their records to a landing folder: each landing segment arrives as
-new Parquet files of the log schema, and the file source turns each new file into a
-micro-batch (``maxFilesPerTrigger``).  On a cluster the same jobs read Kafka directly with
-:func:`kafka_log_stream`; offsets then live in the query's checkpoint and are never
-auto-committed to the brokers.
+one or more Parquet files of the log schema.  Jobs work segment by segment, however its files
+are spread over micro-batches (:func:`each_segment`).  On a cluster the same jobs read Kafka
+directly with :func:`kafka_log_stream`; offsets then live in the query's checkpoint and are
+never auto-committed to the brokers.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from valustream.schemas import ENVELOPE_COLUMNS, MESSAGE_LOG
-from valustream.sources.log import parse_topics
+from valustream.sources.log import parse_topics, read_log
 
 # Trigger cadences by name: back to back (Spark's default), fixed intervals, or a bounded
 # run over everything available that then stops (backfills and tests).
@@ -28,13 +28,15 @@ TRIGGERS: dict[str, dict] = {
 }
 
 
-def log_stream(spark: SparkSession, landing_path: str, topics=None, files_per_batch: int = 1) -> DataFrame:
-    """The landed log as a stream with the fixed log schema, ``files_per_batch`` files a batch."""
-    df = (
-        spark.readStream.schema(MESSAGE_LOG)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_path)
-    )
+def log_stream(spark: SparkSession, landing_path: str, topics=None, files_per_batch: int | None = None) -> DataFrame:
+    """The landed log as a stream with the fixed log schema.
+
+    A micro-batch takes every file that has landed since the last one, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(MESSAGE_LOG)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    df = reader.parquet(landing_path)
     wanted = parse_topics(topics)
     if wanted is not None:
         df = df.where(F.col("topic").isin(wanted))
@@ -77,6 +79,28 @@ def bind_output(spark: SparkSession, out_dir: str, checkpoint: str) -> None:
         raise ValueError(f"{out_dir} belongs to checkpoint {bound[0]}, not {checkpoint}")
 
 
+def each_segment(process: Callable[[DataFrame, int], None], landing: str | DataFrame, topics=None) -> Callable[[DataFrame, int], None]:
+    """A micro-batch function that hands ``process`` whole landing segments, oldest first.
+
+    A segment may land in any number of files, before or after others.  Whenever some of its files
+    arrive, ``process`` gets all records landed for it so far, copies included, and the segment's
+    number.  So if it replaces what it wrote under that number, the result is the same as if the segment had
+    come as one file, also when a failed micro-batch is repeated.  Only the segment numbers of the new files are
+    read from the micro-batch itself.  A stream without segments comes from brokers: then a micro-batch is
+    handed over as it is, under its own id.
+    """
+
+    def process_batch(batch: DataFrame, epoch_id: int) -> None:
+        if "segment" not in batch.columns:
+            process(batch, epoch_id)
+            return
+        landed = read_log(batch.sparkSession, landing, topics) if isinstance(landing, str) else batch
+        for row in batch.select("segment").distinct().orderBy("segment").collect():
+            process(landed.where(F.col("segment") == row.segment), row.segment)
+
+    return process_batch
+
+
 def run(
     stream: DataFrame,
     process_batch: Callable[[DataFrame, int], None],
@@ -91,8 +115,7 @@ def run(
     A checkpoint location is required: it records which input each batch id covered, so a
     restart resumes after the last finished batch and replays an unfinished one with the
     same id.  Sinks written by ``process_batch`` must therefore be idempotent per batch.
-    With ``wait`` the call returns once everything available has been processed, and raises
-    an error if records came too late for the job's state to take them.
+    With ``wait`` the call returns once everything available has been processed.
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
@@ -115,7 +138,4 @@ def run(
             query.stop()
         if query.exception() is not None:
             raise query.exception()
-        late = sum(o.numRowsDroppedByWatermark for p in query.recentProgress for o in p.stateOperators)
-        if late:
-            raise RuntimeError(f"{name}: {late} records arrived after their segment was closed and were left out")
     return query
