@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
+import re
 import struct
 
 import avro_plain as ref
 from valustream.plans import scenario_jobs as sj
-from valustream.schemas import MESSAGE_LOG
+from valustream.schemas import MESSAGE_LOG, RECORD_ID
 from valustream.operators import scenarios
 from valustream.operators.messages import decodable
 
 
-def test_flagship_shuffles_once(spark, small_dir):
+def test_groups_are_sorted_per_date_and_joined_last(spark, small_dir):
+    """Two shuffles: by scenario and date, where records are sorted, then by scenario."""
     plan = sj.group_by_scenario(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", re.sub(r"#\d+L?", "", plan))
+    assert shuffles == ["scenario", "scenario, date"]
 
 
 def test_groups_do_not_depend_on_partitioning(spark, small_dir):
-    log = spark.read.schema(MESSAGE_LOG).parquet(f"{small_dir}/mtm_messages.parquet")
-    raw = log.select("topic", "partition", "offset", "key", "value")
+    raw = sj.landed_valuations(spark, small_dir)
 
     def result(df):
-        out = scenarios.texts(scenarios.trajectories_from_log(df))
-        return {r.scenario: sorted(r.mtms) for r in out.collect()}
+        return {r.scenario: sorted(r.mtms) for r in scenarios.texts(df, RECORD_ID).collect()}
 
     base = result(raw)
     assert result(raw.repartition(13)) == base

@@ -7,72 +7,54 @@ other value.  So ``array_sort`` and window ``orderBy`` need no comparator.
 
 Skew: one scenario may hold a large share of all records.  Counts and other algebraic
 aggregates are computed with map-side partial aggregation, so a hot scenario costs one
-small partial row per task.  The grouped outputs (one array per scenario) are by
-definition one row per scenario, and that row is built in one task; for very large
-scenarios use :func:`sink_rows` or :func:`trajectory_rows`, which keep one row per record
-and split a hot scenario by date.
+small partial row per task.  The grouped outputs (one array per scenario) are sorted and
+rendered per date and only joined at the end.  Each is still one row by definition; for
+scenarios too large for one row use :func:`sink_rows` or :func:`trajectory_rows`, which keep
+one row per record.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valustream.functions.vectors import format_decoded_vector, format_vector, scenario_text
-from valustream.functions.avro import decode_key, decode_record_list
-from valustream.schemas import RECORD_ID
+from valustream.session import scratch_path
+from valustream.sinks.files import write_table
 
 
-def trajectories_from_log(records: DataFrame) -> DataFrame:
-    """One row per scenario with decodable records: its ``(date, mtms)`` points in order.
+def ordered_groups(
+    valuations: DataFrame, keys: Sequence[str], element: Callable[[Column, Column], Column], record: Sequence[str] = ()
+) -> DataFrame:
+    """One row per group of ``keys``: ``element(date, mtms)`` of each record, in group order, as ``elements``.
 
-    Built with a single shuffle.  Keys are decoded where the records lie; each scenario's
-    raw records (record id and value bytes, smaller than decoded vectors) are collected,
-    and one Arrow call per batch of scenarios drops landed copies (same record id, by a
-    vectorised hash) and decodes the values.  Values that do not decode are dropped, and
-    a scenario left with none gives no row.  ``records`` may hold copies.
+    Records are sorted per group and date first; the sorted parts are then joined in date order.  So a
+    hot group is spread over as many tasks as it has dates, and the last task only joins finished parts.
+    Rows that are equal in the columns ``record`` are copies of one record and count once.
     """
-    keyed = records.select(decode_key("key").alias("_key"), *RECORD_ID, "value").where(
-        F.col("_key").isNotNull() & F.col("value").isNotNull()
-    )
-    grouped = keyed.groupBy(F.col("_key.scenario").alias("scenario")).agg(
-        F.collect_list(F.struct(*RECORD_ID, "value")).alias("_records")
-    )
-    decoded = grouped.select("scenario", decode_record_list("_records").alias("_points"))
-    return decoded.select("scenario", F.array_sort("_points").alias("points")).where(F.size("points") > 0)
-
+    collect = F.collect_set if record else F.collect_list
+    dated = valuations.groupBy(*keys, "date").agg(F.array_sort(collect(F.struct("mtms", *record))).alias("_records"))
+    part = F.struct("date", F.transform("_records", lambda r: element(F.col("date"), r["mtms"])).alias("elements"))
+    groups = dated.groupBy(*keys).agg(F.array_sort(F.collect_list(part)).alias("_parts"))
+    return groups.select(*keys, F.flatten(F.transform("_parts", lambda p: p["elements"])).alias("elements"))
 
-def texts(points: DataFrame) -> DataFrame:
-    """``(scenario, mtms)``: each point's vector as text, in point order."""
-    return points.select("scenario", F.transform("points", lambda p: format_decoded_vector(p["mtms"])).alias("mtms"))
 
+def texts(valuations: DataFrame, record: Sequence[str] = ()) -> DataFrame:
+    """``(scenario, mtms)``: one vector text per decoded record of the scenario."""
+    return ordered_groups(valuations, ["scenario"], lambda _, m: format_decoded_vector(m), record).withColumnRenamed("elements", "mtms")
 
-def vectors(points: DataFrame) -> DataFrame:
-    """``(scenario, vectors)``: each point's numeric vector, in point order."""
-    return points.select("scenario", F.transform("points", lambda p: p["mtms"]).alias("vectors"))
 
-
-def trajectories(valuations: DataFrame) -> DataFrame:
-    """One row per scenario: its records as ``(date, mtms)`` points in date order."""
-    return valuations.groupBy("scenario").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("date"), F.col("mtms")))).alias("points")
-    )
+def vectors(valuations: DataFrame, record: Sequence[str] = ()) -> DataFrame:
+    """``(scenario, vectors)``: the scenario's numeric vectors."""
+    return ordered_groups(valuations, ["scenario"], lambda _, m: m, record).withColumnRenamed("elements", "vectors")
 
 
-def group_by_scenario(valuations: DataFrame) -> DataFrame:
-    """One row per scenario holding one vector text per record, in ``(date, mtms)`` order."""
-    return trajectories(valuations).select(
-        "scenario", F.transform("points", lambda p: format_vector(p["mtms"])).alias("mtms")
-    )
-
-
-def group_vectors(valuations: DataFrame) -> DataFrame:
-    """One row per scenario holding its numeric vectors, in ``(date, mtms)`` order."""
-    return trajectories(valuations).select(
-        "scenario", F.transform("points", lambda p: p["mtms"]).alias("vectors")
-    )
+def trajectories(valuations: DataFrame, record: Sequence[str] = ()) -> DataFrame:
+    """``(scenario, points)``: the scenario's records as ``(date, mtms)`` points."""
+    point = lambda date, m: F.struct(date.alias("date"), m.alias("mtms"))
+    return ordered_groups(valuations, ["scenario"], point, record).withColumnRenamed("elements", "points")
 
 
 def count_by_scenario(valuations: DataFrame) -> DataFrame:
@@ -80,42 +62,35 @@ def count_by_scenario(valuations: DataFrame) -> DataFrame:
     return valuations.groupBy("scenario").agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def positions(valuations: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
-    """Adds ``pos``: each record's 0-based position in its scenario's ``(date, mtms)`` order.
+def positions(valuations: DataFrame, record: Sequence[str] = ()) -> DataFrame:
+    """``(scenario, date, mtms, pos)``: each record with its 0-based position in its scenario's group.
 
-    Records of equal date and vector are in the order of the columns ``ties``.
-
-    The position is the number of the scenario's records on earlier dates plus the rank
-    within the date.  The first part comes from a small per-(scenario, date) count table;
-    the second is a window over ``(scenario, date)``, so a hot scenario is split across as
-    many tasks as it has dates instead of landing in one.
+    Groups are in ``(date, mtms)`` order, then in that of the columns ``record``.  Rows that are equal in these
+    columns are copies of one record and count once.  Records are sorted per scenario and
+    date, so a hot scenario is split across as many tasks as it has dates.  That result is written once to the
+    shared scratch folder and read twice: for the number of records on earlier dates, and for the records.
     """
-    same_date = Window.partitionBy("scenario", "date")
-    ranked = valuations.select(
-        "*",
-        (F.row_number().over(same_date.orderBy("mtms", *ties)) - 1).alias("_rank"),
-        F.count(F.lit(1)).over(same_date).alias("_n"),
-    )
-    # The per-date sizes come from the same window stage, so both branches share one
-    # exchange and the input is computed once.
-    per_date = ranked.groupBy("scenario", "date").agg(F.max("_n").alias("_n"))
+    collect = F.collect_set if record else F.collect_list
+    dated = valuations.groupBy("scenario", "date").agg(F.array_sort(collect(F.struct("mtms", *record))).alias("records"))
+    dated = write_table(dated.withColumn("n", F.size("records")), scratch_path(valuations.sparkSession, "ordered-records"))
     earlier = Window.partitionBy("scenario").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    base = per_date.select("scenario", "date", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
-    return ranked.join(base, ["scenario", "date"]).withColumn(
-        "pos", (F.col("_base") + F.col("_rank")).cast("int")
-    ).drop("_base", "_rank", "_n")
+    starts = dated.select("scenario", "date", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    # The scenario, date and start of a part are repeated for each of its records only after the join.
+    return dated.join(starts, ["scenario", "date"]).select(
+        "scenario", "date", "start", F.posexplode("records").alias("at", "record")
+    ).select("scenario", "date", "record.mtms", (F.col("start") + F.col("at")).cast("int").alias("pos"))
 
 
-def sink_rows(valuations: DataFrame) -> DataFrame:
+def sink_rows(valuations: DataFrame, record: Sequence[str] = ()) -> DataFrame:
     """Store rows of each scenario group: ``(sc, pos, mtms)`` with the vector as text."""
-    return positions(valuations).select(
+    return positions(valuations, record).select(
         scenario_text("scenario").alias("sc"), "pos", format_vector("mtms").alias("mtms")
     )
 
 
-def trajectory_rows(valuations: DataFrame) -> DataFrame:
+def trajectory_rows(valuations: DataFrame, record: Sequence[str] = ()) -> DataFrame:
     """Ungrouped trajectories: ``(scenario, pos, date, mtms)``, one row per record."""
-    return positions(valuations).select("scenario", "pos", "date", "mtms")
+    return positions(valuations, record).select("scenario", "pos", "date", "mtms")
 
 
 def last_records(valuations: DataFrame, batch_col: str | None = None, keys: list[str] | None = None) -> DataFrame:

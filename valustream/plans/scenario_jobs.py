@@ -16,6 +16,7 @@ from valustream.functions.avro import decode_key
 from valustream.operators import exposure, quality, scenarios, sketches
 from valustream.operators.messages import decodable
 from valustream.plans.tables import log_records, table_path
+from valustream.schemas import RECORD_ID
 from valustream.sources.log import distinct_records, read_log
 
 
@@ -26,25 +27,25 @@ def decoded_records(spark: SparkSession, tables_dir: str, extra: list[str] | Non
     return decodable(recs, keep=list(dict.fromkeys(["topic", "partition", "offset"] + extra)))
 
 
-def scenario_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per scenario, its decodable records as ordered ``(date, mtms)`` points; one shuffle."""
-    raw = read_log(spark, table_path(tables_dir, "mtm_messages")).select("topic", "partition", "offset", "key", "value")
-    return scenarios.trajectories_from_log(raw)
+def landed_valuations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decodable rows of the log where they lie, copies included, with their record ids."""
+    raw = read_log(spark, table_path(tables_dir, "mtm_messages")).select(*RECORD_ID, "key", "value")
+    return decodable(raw, keep=RECORD_ID)
 
 
 def group_by_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: per scenario, one vector text per record in ``(date, mtms)`` order."""
-    return scenarios.texts(scenario_trajectories(spark, tables_dir))
+    return scenarios.texts(landed_valuations(spark, tables_dir), RECORD_ID)
 
 
 def group_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scenario, its numeric vectors in ``(date, mtms)`` order."""
-    return scenarios.vectors(scenario_trajectories(spark, tables_dir))
+    return scenarios.vectors(landed_valuations(spark, tables_dir), RECORD_ID)
 
 
 def build_trajectory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scenario, its records as date-ordered ``(date, mtms)`` points."""
-    return scenario_trajectories(spark, tables_dir)
+    return scenarios.trajectories(landed_valuations(spark, tables_dir), RECORD_ID)
 
 
 def record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,9 +56,7 @@ def record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``(scenario, topic, partition, offset)``, never the payload bytes, and spreads a hot
     scenario over tasks by record id before the final, pre-aggregated count.
     """
-    raw = read_log(spark, table_path(tables_dir, "mtm_messages")).select("topic", "partition", "offset", "key", "value")
-    dec = decodable(raw, keep=["topic", "partition", "offset"])
-    return dec.groupBy("scenario").agg(F.count_distinct("topic", "partition", "offset").alias("n_records"))
+    return landed_valuations(spark, tables_dir).groupBy("scenario").agg(F.count_distinct(*RECORD_ID).alias("n_records"))
 
 
 def count_by_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def project_valuations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explode_sink_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One store row per record: scenario text, position in its group and vector text."""
-    return scenarios.sink_rows(decoded_records(spark, tables_dir).select("scenario", "date", "mtms"))
+    return scenarios.sink_rows(landed_valuations(spark, tables_dir), RECORD_ID)
 
 
 def trajectory_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +81,7 @@ def trajectory_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     without gathering a scenario into one row: the form to use when a scenario is too
     large for one row, since its points are numbered per date across many tasks.
     """
-    return scenarios.trajectory_rows(decoded_records(spark, tables_dir).select("scenario", "date", "mtms"))
+    return scenarios.trajectory_rows(landed_valuations(spark, tables_dir), RECORD_ID)
 
 
 def top_scenarios_by_records(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Streaming jobs over the message log, one landing segment at a time.
+"""Streaming jobs over the message log that work on each landing segment by itself.
 
 Every job hands whole segments to a function that runs ordinary batch operators on them
-(:func:`~valustream.streaming.source.each_segment`), and writes into tables partitioned by
+(:func:`~valustream.streaming.source.whole_segments`), and writes into tables partitioned by
 segment.  A segment replaces only its own partition, so neither a replayed micro-batch (after a
 crash between the write and the checkpoint commit) nor a segment that lands in several files, copies
 included, changes the outcome.  Output rows carry the segment as ``batch_id``; for a stream from
@@ -22,11 +22,11 @@ from pyspark.sql import types as T
 
 from valustream.functions.vectors import format_decoded_vector, format_vector, packed_vector, scenario_text
 from valustream.operators.messages import decodable, decode
-from valustream.operators.scenarios import positions
+from valustream.operators.scenarios import ordered_groups, positions
 from valustream.schemas import ENVELOPE_COLUMNS, MESSAGE_LOG, RECORD_ID
 from valustream.sinks.files import overwrite_batch, read_batches
 from valustream.sinks.store import KeyedStore
-from valustream.streaming.source import bind_output, each_segment, log_stream, run
+from valustream.streaming.source import bind_output, each_segment, log_stream, run, whole_segments
 
 
 def _source(spark: SparkSession, landing, topics=None) -> DataFrame:
@@ -41,30 +41,20 @@ def _source(spark: SparkSession, landing, topics=None) -> DataFrame:
 
 
 def _distinct(records: DataFrame, columns: list[str]) -> DataFrame:
-    """The segment's distinct records, projected to ``columns``.
+    """The segments' distinct records, projected to ``columns`` and their ``batch_id``.
 
     Landed copies are identical rows, so a hash ``distinct`` over the projected raw
     columns (no floating point) removes them without the sort ``dropDuplicates`` needs
     for binary columns.
     """
-    return records.select(*dict.fromkeys(RECORD_ID + columns)).distinct()
-
-
-def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("int"))
+    return records.select(*dict.fromkeys([*RECORD_ID, *columns, "batch_id"])).distinct()
 
 
 def _groups(decoded: DataFrame, numeric: bool) -> DataFrame:
     """One row per (batch_id, scenario): record count and its vectors in group order."""
-    grouped = decoded.where(F.col("error").isNull()).groupBy("batch_id", "scenario").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.array_sort(F.collect_list(F.struct("date", "mtms"))).alias("_points"),
-    )
-    if numeric:
-        return grouped.select("batch_id", "scenario", "n_records", F.transform("_points", lambda p: p["mtms"]).alias("vectors"))
-    return grouped.select(
-        "batch_id", "scenario", "n_records", F.transform("_points", lambda p: format_decoded_vector(p["mtms"])).alias("mtms")
-    )
+    element, name = (lambda _, m: m, "vectors") if numeric else (lambda _, m: format_decoded_vector(m), "mtms")
+    grouped = ordered_groups(decoded.where(F.col("error").isNull()), ["batch_id", "scenario"], element)
+    return grouped.select("batch_id", "scenario", F.size("elements").cast("bigint").alias("n_records"), F.col("elements").alias(name))
 
 
 def _quarantine(decoded: DataFrame) -> DataFrame:
@@ -99,10 +89,10 @@ def scenario_grouping(
     """
     bind_output(spark, out_dir, checkpoint)
 
-    def process(records: DataFrame, batch_id: int) -> None:
+    def process(records: DataFrame) -> None:
         # Decoded once and kept for the three writes; lost blocks are recomputed from the
-        # segment's files.
-        decoded = _numbered(decode(_distinct(records, ["key", "value"]), keep=[*RECORD_ID, "key", "value"]), batch_id)
+        # segments' files.
+        decoded = decode(_distinct(records, ["key", "value"]), keep=[*RECORD_ID, "batch_id", "key", "value"])
         several = quarantine or batch_counts
         if several:
             decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
@@ -116,7 +106,7 @@ def scenario_grouping(
             if several:
                 decoded.unpersist()
 
-    return run(_source(spark, landing, topics), each_segment(process, landing, topics), checkpoint, name, trigger, wait)
+    return run(_source(spark, landing, topics), whole_segments(process, landing, topics), checkpoint, name, trigger, wait)
 
 
 GROUPS_SCHEMA = T.StructType([
@@ -184,7 +174,7 @@ def upsert_stream(
         last = recs.groupBy(*group_keys).agg(F.max(F.struct("date", "mtms", *RECORD_ID))["mtms"].alias("mtms"))
         write(last.select(scenario_text("scenario").alias("sc"), *[k for k in keys if k != "sc"], vector.alias("mtms")), first + batch_id)
         if counts_path:
-            counted = _numbered(records, batch_id).groupBy("batch_id").agg(F.count_distinct(*RECORD_ID).alias("n_records"))
+            counted = records.groupBy("batch_id").agg(F.count_distinct(*RECORD_ID).alias("n_records"))
             overwrite_batch(counted, counts_path)
 
     return run(_source(spark, landing, topics), each_segment(process, landing, topics), checkpoint, name, trigger, wait)
@@ -211,8 +201,8 @@ def write_groups(
     """
 
     def process(records: DataFrame, batch_id: int) -> None:
-        recs = positions(decodable(_distinct(records, ["key", "value"]), keep=RECORD_ID), ties=RECORD_ID)
-        rows = _numbered(recs, batch_id).select("batch_id", scenario_text("scenario").alias("sc"), "pos", format_decoded_vector("mtms").alias("mtms"))
+        recs = positions(decodable(records.select(*RECORD_ID, "key", "value"), keep=RECORD_ID), RECORD_ID)
+        rows = recs.select(F.lit(batch_id).alias("batch_id"), scenario_text("scenario").alias("sc"), "pos", format_decoded_vector("mtms").alias("mtms"))
         rows.foreachPartition(writer)
 
     return run(_source(spark, landing, topics), each_segment(process, landing, topics), checkpoint, name, trigger, wait)
@@ -276,15 +266,15 @@ def envelope_stream(
     # positions present at first start, recorded beside the checkpoint.
     start = _start_positions(spark, landing, checkpoint, topics) if from_latest and isinstance(landing, str) else None
 
-    def process(records: DataFrame, batch_id: int) -> None:
+    def process(records: DataFrame) -> None:
         recs = _distinct(records, ENVELOPE_COLUMNS)
         if start is not None:
             recs = recs.join(start, ["topic", "partition"], "left").where(
                 F.col("start_offset").isNull() | (F.col("offset") > F.col("start_offset"))
             )
-        overwrite_batch(_numbered(recs.select(*ENVELOPE_COLUMNS), batch_id), out_dir)
+        overwrite_batch(recs.select(*ENVELOPE_COLUMNS, "batch_id"), out_dir)
 
-    return run(_source(spark, landing, topics), each_segment(process, landing, topics), checkpoint, name, trigger, wait)
+    return run(_source(spark, landing, topics), whole_segments(process, landing, topics), checkpoint, name, trigger, wait)
 
 
 ENVELOPE_OUT_SCHEMA = T.StructType(
@@ -309,16 +299,16 @@ def ingest_stream(
     records to ``out_dir/quarantine``, both partitioned by batch (exactly once on replay)."""
     bind_output(spark, out_dir, checkpoint)
 
-    def process(records: DataFrame, batch_id: int) -> None:
+    def process(records: DataFrame) -> None:
         recs = _distinct(records, ["key", "value", "timestamp"])
-        decoded = _numbered(decode(recs, keep=[*RECORD_ID, "timestamp", "key", "value"]), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode(recs, keep=[*RECORD_ID, "timestamp", "batch_id", "key", "value"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             overwrite_batch(decoded.where(F.col("error").isNull()).select(*INGEST_COLUMNS), f"{out_dir}/valuations")
             overwrite_batch(_quarantine(decoded), f"{out_dir}/quarantine")
         finally:
             decoded.unpersist()
 
-    return run(_source(spark, landing, topics), each_segment(process, landing, topics), checkpoint, name, trigger, wait)
+    return run(_source(spark, landing, topics), whole_segments(process, landing, topics), checkpoint, name, trigger, wait)
 
 
 INGEST_SCHEMA = T.StructType([
@@ -357,7 +347,7 @@ def windowed_counts_stream(
     greatest = {r.batch_id: r.timestamp for r in read_batches(spark, progress, "timestamp timestamp, batch_id int").collect()}
 
     def process(records: DataFrame, batch_id: int) -> None:
-        recs = _numbered(_distinct(records, ["timestamp"]), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        recs = _distinct(records, ["timestamp"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             earlier = [t for b, t in greatest.items() if b < batch_id]
             watermark = F.lit(max(earlier) if earlier else None).cast("timestamp") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
@@ -399,9 +389,9 @@ def distinct_scenarios_stream(
     """Estimate each batch's number of distinct scenarios within 1 % (HyperLogLog), into ``out_dir``."""
     bind_output(spark, out_dir, checkpoint)
 
-    def process(records: DataFrame, batch_id: int) -> None:
+    def process(records: DataFrame) -> None:
         # Copies don't change a distinct count, so they needn't be removed.
-        recs = _numbered(decodable(records.select("key", "value")), batch_id)
+        recs = decodable(records.select("key", "value", "batch_id"))
         overwrite_batch(recs.groupBy("batch_id").agg(F.approx_count_distinct("scenario", 0.01).cast("double").alias("approx_scenarios")), out_dir)
 
-    return run(_source(spark, landing), each_segment(process, landing), checkpoint, name, trigger, wait)
+    return run(_source(spark, landing), whole_segments(process, landing), checkpoint, name, trigger, wait)

@@ -2,7 +2,7 @@
 
 Offline, brokers hand their records to a landing folder: each landing segment arrives as
 one or more Parquet files of the log schema.  Jobs work segment by segment, however its files
-are spread over micro-batches (:func:`each_segment`).  On a cluster the same jobs read Kafka
+are spread over micro-batches (:func:`whole_segments`).  On a cluster the same jobs read Kafka
 directly with :func:`kafka_log_stream`; offsets then live in the query's checkpoint and are
 never auto-committed to the brokers.
 """
@@ -79,24 +79,40 @@ def bind_output(spark: SparkSession, out_dir: str, checkpoint: str) -> None:
         raise ValueError(f"{out_dir} belongs to checkpoint {bound[0]}, not {checkpoint}")
 
 
-def each_segment(process: Callable[[DataFrame, int], None], landing: str | DataFrame, topics=None) -> Callable[[DataFrame, int], None]:
-    """A micro-batch function that hands ``process`` whole landing segments, oldest first.
+def _reopened(batch: DataFrame, epoch_id: int, landing: str | DataFrame, topics) -> tuple[DataFrame, list[int]]:
+    """All landed records of the segments that a micro-batch brings files of, as ``batch_id``, and these segments."""
+    if "segment" not in batch.columns:
+        return batch.withColumn("batch_id", F.lit(epoch_id).cast("int")), [epoch_id]
+    segments = [r.segment for r in batch.select("segment").distinct().orderBy("segment").collect()]
+    landed = read_log(batch.sparkSession, landing, topics) if isinstance(landing, str) else batch
+    return landed.where(F.col("segment").isin(segments)).withColumn("batch_id", F.col("segment")), segments
+
+
+def whole_segments(process: Callable[[DataFrame], None], landing: str | DataFrame, topics=None) -> Callable[[DataFrame, int], None]:
+    """A micro-batch function that hands ``process`` whole landing segments, told apart by ``batch_id``.
 
     A segment may land in any number of files, before or after others.  Whenever some of its files
-    arrive, ``process`` gets all records landed for it so far, copies included, and the segment's
-    number.  So if it replaces what it wrote under that number, the result is the same as if the segment had
-    come as one file, also when a failed micro-batch is repeated.  Only the segment numbers of the new files are
-    read from the micro-batch itself.  A stream without segments comes from brokers: then a micro-batch is
-    handed over as it is, under its own id.
+    arrive, ``process`` gets all records landed for it so far, copies included.  So if it replaces what it
+    wrote for those segments, the result is the same as if each had come as one file, also when a failed micro-batch is
+    repeated.  Only the segment numbers of the new files are read from the micro-batch itself.  A stream
+    without segments comes from brokers: then a micro-batch is handed over as it is, under its own id.
     """
 
     def process_batch(batch: DataFrame, epoch_id: int) -> None:
-        if "segment" not in batch.columns:
-            process(batch, epoch_id)
-            return
-        landed = read_log(batch.sparkSession, landing, topics) if isinstance(landing, str) else batch
-        for row in batch.select("segment").distinct().orderBy("segment").collect():
-            process(landed.where(F.col("segment") == row.segment), row.segment)
+        records, segments = _reopened(batch, epoch_id, landing, topics)
+        if segments:
+            process(records)
+
+    return process_batch
+
+
+def each_segment(process: Callable[[DataFrame, int], None], landing: str | DataFrame, topics=None) -> Callable[[DataFrame, int], None]:
+    """:func:`whole_segments` one after another, oldest first, each with its number: for jobs whose order counts."""
+
+    def process_batch(batch: DataFrame, epoch_id: int) -> None:
+        records, segments = _reopened(batch, epoch_id, landing, topics)
+        for number in segments:
+            process(records.where(F.col("batch_id") == number), number)
 
     return process_batch
 
