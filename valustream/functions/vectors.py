@@ -21,16 +21,39 @@ def has_null_element(mtms: Column | str) -> Column:
     return F.exists(_c(mtms), lambda x: x.isNull())
 
 
+def _may_be_long(x: Column) -> Column:
+    """True for doubles whose text from Java before 19 can have more digits than needed."""
+    size = F.abs(x)
+    return ((size >= 1e16) & (size < 1e25)) | ((size > 0) & (size < 1e-300))
+
+
+def _shortest_text(x: Column) -> Column:
+    """Java text of a double from :func:`_may_be_long` with as few digits, two at least, as read back to it."""
+    full = F.format_string("%.16e", x)
+    exponent = F.regexp_extract(full, "e.*", 0)
+    # For every number of digits, the last one rounded and cut off.
+    tries = [t for n in range(1, 17) for t in (F.format_string(f"%.{n}e", x), F.concat(F.regexp_extract(full, rf"^-?\d\.\d{{{n}}}", 0), exponent))]
+    found = F.element_at(F.filter(F.array(*tries), lambda t: t.cast("double") == x), 1)
+    return F.regexp_replace(found, r"e\+?", "E")
+
+
+def _text(mtms: Column) -> Column:
+    """A vector's elements as text; only vectors that may hold a critical double leave the fast path."""
+    exact = F.transform(mtms, lambda x: F.when(_may_be_long(x), _shortest_text(x)).otherwise(x.cast("string")))
+    text = F.array_join(mtms.cast("array<string>"), " ")
+    return F.when(text.contains("E1") | text.contains("E2") | text.contains("E-3"), F.array_join(exact, " ")).otherwise(text)
+
+
 def format_vector(mtms: Column | str) -> Column:
     """Space-separated text of a vector, each element in Java's ``Double.toString`` form.
 
     ``[0.5, 1e-4, 1e7, nan, -0.0]`` gives ``"0.5 1.0E-4 1.0E7 NaN -0.0"`` and ``[]`` gives
-    ``""``.  Spark's double-to-string cast produces exactly Java's text.  The result is
+    ``""``.  Each element has the fewest digits that read back to the same double.  The result is
     null when the vector is null or holds a null element, since ``array_join`` would
     otherwise skip the null silently.
     """
     m = _c(mtms)
-    text = F.array_join(m.cast("array<string>"), " ")
+    text = _text(m)
     return F.when(has_null_element(m), F.lit(None).cast("string")).otherwise(text)
 
 
@@ -39,7 +62,7 @@ def format_decoded_vector(mtms: Column | str) -> Column:
 
     A decoded vector never holds a null element, so the null-element check is skipped.
     """
-    return F.array_join(_c(mtms).cast("array<string>"), " ")
+    return _text(_c(mtms))
 
 
 def parse_vector_text(text: Column | str) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valustream.operators.messages import decode
-from valustream.operators.joins import broadcast_if_small
 
 # Offsets per block for order-dependent windows; bounds the rows of one window partition.
 OFFSET_BLOCK = 1 << 20
@@ -171,9 +170,9 @@ def consumer_lag(offsets: DataFrame, log: DataFrame) -> DataFrame:
 def from_positions(records: DataFrame, positions: DataFrame, position_col: str) -> DataFrame:
     """Records at or after a per-partition position; partitions without one are kept whole.
 
-    ``positions`` has one row per partition, so it is broadcast after a size check.
+    ``positions`` has one row per partition; adaptive execution broadcasts it once it has seen its size.
     """
-    pos = broadcast_if_small(positions.select(*_TP, F.col(position_col).alias("_pos")))
+    pos = positions.select(*_TP, F.col(position_col).alias("_pos"))
     return records.join(pos, _TP, "left").where(
         F.col("_pos").isNull() | (F.col("offset") >= F.col("_pos"))
     ).drop("_pos")

@@ -20,7 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from valustream.functions.vectors import format_decoded_vector, format_vector, scenario_text
+from valustream.functions.vectors import format_decoded_vector, scenario_text
 from valustream.session import scratch_path
 from valustream.sinks.files import write_table
 
@@ -84,7 +84,7 @@ def positions(valuations: DataFrame, record: Sequence[str] = ()) -> DataFrame:
 def sink_rows(valuations: DataFrame, record: Sequence[str] = ()) -> DataFrame:
     """Store rows of each scenario group: ``(sc, pos, mtms)`` with the vector as text."""
     return positions(valuations, record).select(
-        scenario_text("scenario").alias("sc"), "pos", format_vector("mtms").alias("mtms")
+        scenario_text("scenario").alias("sc"), "pos", format_decoded_vector("mtms").alias("mtms")
     )
 
 

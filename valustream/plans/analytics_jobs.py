@@ -37,7 +37,8 @@ def trajectory_clusters(spark: SparkSession, tables_dir: str, k: int = 8, seed:
     """Cluster scenarios by the shape of their 76-date paths with k-means (Spark ML).
 
     Output: ``scenario, cluster, n_dates, distance`` where ``distance`` is the Euclidean
-    distance of the scenario's standardised path to its cluster centre.
+    distance of the scenario's standardised path to its cluster centre.  With fewer scenarios
+    than ``k`` there are only as many clusters as scenarios.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector

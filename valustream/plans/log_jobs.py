@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valustream.operators import log_health
-from valustream.operators.messages import decode, quarantine, select_payload as _payload
+from valustream.operators.messages import DECODED_FIELDS, decode, quarantine, select_payload as _payload
 from valustream.plans.scenario_jobs import DECODED_RECORDS_SQL
 from valustream.plans.tables import log_records, read_table, table_path
 from valustream.schemas import ENVELOPE_COLUMNS, MESSAGE_LOG
 from valustream.session import scratch_path
-from valustream.sinks.files import write_table
+from valustream.sinks.files import read_batches, write_table
 from valustream.sources.log import distinct_records, parse_topics, read_log
 
 
@@ -45,26 +44,20 @@ def dedupe_replayed_records(spark: SparkSession, tables_dir: str, out_path: str
 def ingest_message_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the whole log once into a typed valuations table and a quarantine table.
 
-    The decoded records feed two writes, so they are persisted for the second; should an
-    executor be lost, its blocks are recomputed from the (deterministic) lineage.  Both
-    writes overwrite, so rerunning over the same log leaves both tables unchanged.
+    One write parts the records by ``readable``: the valuations lie in ``readable=true``, and what doesn't decode
+    in ``readable=false``, with its reason and raw bytes.  It overwrites, so rerunning over the same log
+    leaves both tables unchanged.  Returns the valuations.
     """
     out_dir = out_dir or scratch_path(spark, "ingest")
     recs = log_records(spark, tables_dir, ["key", "value", "timestamp"])
-    decoded = decode(recs, keep=["topic", "partition", "offset", "timestamp", "key", "value"])
-    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = decoded.where(F.col("error").isNull()).select(
-            "topic", "partition", "offset", "timestamp", "job_id", "scenario", "hop_limit", "date", "mtms"
-        )
-        bad = decoded.where(F.col("error").isNotNull()).select(
-            "topic", "partition", "offset", "timestamp", F.col("error").alias("reason"), "key", "value"
-        )
-        valuations = write_table(good, f"{out_dir}/valuations")
-        write_table(bad, f"{out_dir}/quarantine")
-    finally:
-        decoded.unpersist()
-    return valuations
+    envelope = ["topic", "partition", "offset", "timestamp"]
+    decoded = decode(recs, keep=[*envelope, "key", "value"])
+    unreadable = F.col("error").isNotNull()
+    rows = decoded.select(
+        *envelope, *DECODED_FIELDS, F.col("error").alias("reason"),
+        *[F.when(unreadable, F.col(c)).alias(c) for c in ("key", "value")], (~unreadable).alias("readable"),
+    )
+    return write_table(rows, out_dir, partition_by=["readable"]).where("readable = 'true'").select(*envelope, *DECODED_FIELDS)
 
 
 def retry_duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,9 +106,11 @@ def resume_from_committed_offsets(
     Partitions the group never committed are read from their earliest offset.  The
     records are written first; only then are the new positions (one past the last record
     read per partition) appended as commits, so a crash in between rereads rather than
-    skips.
+    skips.  With a ``commits_path`` the next run reads them from there and goes on after them.
     """
     offsets = read_table(spark, tables_dir, "consumer_offsets")
+    if commits_path:
+        offsets = offsets.unionByName(read_batches(spark, commits_path, offsets.schema))
     positions = log_health.latest_commits(offsets, group)
     log = read_log(spark, table_path(tables_dir, "mtm_messages"), topics).select(*ENVELOPE_COLUMNS)
     picked = log_health.from_positions(log, positions, "committed_offset").select(*ENVELOPE_COLUMNS)

@@ -2,10 +2,11 @@
 
 A store like Cassandra never updates in place: every write is appended with its write
 time, and a read resolves each key to its latest write.  ``KeyedStore`` does the same on
-Parquet through the session catalog.  The table is partitioned by ``change_id`` (the
-micro-batch id of a stream, or a merge number); a write replaces its own change set only,
-so a replayed batch leaves the store unchanged, and a read takes, per key, the row of the
-greatest change id.  Rows loaded before any change carry change id -1.
+Parquet through the session catalog.  Readers see a view with the key and value columns.
+The table of changes under it is partitioned by ``change_id`` (the batch of a stream, or a
+merge number); a write replaces its own change set only, so a replayed batch leaves the store
+unchanged, and the view takes, per key, the row of the greatest change id.  Rows loaded before
+any change carry change id -1.
 
 Provisioning sets up a keyspace-like namespace created with one replica, and a table
 keyed on ``sc`` created when missing, optionally dropped first.  Names are
@@ -20,10 +21,10 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from valustream.sinks.files import latest_by_key
-
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 BASE_CHANGE = -1
+#: Ends the name of the table that holds every write; the plain name shows each key's latest.
+CHANGES = "_changes"
 _TYPES = {"STRING", "INT", "BIGINT", "DOUBLE", "BINARY"}
 
 
@@ -52,14 +53,14 @@ def provision(
     ``location`` places the namespace's managed tables (a shared folder on a cluster).
     With ``drop_table`` the table and its rows are dropped first, then recreated empty.
     """
-    ns, tb = _ident(namespace), _ident(table)
+    ns, tb, changes = _ident(namespace), _ident(table), _ident(table + CHANGES)
     loc = f" LOCATION {_literal_path(location)}" if location else ""
     spark.sql(
         f"CREATE NAMESPACE IF NOT EXISTS {ns}{loc} "
         f"WITH DBPROPERTIES ('class' = 'SimpleStrategy', 'replication_factor' = '{int(replication)}')"
     )
     if drop_table:
-        spark.sql(f"DROP TABLE IF EXISTS {ns}.{tb}")
+        spark.sql(f"DROP TABLE IF EXISTS {ns}.{changes}")
     key_columns = key_columns or {"sc": "STRING"}
     value_columns = value_columns or {"mtms": "STRING"}
     for t in list(key_columns.values()) + list(value_columns.values()):
@@ -69,10 +70,16 @@ def provision(
         [f"{_ident(c)} {t} NOT NULL" for c, t in key_columns.items()]
         + [f"{_ident(c)} {t}" for c, t in value_columns.items()]
     )
-    keys = ",".join(key_columns)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {ns}.{tb} ({cols}, change_id BIGINT) USING parquet "
-        f"PARTITIONED BY (change_id) TBLPROPERTIES ('primary_key' = '{keys}')"
+        f"CREATE TABLE IF NOT EXISTS {ns}.{changes} ({cols}, change_id BIGINT) USING parquet "
+        f"PARTITIONED BY (change_id) TBLPROPERTIES ('primary_key' = '{','.join(key_columns)}')"
+    )
+    keys = ", ".join(map(_ident, key_columns))
+    latest = ", ".join(f"_latest.{_ident(c)}" for c in value_columns)
+    values = ", ".join(map(_ident, value_columns))
+    spark.sql(
+        f"CREATE VIEW IF NOT EXISTS {ns}.{tb} AS SELECT {keys}, {latest} FROM "
+        f"(SELECT {keys}, max_by(struct({values}), change_id) AS _latest FROM {ns}.{changes} GROUP BY {keys})"
     )
     return f"{namespace}.{table}"
 
@@ -86,7 +93,7 @@ class KeyedStore:
         self.keys = list(keys)
 
     def _columns(self) -> list[str]:
-        return [c for c in self.spark.table(self.name).columns if c != "change_id"]
+        return self.read().columns
 
     def write_changes(self, rows: DataFrame, change_id: int) -> None:
         """Replace change set ``change_id`` with ``rows`` (one row per key)."""
@@ -101,7 +108,7 @@ class KeyedStore:
             # A static partition: exactly this change set is replaced, whatever the session's
             # overwrite mode.  The rows come from the view, never from the statement text.
             session.sql(
-                f"INSERT OVERWRITE TABLE {self.name} PARTITION (change_id = {int(change_id)}) "
+                f"INSERT OVERWRITE TABLE {self.name}{CHANGES} PARTITION (change_id = {int(change_id)}) "
                 f"SELECT {', '.join(_ident(c) for c in cols)} FROM {view}"
             )
         finally:
@@ -117,11 +124,12 @@ class KeyedStore:
         return 0 if last is None else max(int(last), BASE_CHANGE) + 1
 
     def changes(self) -> DataFrame:
-        return self.spark.table(self.name)
+        """Every write with its ``change_id``."""
+        return self.spark.table(self.name + CHANGES)
 
     def read(self) -> DataFrame:
         """The store as it stands: per key, its latest write."""
-        return latest_by_key(self.changes(), self.keys, "change_id")
+        return self.spark.table(self.name)
 
     def count(self) -> int:
         return self.read().count()
