@@ -7,6 +7,7 @@ in both kinds stay undecided and take the label of the lines around them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 SAMPLE_DOCUMENTS = 4000
 SEGMENT_LINES = 64
 SEGMENTS = 4
+#: Lines that a task holds features or label chances of at a time, unless one text has more.
+LINES_AT_ONCE = 50_000
 
 _NOT_UPPER = bytes(c for c in range(256) if not 65 <= c <= 90)
 _NOT_LOWER = bytes(c for c in range(256) if not 97 <= c <= 122)
@@ -45,16 +48,24 @@ def _measures(line: bytes) -> tuple[float, ...]:
     )
 
 
-def line_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Features (lines x features) and byte lengths of the lines that hold a word."""
-    lines = [x for x in (text or "").encode("utf-8", "replace").split(b"\n") if x.strip()]
+def _lines(text: str | None) -> list[bytes]:
+    """The lines that hold a word."""
+    return [x for x in (text or "").encode("utf-8", "replace").split(b"\n") if x.strip()]
+
+
+def _features(lines: list[bytes]) -> np.ndarray:
     own = np.array([_measures(x) for x in lines], np.float32).reshape(-1, MEASURES)
     edge = np.zeros((1, MEASURES), np.float32)
     before, after = np.concatenate((edge, own[:-1])), np.concatenate((own[1:], edge))
     if not len(own):
         before = after = own
     squares = np.minimum(1, 4 * own)  # small amounts of junk count too
-    return np.concatenate((np.ones((len(own), 1), np.float32), own, squares, before, after), 1), np.array([len(x) for x in lines], float)
+    return np.concatenate((np.ones((len(own), 1), np.float32), own, squares, before, after), 1)
+
+
+def line_features(text: str | None) -> np.ndarray:
+    """Features (lines x features) of the lines that hold a word."""
+    return _features(_lines(text))
 
 
 FEATURES = 1 + 4 * MEASURES
@@ -68,35 +79,50 @@ class LineField:
     transition: np.ndarray
     prior: float
 
-    def marginals(self, batch: list[np.ndarray]) -> list[np.ndarray]:
-        """Probability that each line is good, for each document."""
-        order = sorted(range(len(batch)), key=lambda i: -len(batch[i]))
-        out: list[np.ndarray] = [np.empty(0)] * len(batch)
-        for at in range(0, len(order), 256):  # documents of similar length run together
-            own = [i for i in order[at : at + 256] if len(batch[i])]
-            if own:
-                good, _ = _forward_backward(*_padded([batch[i] for i in own], self.emission), self.transition)
-                for row, i in enumerate(own):
-                    out[i] = good[row, : len(batch[i])]
-        return out
+    def line_scores(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Score of label good and length of each line; features exist for LINES_AT_ONCE lines at a time."""
+        lines, scores = _lines(text), []
+        for at in range(0, len(lines), LINES_AT_ONCE):
+            start = max(0, at - 1)  # a line on either side, whose features are known to their neighbours only
+            seen = _features(lines[start : at + LINES_AT_ONCE + 1]) @ self.emission
+            scores.append(seen[at - start :][:LINES_AT_ONCE])
+        return np.concatenate(scores) if scores else np.zeros(0), np.array([len(x) for x in lines], float)
 
     def quality(self, texts) -> np.ndarray:
         """Mean probability of the lines of each text, weighted by length; the prior for texts without words."""
-        seen = [line_features(t) for t in texts]
-        return np.array([float(m @ n / n.sum()) if len(m) else self.prior for m, (_, n) in zip(self.marginals([x for x, _ in seen]), seen, strict=True)])
+        seen = [self.line_scores(t) for t in texts]
+        out = np.full(len(seen), self.prior)
+        for group in _of_similar_length([len(s) for s, _ in seen]):
+            good = _forward_backward(*_padded([seen[i][0] for i in group]), self.transition)[0]
+            for row, i in enumerate(group):
+                size = seen[i][1]
+                out[i] = good[row, : len(size)] @ size / size.sum()
+        return out
+
+
+def _of_similar_length(lengths: list[int]) -> Iterator[list[int]]:
+    """Documents with lines in groups of at most 256, and of LINES_AT_ONCE places after padding or one document."""
+    group: list[int] = []
+    for i in sorted((i for i, n in enumerate(lengths) if n), key=lambda i: -lengths[i]):
+        if group and (len(group) == 256 or (len(group) + 1) * lengths[group[0]] > LINES_AT_ONCE):
+            yield group
+            group = []
+        group.append(i)
+    if group:
+        yield group
 
 
-def _padded(batch: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _padded(batch: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Scores of label good (documents x lines), and which places hold a line."""
     longest = max(map(len, batch))
     scores, held = np.zeros((len(batch), longest)), np.zeros((len(batch), longest), bool)
     for i, x in enumerate(batch):
-        scores[i, : len(x)], held[i, : len(x)] = x @ weights, True
+        scores[i, : len(x)], held[i, : len(x)] = x, True
     return scores, held
 
 
-def _forward_backward(scores: np.ndarray, held: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marginal of label good for each line, and the expected number of each label pair."""
+def _forward_backward(scores: np.ndarray, held: np.ndarray, transition: np.ndarray, pairs: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+    """Marginal of label good for each line and, if asked for, the expected number of each label pair."""
     n, steps = scores.shape
     top = np.maximum(scores, 0)
     local = np.stack((np.exp(-top), np.exp(scores - top)), -1)
@@ -111,6 +137,8 @@ def _forward_backward(scores: np.ndarray, held: np.ndarray, transition: np.ndarr
         beta[t] = np.where(held[:, t + 1, None], b / b.sum(1, keepdims=True), 1)
     both = alpha * beta
     good = (both[..., 1] / both.sum(-1)).T
+    if not pairs:
+        return good, None
     joint = alpha[:-1, :, :, None] * pair * (beta[1:] * local[:, 1:].transpose(1, 0, 2))[:, :, None, :]
     joint = joint / joint.sum((2, 3), keepdims=True) * held[:, 1:].T[..., None, None]
     return good, joint.sum((0, 1))
@@ -125,8 +153,8 @@ def fit_field(segments: list[np.ndarray], labels: np.ndarray, prior: float, pass
     for _ in range(passes):
         for g in rng.permutation(len(groups)):
             own = [segments[i] for i in groups[g]]
-            scores, held = _padded(own, weights[:FEATURES])
-            good, pairs = _forward_backward(scores, held, weights[FEATURES:].reshape(2, 2))
+            scores, held = _padded([x @ weights[:FEATURES] for x in own])
+            good, pairs = _forward_backward(scores, held, weights[FEATURES:].reshape(2, 2), pairs=True)
             truth = np.repeat(labels[groups[g], None], scores.shape[1], 1)
             gap = [(truth[i, : len(x)] - good[i, : len(x)]) @ x for i, x in enumerate(own)]
             seen = np.zeros((2, 2))
@@ -152,7 +180,7 @@ def learn_field(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMP
         for batch in batches:
             rows = []
             for label, text in zip(batch["quality"], batch["text"], strict=True):
-                x, _ = line_features(text)
+                x = line_features(text)
                 starts = range(0, len(x), SEGMENT_LINES)
                 rows += [(label, x[s : s + SEGMENT_LINES].tobytes()) for s in list(starts)[:: max(1, len(starts) // SEGMENTS)]]
             yield pd.DataFrame(rows, columns=["quality", "lines"])
@@ -165,10 +193,10 @@ def learn_field(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMP
     return fit_field(parts, rows["quality"].to_numpy(), float(rows["quality"].mean()))
 
 
-def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
-    """``docs`` with ``score``, the chance of label 1; replaces a column of that name.  No document is dropped."""
+def score_quality(docs: DataFrame, field: LineField, output: str = "score") -> DataFrame:
+    """``docs`` with the chance of label 1 as ``output``; replaces a column of that name.  No document is dropped."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(field.quality(texts))
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(output, score("text"))

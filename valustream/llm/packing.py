@@ -11,13 +11,14 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valustream.llm.shared import NO_ID, written
+from valustream.llm.shared import NO_ID, spread_sample, written
 
 SEQUENCE_TOKENS = 4096
 #: A shard holds about so many documents, or fewer if they have more tokens than this.
@@ -29,16 +30,21 @@ COUNTERS = 2048
 #: Documents that the key is learned from, and how many tokens of each.
 SAMPLE_DOCUMENTS = 4096
 SAMPLE_TOKENS = 4096
-#: Words a worker keeps the tokens of; the table is emptied when it is full.
-REMEMBERED_WORDS = 1_000_000
+#: Pieces of text a worker keeps the tokens of, and how many it encodes in one call.
+REMEMBERED_PIECES = 500_000
+PIECES_A_CALL = 20_000
+#: Letters of text that a worker takes apart at a time.
+PART_LETTERS = 3_000_000
+#: Rows that a packed shard is handed over in at a time.
+ROWS_AT_ONCE = 500
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-class WordTokens(dict):
+class WordTokens:
     """Token ids, as 16-bit bytes, of pieces of text between white space.
 
     The tokenizer drops white space and splits words from marks, so a text's ids are those of
-    its pieces in turn.
+    its pieces in turn.  Pieces that were used last are remembered.
     """
 
     def __init__(self, path: str) -> None:
@@ -48,26 +54,29 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.get_vocab_size() > 2**16:
             raise ValueError(f"{path} has more than 65,536 tokens")
-
-    def learn(self, texts: Iterable[str | None]) -> None:
-        """Encode all pieces of the texts that aren't known yet, in one call."""
-        new: set[bytes] = set()
-        for text in texts:
-            new.update(p for p in set(_pieces(text)) if p not in self)
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: Iterable[str | None], end: int) -> list[bytes]:
+        """Ids of whole texts, each followed by ``end``; a null text is empty."""
+        pieces = [_pieces(text) for text in texts]
+        new = set(filterfalse(self.known.__contains__, chain.from_iterable(pieces)))
+        if self.known and len(self.known) + len(new) > REMEMBERED_PIECES:
+            used = set(chain.from_iterable(pieces)) - new
+            self.known = {piece: self.known[piece] for piece in used}
+        self._learn(new)
+        last = np.uint16(end).tobytes()
+        return [b"".join(map(self.known.__getitem__, own)) + last for own in pieces]
+
+    def _learn(self, new: set[bytes]) -> None:
         # A mark after letters is a token of its own, so most such pieces need no call.
-        marked = {p for p in new if p[-1:] in (b".", b",") and p[:-1].decode("utf-8").isalpha()}
-        plain = [p for p in (new - marked) | {p[:-1] for p in marked} | {b".", b","} if p not in self]
-        if self and len(self) + len(new) > REMEMBERED_WORDS:
-            self.clear()
-            return self.learn(texts)
-        for piece, found in zip(plain, self.tokenizer.encode_batch_fast([p.decode("utf-8") for p in plain], add_special_tokens=False), strict=True):
-            self[piece] = np.array(found.ids, np.uint16).tobytes()
+        marked = {p for p in new if p[-1:] in (b".", b",") and p[:-1].isalpha()}
+        plain = [p for p in (new - marked) | {p[:-1] for p in marked} | {b".", b","} if p not in self.known]
+        for at in range(0, len(plain), PIECES_A_CALL):
+            part = plain[at : at + PIECES_A_CALL]
+            for piece, found in zip(part, self.tokenizer.encode_batch_fast([p.decode("utf-8") for p in part], add_special_tokens=False), strict=True):
+                self.known[piece] = np.array(found.ids, np.uint16).tobytes()
         for piece in marked:
-            self[piece] = self[piece[:-1]] + self[piece[-1:]]
-
-    def ids(self, text: str | None, end: int) -> np.ndarray:
-        """Ids of a whole text, and ``end``; a null text is empty."""
-        return np.frombuffer(b"".join([*map(self.__getitem__, _pieces(text)), np.uint16(end).tobytes()]), np.uint16)
+            self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1:]]
 
 
 def _pieces(text: str | None) -> list[bytes]:
@@ -76,6 +85,18 @@ def _pieces(text: str | None) -> list[bytes]:
     return (raw if b"<|" in raw else raw.lower()).split()
 
 
+def _parts(texts: pd.Series) -> Iterator[slice]:
+    """Stretches of rows with at most PART_LETTERS letters, or of one row."""
+    start, filled = 0, 0
+    for at, size in enumerate(texts.str.len().fillna(0)):
+        if at > start and filled + size > PART_LETTERS:
+            yield slice(start, at)
+            start, filled = at, 0
+        filled += size
+    if start < len(texts):
+        yield slice(start, len(texts))
+
+
 def _profiles(docs: Iterable[np.ndarray]) -> np.ndarray:
     """How often each document uses the tokens of each counter, on a logarithmic scale."""
     return np.log1p(np.stack([np.bincount(d % COUNTERS, minlength=COUNTERS) for d in docs]).astype(np.float32))
@@ -115,8 +136,10 @@ class Bm25Index:
 
     def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75) -> None:
         lengths = np.array([len(d) for d in docs], np.int64)
-        codes, counts = np.unique(np.concatenate(docs).astype(np.int64) << 32 | np.repeat(np.arange(len(docs)), lengths), return_counts=True)
-        token, self.doc = codes >> 32, (codes & 0xFFFFFFFF).astype(np.int32)
+        kind, bits = (np.uint32, 16) if len(docs) <= 2**16 else (np.uint64, 32)
+        codes = np.concatenate(docs).astype(kind) << kind(bits) | np.repeat(np.arange(len(docs), dtype=kind), lengths)
+        codes, counts = np.unique(codes, return_counts=True)
+        token, self.doc = codes >> kind(bits), (codes & kind(2**bits - 1)).astype(np.int32)
         self.starts = np.searchsorted(token, np.arange(2**16 + 1))
         holders = np.diff(self.starts)
         self.idf = np.log1p((len(docs) - holders + 0.5) / (holders + 0.5))
@@ -155,10 +178,11 @@ def _cuts(total: int, room: int) -> np.ndarray:
     return np.cumsum([room] * (total // room) + tail)
 
 
-def packed_shard(ids: list[int], docs: list[np.ndarray], room: int, first: int) -> pd.DataFrame:
+def packed_shard(ids: list[int], docs: list[np.ndarray], room: int, first: int) -> Iterator[pd.DataFrame]:
     """Pieces of a shard's documents, with sequences numbered from ``first``."""
     order, at, sequence, offset, rows = retrieval_order(docs, room), 0, first, 0, []
     ends = _cuts(sum(map(len, docs)), room).tolist()
+    columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     for d in order:
         start, tokens = 0, docs[d]
         while start < len(tokens):
@@ -167,7 +191,10 @@ def packed_shard(ids: list[int], docs: list[np.ndarray], room: int, first: int)
             start, at, offset = start + length, at + length, offset + length
             if at == ends[sequence - first]:
                 sequence, offset = sequence + 1, 0
-    return pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+            if len(rows) == ROWS_AT_ONCE:
+                yield pd.DataFrame(rows, columns=columns)
+                rows = []
+    yield pd.DataFrame(rows, columns=columns)
 
 
 def sharded(tokens: DataFrame) -> DataFrame:
@@ -176,8 +203,8 @@ def sharded(tokens: DataFrame) -> DataFrame:
     Shards are equal stretches of all documents in the order of their keys.  A key too common for
     one shard is spread over several.
     """
-    start = tokens.select(F.xxhash64("doc_id", "ids").alias("at"), F.substring("ids", 1, 2 * SAMPLE_TOKENS).alias("ids"))
-    sample = [np.frombuffer(r.ids, np.uint16) for r in start.orderBy("at").limit(SAMPLE_DOCUMENTS).collect()]
+    chosen = spread_sample(tokens, F.xxhash64("doc_id", "ids"), SAMPLE_DOCUMENTS).select(F.substring("ids", 1, 2 * SAMPLE_TOKENS).alias("ids"))
+    sample = [np.frombuffer(r.ids, np.uint16) for r in chosen.collect()]
     if not sample:
         return tokens.withColumn("shard", F.lit(0).cast("long"))
     wording = WordingKey.learned(sample)
@@ -210,23 +237,22 @@ def pack(docs: DataFrame, tokenizer: str, end: int = 2, room: int = SEQUENCE_TOK
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordTokens(tokenizer)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
-                words.learn(part["text"])
-                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": [words.ids(t, end).tobytes() for t in part["text"]]})
+            for rows in _parts(batch["text"]):
+                part = batch.iloc[rows]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": words.encode(part["text"], end)})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, ids, texts = -1, [], []
         for batch in batches:
             for own, doc_id, found in zip(batch["shard"].tolist(), batch["doc_id"].tolist(), batch["ids"], strict=True):
                 if own != shard and ids:
-                    yield packed_shard(ids, texts, room, shard << 32)
+                    yield from packed_shard(ids, texts, room, shard << 32)
                     ids, texts = [], []
                 shard = own
                 ids.append(doc_id)
                 texts.append(np.frombuffer(found, np.uint16))
         if ids:
-            yield packed_shard(ids, texts, room, shard << 32)
+            yield from packed_shard(ids, texts, room, shard << 32)
 
     named = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     tokens = written(named.mapInPandas(encode, "doc_id long, ids binary"), "tokens")

@@ -213,33 +213,54 @@ def row_id():
     return F.xxhash64("doc_id", "text")
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans (start, end) in order, those that overlap or touch as one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
+def _whole_letters(raw: bytes, start: int, end: int) -> tuple[int, int]:
+    """The largest part of a span of UTF-8 bytes that cuts no letter."""
+    while start < end and raw[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(raw) and raw[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, whole_letters: bool = False) -> DataFrame:
     """``docs`` with ``kept`` bytes of each text, ``n_bytes``, ``n_removed`` and ``n_spans``, replacing such columns.
 
     Removes every byte of each window of ``length`` bytes that occurs elsewhere, in the same text
-    or another, judged on the texts as given; ``keep_first`` leaves the earliest occurrence.
+    or another, judged on the texts as given; ``keep_first`` leaves the earliest occurrence.  With
+    ``whole_letters`` a letter that a passage covers in part stays, so that what is kept is text.
     Texts shorter than a window, empty or null stay as they are; null counts as empty.
     """
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         out = []
         for text, own in zip(texts, spans, strict=True):
-            raw, kept, end, n = (text or "").encode("utf-8", "replace"), [], 0, 0
-            for first, last in sorted((s["first"], s["last"] + length) for s in (own if own is not None else ())):
-                if first > end or not n:
-                    kept.append(raw[end:first])
-                    n += 1
-                end = max(end, last)
-            whole = b"".join([*kept, raw[end:]])
+            raw, kept, at, n = (text or "").encode("utf-8", "replace"), [], 0, 0
+            for start, end in _merged([(s["first"], s["last"] + length) for s in (own if own is not None else ())]):
+                if whole_letters:
+                    start, end = _whole_letters(raw, start, end)
+                kept.append(raw[at:start])
+                at, n = end, n + 1
+            whole = b"".join([*kept, raw[at:]])
             out.append((whole, len(raw) - len(whole), n))
         return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
 
-    spans = written(repeated_spans(docs, length, keep_first), "spans")
-    joined = docs.drop("kept", "n_bytes", "n_removed", "n_spans").withColumn("_row", row_id()).join(spans, F.col("_row") == F.col("row"), "left")
+    spans = written(repeated_spans(docs, length, keep_first), "spans").withColumnsRenamed({"row": "_found", "spans": "_spans"})
+    joined = docs.drop("kept", "n_bytes", "n_removed", "n_spans").withColumn("_row", row_id()).join(spans, F.col("_row") == F.col("_found"), "left")
     if keep_first:
         # Equal rows share their spans, which leave the first occurrence; all but one of the rows are repeats from end to end.
         later = (F.row_number().over(Window.partitionBy("_row").orderBy("_row")) > 1) & (F.octet_length("text") >= length)
         whole = F.array(F.struct(F.lit(0).alias("first"), (F.octet_length("text") - length).alias("last")))
-        joined = joined.withColumn("_later", later).withColumn("spans", F.when(F.col("_later"), whole).otherwise(F.col("spans"))).drop("_later")
-    return (joined.withColumn("_cut", cut("text", "spans")).select("*", "_cut.*")
-            .withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")).drop("_row", "row", "spans", "_cut"))
+        joined = joined.withColumn("_later", later).withColumn("_spans", F.when(F.col("_later"), whole).otherwise(F.col("_spans"))).drop("_later")
+    return (joined.withColumn("_cut", cut("text", "_spans")).select("*", "_cut.*")
+            .withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")).drop("_row", "_found", "_spans", "_cut"))
