@@ -16,24 +16,48 @@ from valustream.llm.shared import written
 LEAST_QUALITY = 0.3
 
 
+#: Columns that the operators read.
+READ = ("doc_id", "text", "source")
+
+
+def _bare(docs: DataFrame) -> DataFrame:
+    """Documents with all columns that no operator reads in one, so that names can't clash."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in READ])
+    return docs.select(*READ, others.alias("_others"))
+
+
+def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from a result on :func:`_bare`."""
+    columns = [F.col(f"`{c}`") if c in READ else F.col(f"_others.`{c}`").alias(c) for c in docs.columns]
+    return result.select(*columns)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier, learned from ``labels``, accepts."""
+    """Documents that the quality classifier, learned from ``labels``, accepts.
+
+    Repeated rows are judged alike.  Null and empty texts get the share of good labels as their chance.
+    """
     field = line_crf.learn_field(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return line_crf.score_quality(docs, field).where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    return _restored(line_crf.score_quality(_bare(docs), field).where(F.col("score") >= LEAST_QUALITY), docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return minhash_groups.without_near_duplicates(docs).select(*docs.columns)
+    """One document of each group of near-duplicates.
+
+    Repeated rows become one.  Documents without words or without a doc_id stay.
+    """
+    return _restored(minhash_groups.without_near_duplicates(_bare(docs)), docs)
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one holds; those with nothing left go."""
-    cut = repeats.without_repeats(docs, PASSAGE_BYTES)
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.try_validate_utf8(F.col("kept").cast("string")))
-    text = F.coalesce(text, F.make_valid_utf8(F.col("kept").cast("string")))
-    changed = cut.where("n_removed = 0 OR n_removed < n_bytes").withColumn("text", F.when(F.col("text").isNotNull(), text))
-    return changed.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))).select(*docs.columns)
+    """Documents without passages that an earlier one holds; those with nothing left go.
+
+    Letters that a passage covers only in part stay whole.  Null, empty and short texts stay as they are.
+    """
+    cut = repeats.without_repeats(_bare(docs), PASSAGE_BYTES, whole_letters=True)
+    changed = cut.where("n_removed = 0 OR n_removed < n_bytes").withColumn(
+        "text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string")))
+    return _counted(_restored(changed, docs))
 
 
 #: About 50 words; passages this long that repeat are cut from all documents but the first.
@@ -41,12 +65,22 @@ PASSAGE_BYTES = 240
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The sources mixed to their target weights; a document can occur twice or be cut short."""
-    return mixing.mix(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """The sources mixed to their target weights; a document can occur twice or be cut short.
+
+    Null sources form a source of their own.  Documents without words have no part in the mix.
+    """
+    return _counted(_restored(mixing.mix(_bare(docs)), docs))
+
+
+def _counted(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pieces of the documents in training sequences, with their token ids."""
+    """Pieces of the documents in training sequences, with their token ids.
+
+    Repeated rows are packed as often as they occur; a null or empty text is its end token alone.
+    """
     return packing.pack(docs, queries.tokenizer_path())
 
 
