@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valustream.llm.shared import release_memory
+
 #: Labelled documents the field is fitted on, and lines of each that it sees at once.
 SAMPLE_DOCUMENTS = 4000
 SEGMENT_LINES = 64
@@ -197,6 +199,8 @@ def score_quality(docs: DataFrame, field: LineField, output: str = "score") -> D
     """``docs`` with the chance of label 1 as ``output``; replaces a column of that name.  No document is dropped."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(field.quality(texts))
+        found = pd.Series(field.quality(texts))
+        release_memory()
+        return found
 
     return docs.withColumn(output, score("text"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valustream.llm.components import connected_components
-from valustream.llm.shared import written
+from valustream.llm.shared import release_memory, written
 from valustream.llm.words import mixed, word_hashes
 
 #: Hash functions, and bits kept of each minimum.
@@ -127,6 +127,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
                 band = mixed(band + m[:, k] + np.uint64(k))
             whole = xxhash.xxh3_128_intdigest(s.tobytes())
             rows.append((len(s), (whole >> 64) - 2**63, (whole & (2**64 - 1)) - 2**63, band.view(np.int64)))
+        release_memory()
         return pd.DataFrame(rows, columns=["n_shingles", "first", "second", "bands"])
 
     signed = written(docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*"), "signed")
@@ -157,7 +158,9 @@ def _confirmed(docs: DataFrame, candidates: DataFrame, words: int, percent: int)
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("id")
-        pairs = linked_groups(group["id"].to_numpy(), [shingles(t, words) for t in group["text"]], percent)
+        pairs = list(linked_groups(group["id"].to_numpy(), [shingles(t, words) for t in group["text"]], percent))
+        if len(group) > BLOCK // 4:
+            release_memory()
         return pd.DataFrame(pairs, columns=["id", "component"], dtype="int64").assign(whole=group["blocks"].iloc[0] == 1)
 
     found = written(texts.join(placed, "id").groupBy("component", "i", "j").applyInPandas(link, "id long, component long, whole boolean"), "links")

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valustream.llm.shared import NO_ID, spread_sample, written
+from valustream.llm.shared import NO_ID, release_memory, spread_sample, written
 
 SEQUENCE_TOKENS = 4096
 #: A shard holds about so many documents, or fewer if they have more tokens than this.
@@ -240,6 +240,8 @@ def pack(docs: DataFrame, tokenizer: str, end: int = 2, room: int = SEQUENCE_TOK
             for rows in _parts(batch["text"]):
                 part = batch.iloc[rows]
                 yield pd.DataFrame({"doc_id": part["doc_id"], "ids": words.encode(part["text"], end)})
+        del words
+        release_memory()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, ids, texts = -1, [], []
@@ -253,6 +255,8 @@ def pack(docs: DataFrame, tokenizer: str, end: int = 2, room: int = SEQUENCE_TOK
                 texts.append(np.frombuffer(found, np.uint16))
         if ids:
             yield from packed_shard(ids, texts, room, shard << 32)
+        del ids, texts
+        release_memory()
 
     named = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     tokens = written(named.mapInPandas(encode, "doc_id long, ids binary"), "tokens")

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valustream.llm.shared import written
+from valustream.llm.shared import release_memory, released, written
 from valustream.llm.words import mixed
 
 LENGTH = 400
@@ -142,7 +142,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
                 out = pd.DataFrame(np.concatenate(found), columns=["anchor", "key", "first", "last"])
                 yield out.assign(row=np.repeat(part["row"].to_numpy(), list(map(len, found))))
 
-    anchored = written(rows.select("row", "text").mapInPandas(find, "anchor long, key long, first int, last int, row long"), "anchors")
+    anchored = written(rows.select("row", "text").mapInPandas(lambda b: released(find(b)), "anchor long, key long, first int, last int, row long"), "anchors")
     twice = anchored.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     places = anchored.join(twice, "key").groupBy("row").agg(F.collect_set(F.struct("anchor", "first", "last")).alias("places"))
 
@@ -163,7 +163,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
                             out.append([anchor, row, doc_id, first, last, here, False])
                 yield pd.DataFrame(out, columns=["anchor", "row", "doc_id", "first", "last", "bytes", "again"])
 
-    near = rows.join(places, "row").mapInPandas(gather, "anchor long, row long, doc_id long, first int, last int, bytes binary, again boolean")
+    near = rows.join(places, "row").mapInPandas(lambda b: released(gather(b)), "anchor long, row long, doc_id long, first int, last int, bytes binary, again boolean")
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _whole_anchors(batches):
@@ -186,7 +186,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     near = written(near, "stretches")
     twins = near.where("octet_length(bytes) = 0")
     ordered = near.where("octet_length(bytes) > 0").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row", "first")
-    found = twins.select("row", "first", "last").unionByName(ordered.mapInPandas(match, "row long, first int, last int"))
+    found = twins.select("row", "first", "last").unionByName(ordered.mapInPandas(lambda b: released(match(b)), "row long, first int, last int"))
     return found.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
@@ -253,6 +253,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tr
                 at, n = end, n + 1
             whole = b"".join([*kept, raw[at:]])
             out.append((whole, len(raw) - len(whole), n))
+        release_memory()
         return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
 
     spans = written(repeated_spans(docs, length, keep_first), "spans").withColumnsRenamed({"row": "_found", "spans": "_spans"})

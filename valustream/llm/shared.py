@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
+from collections.abc import Iterator
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,5 +63,23 @@ def _with_checkpoint_dir(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def release_memory() -> None:
+    """Give a Python worker's unused memory back to the system.
+
+    Workers outlive their tasks.  Without this, idle ones hold on to what their largest batch took
+    while the workers of the next stage fill up.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def released(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``batches``, with memory given back at the end."""
+    yield from batches
+    release_memory()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

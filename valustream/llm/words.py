@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 #: Words whose hashes a worker keeps; the table is emptied when it is full.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 
 class _Hashes(dict):
