@@ -6,7 +6,6 @@ whose profile its own ranking is least out of place with.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +24,27 @@ LANGUAGE_PARTS = 64
 UNDETERMINED = "und"
 
 
-@functools.cache
-def _is_letter() -> np.ndarray:
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+#: For every code point, whether it is a letter.
+LETTERS = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+#: Characters of a text that are counted at a time.
+SLICE = 200_000
+
+
+def _slices(text: str) -> Iterator[str]:
+    """The text in parts that end where no letter stands, so that no n-gram is cut."""
+    at = 0
+    while at < len(text):
+        end = next((i for i in range(at + SLICE, len(text)) if not LETTERS[ord(text[i])]), len(text))
+        yield text[at:end]
+        at = end
+
+
+def _slice_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    c = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
+    c = np.where(LETTERS[c], c, 0)
+    c = c[np.concatenate(([True], (c[1:] != 0) | (c[:-1] != 0)))]
+    three = (c[:-2] | c[1:-1] << 21 | c[2:] << 42)[c[1:-1] != 0]
+    return np.unique(np.concatenate((c[c != 0], c[:-1] | c[1:] << 21, three)), return_counts=True)
 
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -36,11 +53,15 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     A gram is one integer of 21 bits a letter; a run of other characters is a single 0, so
     grams also record where words begin and end.
     """
-    c = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32).astype(np.int64)
-    c = np.where(_is_letter()[c], c, 0)
-    c = c[np.concatenate(([True], (c[1:] != 0) | (c[:-1] != 0)))]
-    three = (c[:-2] | c[1:-1] << 21 | c[2:] << 42)[c[1:-1] != 0]
-    return np.unique(np.concatenate((c[c != 0], c[:-1] | c[1:] << 21, three)), return_counts=True)
+    grams, counts = _slice_counts(text[:0])
+    for part in _slices(text):
+        own, n = _slice_counts(part)
+        if not len(grams):
+            grams, counts = own, n
+            continue
+        grams, at = np.unique(np.concatenate((grams, own)), return_inverse=True)
+        counts = np.bincount(at, np.concatenate((counts, n))).astype(np.int64)
+    return grams, counts
 
 
 def _ranked(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valustream.llm.shared import spread_sample
+
 #: Pages that layouts and texts for training are taken from, and the longest of them in characters.
 SAMPLE_PAGES = 400
 SAMPLE_LENGTH = 50_000
@@ -291,7 +293,7 @@ def training_pages(texts: list[str], count: int = TRAINING_PAGES) -> tuple[list[
 def learn_labeller(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> BlockLabeller:
     """Fit the network on layouts filled with the texts of ``sample_pages`` pages, chosen by a hash of their ids."""
     chosen = pages.where(F.length("html").between(1, SAMPLE_LENGTH)).select("page_id", "html")
-    rows = chosen.orderBy(F.xxhash64("page_id"), "html").limit(sample_pages).select("html").toPandas()
+    rows = spread_sample(chosen, F.xxhash64("page_id"), sample_pages).select("html").toPandas()
     texts = [b.text for html in rows["html"] for b in page_blocks(html)]
     return fit_labeller(*training_pages([t.replace("\x01", "").replace("\x02", "") for t in texts] or ["No text."]))
 

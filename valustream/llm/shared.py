@@ -31,14 +31,14 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def spread_sample(rows: DataFrame, order: Column, most: int) -> DataFrame:
-    """At most ``most`` rows, those with the smallest values of the hash ``order``.
+    """At most ``most`` rows, those with the smallest values of the hash ``order``, then of their columns.
 
     A first pass counts the rows, so that hardly more than these leave their tasks: all but a share
     of the hashes that holds half as many again are dropped where they lie.
     """
     share = min(1.0, 1.5 * most / max(rows.count(), 1))
     limit = int(-(2**63) + share * (2**64 - 2**11))
-    return rows.withColumn("_order", order).where(F.col("_order") <= limit).orderBy("_order").limit(most).drop("_order")
+    return rows.withColumn("_order", order).where(F.col("_order") <= limit).orderBy("_order", *rows.columns).limit(most).drop("_order")
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

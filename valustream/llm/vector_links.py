@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valustream.llm.components import connected_components
-from valustream.llm.shared import written
+from valustream.llm.shared import spread_sample, written
 
 #: Vectors the quantisers are fitted on; every vector is indexed.
 SAMPLE_VECTORS = 20_000
@@ -132,7 +132,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (norm > 0) & (norm < float("inf")))
     usable = usable.select("vec_id", "label", "embedding").distinct()
     distinct = written(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    sample = distinct.select("id", "embedding").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).toPandas()
+    sample = spread_sample(distinct.select("id", "embedding"), F.xxhash64("id"), SAMPLE_VECTORS).toPandas()
     if not len(sample):
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     size = distinct.agg(F.max(F.size("embedding"))).first()[0]
