@@ -13,10 +13,7 @@ Avro truncates over-wide varints) and needs no extra module.
 
 from __future__ import annotations
 
-import sys
-
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,10 +21,6 @@ from pyspark.sql import types as T
 from valustream.functions import avro_codec
 from valustream.schemas import KEY_STRUCT, VALUE_STRUCT
 
-# Ship this package's code inside the UDF closures, so Python workers need not have it
-# installed; where it is installed this costs only a few kilobytes per task.
-cloudpickle.register_pickle_by_value(sys.modules["valustream"])
-
 
 @F.arrow_udf(KEY_STRUCT)
 def _decode_key_udf(key: pa.Array) -> pa.Array:
