@@ -253,3 +253,26 @@ def test_record_counts_per_batch_without_decoding(spark, scratch):
     assert {r.batch_id: r.n_records for r in keyed_state.read_record_counts(spark, out).collect()} == {0: 4, 1: 3}
     received = [p["observedMetrics"]["received"]["records"] for p in query.recentProgress if p.get("observedMetrics")]
     assert sum(received) == 7
+
+
+def test_exposure_profile_follows_newer_valuations(spark, scratch):
+    landing, out, cp = scratch("landing"), scratch("out"), scratch("cp")
+    rows = [
+        msg(0, 1, "a", 7, 1, [10.0, -4.0]),
+        msg(0, 2, "a", 8, 1, [-3.0]),
+        msg(0, 3, "a", 7, 77, [5.0]),  # no valuation date
+        msg(1, 4, "a", 7, 1, [2.0], minutes=5),
+        msg(1, 4, "a", 7, 1, [2.0], minutes=5),
+        msg(1, 5, "a", 8, 1, [99.0], minutes=-5),  # older than what counts
+        msg(2, 6, "a", 8, 1, [math.nan], minutes=9),
+        msg(2, 7, "a", 9, 2, []),
+        (None, b"x", "mtms", 0, 8, T0, 0, 3),
+    ]
+    want = {(0, 1): (2, 3.0), (1, 1): (2, 1.0), (2, 1): (1, 2.0), (2, 2): (1, 0.0), (3, 1): (1, 2.0), (3, 2): (1, 0.0)}
+    land(spark, rows, landing, [0, 1])
+    keyed_state.exposure_stream(spark, landing, out, cp)
+    land(spark, rows, landing, [2, 3])
+    for _ in range(2):  # the second restart finds nothing new
+        keyed_state.exposure_stream(spark, landing, out, cp)
+        profile = keyed_state.read_exposure_profile(spark, out, landing)
+        assert {(r.batch_id, r.date): (r.n_scenarios, r.expected_exposure) for r in profile.collect()} == want

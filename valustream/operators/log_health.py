@@ -167,6 +167,50 @@ def consumer_lag(offsets: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def read_delays(offsets: DataFrame, records: DataFrame) -> DataFrame:
+    """How old each topic's records were when a consumer group had read them, in whole seconds.
+
+    A group has read a record at its earliest commit beyond it.  ``records`` are distinct.  Each is met by
+    the commits of its own offset block in a window, and by the earliest commit of all later blocks.  Quantiles are
+    nearest-rank, taken from the number of records per second of delay, so no task ranks a topic's records.
+    """
+    group = ["group_id", *_TP]
+    commits = offsets.groupBy(*group, (F.col("committed_offset") - 1).alias("offset")).agg(F.min("committed_at").alias("at"))
+    commits = commits.select(*group, "offset", F.lit(None).cast("timestamp").alias("timestamp"), "at", _block())
+    stamped = records.select(*_TP, "offset", "timestamp", _block())
+    readers = commits.select(*group).distinct()
+
+    own_block = [*group, "_block"]
+    blocks = stamped.select(*_TP, "_block").distinct().join(readers, _TP).withColumn("at", F.lit(None).cast("timestamp"))
+    blocks = blocks.select(*own_block, "at").unionByName(commits.select(*own_block, "at")).groupBy(*own_block).agg(F.min("at").alias("at"))
+    later = Window.partitionBy(*group).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = blocks.select(*own_block, F.min("at").over(later).alias("_beyond"))
+
+    rows = stamped.join(readers, _TP).withColumn("at", F.lit(None).cast("timestamp")).unionByName(commits)
+    inside = F.min("at").over(Window.partitionBy(*own_block).orderBy(F.desc("offset")))
+    read = rows.withColumn("_inside", inside).where(F.col("timestamp").isNotNull()).join(beyond, own_block)
+    age_us = F.unix_micros(F.least("_inside", "_beyond")) - F.unix_micros("timestamp")
+
+    topic = Window.partitionBy("group_id", "topic")
+    delays = (
+        read.select("group_id", "topic", F.floor(age_us / F.lit(1_000_000)).cast("bigint").alias("delay"))
+        .where(F.col("delay").isNotNull())
+        .groupBy("group_id", "topic", "delay").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_up_to", F.sum("_n").over(topic.orderBy("delay")))
+        .withColumn("_read", F.sum("_n").over(topic))
+    )
+    ranked = lambda percent: F.min(F.when(100 * F.col("_up_to") >= percent * F.col("_read"), F.col("delay")))
+    measured = delays.groupBy("group_id", "topic").agg(
+        F.max("_read").alias("_read"), ranked(50).alias("median_delay"), ranked(95).alias("p95_delay"), F.max("delay").alias("max_delay"))
+    n_read = F.coalesce("_read", F.lit(0)).cast("bigint")
+    return (
+        readers.select("group_id", "topic").distinct()
+        .join(records.groupBy("topic").agg(F.count(F.lit(1)).alias("_all")), "topic")
+        .join(measured, ["group_id", "topic"], "left")
+        .select("group_id", "topic", n_read.alias("n_read"), (F.col("_all") - n_read).alias("n_unread"), "median_delay", "p95_delay", "max_delay")
+    )
+
+
 def from_positions(records: DataFrame, positions: DataFrame, position_col: str) -> DataFrame:
     """Records at or after a per-partition position; partitions without one are kept whole.
 

@@ -93,6 +93,11 @@ def consumer_group_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_health.consumer_lag(offsets, log)
 
 
+def consumer_read_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How old log records are by the time each consumer group has read them."""
+    return log_health.read_delays(read_table(spark, tables_dir, "consumer_offsets"), log_records(spark, tables_dir, ["timestamp"]))
+
+
 def resume_from_committed_offsets(
     spark: SparkSession,
     tables_dir: str,
@@ -206,6 +211,21 @@ SELECT c.group_id, c.topic, c."partition", c.committed_offset, e.end_offset, e.e
 FROM c LEFT JOIN e USING (topic, "partition")
 """
 
+READ_DELAY_SQL = f"""
+WITH r AS ({_DISTINCT}),
+g AS (SELECT DISTINCT group_id, topic FROM consumer_offsets),
+m AS (SELECT g.group_id, r.topic, r."partition", r."offset", r."timestamp", min(c.committed_at) AS read_at
+      FROM r JOIN g USING (topic) LEFT JOIN consumer_offsets c
+        ON c.group_id = g.group_id AND c.topic = r.topic AND c."partition" = r."partition" AND c.committed_offset > r."offset"
+      GROUP BY ALL),
+d AS (SELECT *, floor((epoch_us(read_at) - epoch_us("timestamp")) / 1000000.0)::BIGINT AS delay FROM m),
+s AS (SELECT group_id, topic, count(delay) AS n_read, count(*) - count(delay) AS n_unread,
+             list(delay ORDER BY delay) FILTER (WHERE delay IS NOT NULL) AS x FROM d GROUP BY ALL)
+SELECT group_id, topic, n_read, n_unread, x[(n_read + 1) // 2] AS median_delay,
+       x[(95 * n_read + 99) // 100] AS p95_delay, x[n_read] AS max_delay
+FROM s
+"""
+
 RESUME_SQL = f"""
 WITH c AS (SELECT * FROM ({_LATEST_COMMITS}) WHERE group_id = 'mtm-store-writer')
 SELECT r.key, r.value, r.topic, r."partition", r."offset", r."timestamp", r."timestampType"

@@ -14,13 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valustream.functions.avro import decode_record_list
+from valustream.functions.vectors import is_finite_vector, vector_sum
 from valustream.operators.messages import decodable
 from valustream.schemas import N_DATES, RECORD_ID
 from valustream.sinks.files import latest_by_key, overwrite_batch, read_batches
+from valustream.sources.log import read_log
 from valustream.streaming.source import bind_output, log_stream, run
 
 #: Offsets of one broker partition that share a set of bits.
@@ -106,6 +108,89 @@ def read_record_counts(spark: SparkSession, out_dir: str, by_scenario: bool = Fa
     return read_batches(spark, out_dir, schema).groupBy(*keys).agg(F.sum("n_records").alias("n_records"))
 
 
+# ----------------------------------------------------------------------------------------
+# Expected exposure, kept up to date
+# ----------------------------------------------------------------------------------------
+
+#: Exposures below ``LARGE`` are summed as decimals, so that one that leaves takes out exactly what it brought in.
+LARGE, EXACT = 1e15, "decimal(38,15)"
+
+
+def _exposure_changes(stream: DataFrame) -> DataFrame:
+    """The exposures that join (``n`` = 1) and leave (``n`` = -1) each date's profile.
+
+    A scenario's state is the record that counts for each date: the latest stamped, ties to the greatest
+    topic, partition and offset.  Copies change nothing, as a record does not replace itself.
+    """
+    stamp = ["at", *RECORD_ID]
+    exposure = F.when(is_finite_vector("mtms"), F.greatest(vector_sum("mtms"), F.lit(0.0)))
+    recs = decodable(stream, keep=["segment", "timestamp", *RECORD_ID]).where(F.col("date").between(1, N_DATES)).select(
+        "scenario", "segment", "date", F.unix_micros("timestamp").alias("at"), *RECORD_ID,
+        exposure.isNotNull().cast("int").alias("counts"), F.coalesce(exposure, F.lit(0.0)).alias("exposure"))
+
+    def track(_, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        newest: dict[tuple, tuple] = {}
+        for chunk in chunks:
+            for segment, date, *record in zip(*(chunk[c] for c in ["segment", "date", *stamp, "counts", "exposure"]), strict=True):
+                newest[segment, date] = max(newest.get((segment, date), ()), tuple(record))
+        known = {date: (segment, tuple(r)) for date, segment, *r in (state.get[0] if state.exists else ())}
+        changes = []
+        for (segment, date), record in sorted(newest.items()):
+            since, old = known.get(date, (segment, None))
+            if old is None or record > old:
+                since = max(segment, since)
+                known[date] = (since, record)
+                changes += [(since, date, n, r[-1]) for n, r in ((1, record), (-1, old)) if r and r[-2]]
+        state.update(([(date, segment, *r) for date, (segment, r) in known.items()],))
+        if changes:
+            yield pd.DataFrame(changes, columns=["batch_id", "date", "n", "exposure"])
+
+    fields = "date:int,segment:int,at:bigint,topic:string,partition:int,offset:bigint,counts:int,exposure:double"
+    return recs.groupBy("scenario").applyInPandasWithState(
+        track, "batch_id int, date int, n bigint, exposure double", f"known array<struct<{fields}>>", "append", "NoTimeout")
+
+
+def exposure_stream(
+    spark: SparkSession, landing: str | DataFrame, out_dir: str, checkpoint: str,
+    trigger: str = "available-now", name: str = "exposure-profile", wait: bool = True,
+):
+    """Keep every date's expected exposure up to date; read it with :func:`read_exposure_profile`.
+
+    A micro-batch writes at most one row per segment and date: by how much the number of valued scenarios
+    and the sum of their exposures changed.  A file that lands after later segments can't change
+    the profiles before these.
+    """
+    bind_output(spark, out_dir, checkpoint)
+    stream = log_stream(spark, landing) if isinstance(landing, str) else landing
+
+    def write_changes(changes: DataFrame, epoch_id: int) -> None:
+        number = F.when(F.col("batch_id") < 0, epoch_id).otherwise(F.col("batch_id")).cast("int")
+        signed = lambda x: F.when(F.col("n") > 0, x).otherwise(-x)
+        exact = F.when(F.col("exposure") < LARGE, F.col("exposure")).cast(EXACT)
+        large = F.when(F.col("exposure") >= LARGE, F.col("exposure"))
+        sums = changes.groupBy(number.alias("batch_id"), "date").agg(
+            F.sum("n").alias("n"), F.sum(signed(exact)).cast(EXACT).alias("exposure"), F.sum(signed(large)).alias("large"))
+        overwrite_batch(sums.withColumn("epoch", F.lit(epoch_id).cast("bigint")), out_dir, "epoch")
+
+    return run(_exposure_changes(_with_segment(stream)), write_changes, checkpoint, name, trigger, wait)
+
+
+def read_exposure_profile(spark: SparkSession, out_dir: str, landing: str | None = None) -> DataFrame:
+    """After each batch, the scenarios valued on each date and their mean exposure.
+
+    With ``landing`` every landed segment has a profile, otherwise those that changed one.
+    """
+    changes = read_batches(spark, out_dir, f"batch_id int, date int, n bigint, exposure {EXACT}, large double, epoch bigint")
+    batches = read_log(spark, landing).select(F.col("segment").alias("batch_id")) if landing else changes.select("batch_id")
+    sums = changes.groupBy("batch_id", "date").agg(*[F.sum(c).alias(c) for c in ("n", "exposure", "large")])
+    dates = F.explode(F.sequence(F.lit(1), F.lit(N_DATES)))
+    every = batches.distinct().withColumn("date", dates).join(sums, ["batch_id", "date"], "left")
+    so_far = lambda c: F.sum(c).over(Window.partitionBy("date").orderBy("batch_id"))
+    total = F.coalesce(so_far("exposure").cast("double"), F.lit(0.0)) + F.coalesce(so_far("large"), F.lit(0.0))
+    profile = every.select("batch_id", "date", so_far("n").alias("n_scenarios"), total.alias("_sum"))
+    return profile.where("n_scenarios > 0").select("batch_id", "date", "n_scenarios", (F.col("_sum") / F.col("n_scenarios")).alias("expected_exposure"))
+
+
 # ----------------------------------------------------------------------------------------
 # Running results per key
 # ----------------------------------------------------------------------------------------
