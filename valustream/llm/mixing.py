@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from valustream.llm.shared import SPACES, word_count
+from valustream.llm.shared import SPACES, word_count, written
 
 #: Parts into which each source's shuffled order is cut, so that running totals of a source
 #: that holds most of the corpus are summed by many tasks.
 ORDER_PARTS = 1024
+#: Documents longer than this share of the mix are queued in pieces of that size.
+LONGEST_PIECE = 1 / 65536
+#: Ranges of virtual time by which the queue is sorted; time 1 is when all sources reach their targets.
+TIME_RANGES = 4096
 
 
 def source_targets(sizes: DataFrame, weights=(5, 2, 1), budget: float = 1.5, max_copies: int = 2) -> DataFrame:
@@ -42,10 +48,10 @@ def source_targets(sizes: DataFrame, weights=(5, 2, 1), budget: float = 1.5, max
 def schedule(docs: DataFrame, weights=(5, 2, 1), budget: float = 1.5, max_copies: int = 2, seed: int = 7) -> DataFrame:
     """Every row of ``docs`` with its place in the mix.
 
-    Each source's documents are shuffled by a seeded hash.  A document starts at the words
-    its source has sent before it; divided by the source's target, that is virtual time.  All
-    sources together reach the total budget at virtual time 1, where the mix is cut, so the
-    document being sent then is taken in part and every source meets its target to the word.
+    Each source's documents are shuffled by a seeded hash.  A document's virtual finish is the
+    words its source has sent by its end, divided by the source's target.  The mix takes
+    all sources' documents in the order of virtual finish until the total budget is used up.  Very long
+    documents are queued in pieces, so the last one can be taken in part and every source comes near its target.
     A source that must send more than it has starts over, at most ``max_copies`` times.
 
     Adds ``size``, ``source_size``, ``target``, ``starts_at`` (words), ``virtual_finish`` (of
@@ -73,25 +79,71 @@ def schedule(docs: DataFrame, weights=(5, 2, 1), budget: float = 1.5, max_copies
         .withColumn("starts_at", F.col("_before") + F.col("_within"))
         .withColumn("virtual_finish", F.when(F.col("target") > 0, (F.col("starts_at") + F.col("size")) / F.col("target")))
     )
-    taken = sum((_sent(c) for c in range(1, max_copies)), _sent(0))
-    return placed.withColumn("taken", taken).drop("_order", "_part", "_within", "_before", "_source", "_p")
+    total = targets.agg(F.round(F.sum("target")).cast("long")).first()[0] or 0
+    piece = math.ceil(total * LONGEST_PIECE) or 1
+    end = _end_of_mix(placed, total, piece, max_copies)
+    sent = F.array(*[_sent(copy, piece, end) for copy in range(max_copies)])
+    return (
+        placed.withColumn("_sent", sent)
+        .withColumn("taken", F.aggregate("_sent", F.lit(0).cast("long"), lambda a, x: a + x))
+        .drop("_order", "_part", "_within", "_before", "_source", "_p")
+    )
+
+
+def _pieces(piece: int) -> Column:
+    """Words of a document up to the end of each of its pieces."""
+    ends = F.transform(F.sequence(F.lit(1), F.ceil(F.col("size") / piece)), lambda i: F.least(i * F.lit(piece), F.col("size")))
+    return F.when((F.col("size") > 0) & (F.col("target") > 0), ends).otherwise(F.array().cast("array<bigint>"))
+
+
+def _turn(copy: Column | int, upto: Column) -> Column:
+    """Place in the queue of the piece that ends ``upto`` words into a copy: virtual finish, then source."""
+    finish = (F.col("starts_at") + F.lit(copy) * F.col("source_size") + upto) / F.col("target")
+    return F.struct(finish.alias("finish"), F.col("source").isNull().alias("unnamed"), F.coalesce("source", F.lit("")).alias("source"))
+
+
+def _end_of_mix(placed: DataFrame, total: int, piece: int, max_copies: int) -> Row | None:
+    """Turn of the last piece that the budget of ``total`` words still covers; None if it covers none.
+
+    The queue is dealt into ranges of virtual time.  Their sums say in which one the budget ends, and only that one is
+    put in order.  By time 2 the budget is always used up.
+    """
+    size = lambda upto: upto - F.floor((upto - 1) / piece) * piece
+    turns = lambda copy: F.transform(_pieces(piece), lambda upto: F.struct(_turn(copy, upto).alias("turn"), size(upto).alias("words")))
+    queue = placed.select(F.inline(F.flatten(F.array(*map(turns, range(max_copies)))))).where("turn.finish <= 2").withColumn("range", F.floor(F.col("turn.finish") * TIME_RANGES))
+    queue = written(queue, "queue")
+    by_range = Window.orderBy("range")
+    ranges = (
+        queue.groupBy("range").agg(F.sum("words").alias("words"), F.max("turn").alias("last"))
+        .withColumn("upto", F.sum("words").over(by_range))
+    )
+    whole = ranges.where(F.col("upto") <= total).agg(F.max(F.struct("range", "upto", "last")).alias("w")).first().w
+    cut = ranges.where(F.col("upto") > total).agg(F.min("range")).first()[0]
+    last = whole.last if whole else None
+    if cut is None:
+        return last
+    before = whole.upto if whole else 0
+    inside = queue.where(F.col("range") == cut).withColumn("upto", before + F.sum("words").over(Window.partitionBy("range").orderBy("turn")))
+    return inside.where(F.col("upto") <= total).agg(F.max("turn")).first()[0] or last
 
 
-def _sent(copy: int) -> Column:
-    """Words of a document's copy that are sent before the mix is cut."""
-    left = F.round("target").cast("long") - F.col("starts_at") - F.lit(copy) * F.col("source_size")
-    return F.greatest(F.lit(0).cast("long"), F.least("size", left))
+def _sent(copy: int, piece: int, end: Row | None) -> Column:
+    """Words of a document's copy that the mix takes, given its last turn."""
+    if end is None:
+        return F.lit(0).cast("long")
+    last = F.struct(F.lit(end.finish).alias("finish"), F.lit(end.unnamed).alias("unnamed"), F.lit(end.source).alias("source"))
+    return F.coalesce(F.array_max(F.filter(_pieces(piece), lambda upto: _turn(copy, upto) <= last)), F.lit(0)).cast("long")
 
 
 def mix(docs: DataFrame, weights=(5, 2, 1), budget: float = 1.5, max_copies: int = 2, seed: int = 7) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, one row per copy, in the order of virtual finish.
 
-    The copy that the budget cuts keeps its first words.  Documents without words and those
+    A copy that the budget cuts keeps its first words.  Documents without words and those
     beyond the cut are left out.
     """
     placed = schedule(docs, weights, budget, max_copies, seed)
     copies = placed.withColumn("_copy", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("n"), _sent(c).alias("words")) for c in range(max_copies)]))).where("_copy.words > 0")
+        F.struct(F.lit(c).alias("n"), F.col("_sent")[c].alias("words")) for c in range(max_copies)]))).where("_copy.words > 0")
     boundary = f"(?<=[{SPACES}])(?=[^{SPACES}])"
     cut = F.array_join(F.slice(F.split(F.ltrim("text", F.lit(SPACES)), boundary), F.lit(1), F.col("_copy.words").cast("int")), "")
     finish = (F.col("starts_at") + F.col("_copy.n") * F.col("source_size") + F.col("size")) / F.col("target")
