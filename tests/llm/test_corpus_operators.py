@@ -170,6 +170,13 @@ def test_mix_meets_its_targets(docs, texts):
         assert r.taken <= 2 * r.size
     assert sum(target.values()) == pytest.approx(1.5 * sum(size.values()))
     assert all(abs(taken[s] - target[s]) <= 1 and target[s] <= 2 * size[s] for s in size)
+    # Plain version: words of all sources in the order of virtual finish, until the budget is used up.
+    queue = []
+    for r in rows:
+        queue += [((r.starts_at + c * r.source_size + k) / r.target, r.source is None, r.source or "", r.doc_id)
+                  for c in range(2) for k in range(1, r.size + 1)]
+    budget = round(sum(target.values()))
+    assert Counter(x[3] for x in sorted(queue, key=lambda x: x[:3])[:budget]) == sum((Counter({r.doc_id: r.taken}) for r in rows), Counter())
     mixed = mixing.mix(docs)
     assert mixed.columns == docs.columns
     assert sum(len(_tokens(r.text)) for r in mixed.collect()) == sum(taken.values())

@@ -45,7 +45,7 @@ def source_targets(sizes: DataFrame, weights=(5, 2, 1), budget: float = 1.5, max
     )
 
 
-def schedule(docs: DataFrame, weights=(5, 2, 1), budget: float = 1.5, max_copies: int = 2, seed: int = 7) -> DataFrame:
+def schedule(docs: DataFrame, weights=(5, 2, 1), budget: float = 1.5, max_copies: int = 2, seed: int = 7, keep: list[str] | None = None) -> DataFrame:
     """Every row of ``docs`` with its place in the mix.
 
     Each source's documents are shuffled by a seeded hash.  A document's virtual finish is the
@@ -54,16 +54,19 @@ def schedule(docs: DataFrame, weights=(5, 2, 1), budget: float = 1.5, max_copies
     documents are queued in pieces, so the last one can be taken in part and every source comes near its target.
     A source that must send more than it has starts over, at most ``max_copies`` times.
 
+    The sized rows are written once, with all columns or only those to ``keep``, which must include
+    ``doc_id`` and ``source``; so texts are split into words only once.
+
     Adds ``size``, ``source_size``, ``target``, ``starts_at`` (words), ``virtual_finish`` (of
     the first copy; null if the source has no words) and ``taken``.  Columns of these names in
     ``docs`` are replaced.  Null texts have size 0 and take nothing.
     """
     own = ("size", "source_size", "target", "starts_at", "virtual_finish", "taken")
     shuffled = F.xxhash64(F.lit(seed), F.col("doc_id"))
+    kept = [F.col(f"`{c}`") for c in keep or docs.columns if c not in own]
+    sized = written(docs.select(*kept, word_count(F.col("text")).alias("size")), "sizes")
     sized = (
-        docs.drop(*own)
-        .withColumn("size", word_count(F.col("text")))
-        .withColumn("_order", shuffled)
+        sized.withColumn("_order", shuffled)
         .withColumn("_part", F.shiftrightunsigned("_order", 64 - ORDER_PARTS.bit_length() + 1).cast("int"))
     )
     parts = sized.groupBy("source", "_part").agg(F.sum("size").alias("_part_size"))

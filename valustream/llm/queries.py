@@ -79,7 +79,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a weighted mix of the sources takes from each document."""
-    return mixing.schedule(_table(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "virtual_finish")
+    placed = mixing.schedule(_table(spark, tables_dir, "documents"), keep=["doc_id", "source"])
+    return placed.select("doc_id", "size", "source_size", "target", "taken", "virtual_finish")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
