@@ -46,6 +46,13 @@ def test_components(spark):
     assert got == {1: 1, 2: 1, 3: 1, 7: 1, 8: 1, 9: 1, 20: 20, 21: 20, 5: 5}
 
 
+def test_growing_tables_are_not_broadcast(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    vectors = spark.createDataFrame([(i, [1.0, i / 100], 1) for i in range(4)], "vec_id long, embedding array<double>, label int")
+    for df in (connected_components(edges), vector_links.similar_vectors(vectors)):
+        assert df.count() and "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates(docs, texts):
     sets = [set(zip(w, w[1:], w[2:], strict=False)) if len(w := _tokens(t)) > 2 else {tuple(w)} - {()} for t in texts]
     want = list(range(len(texts)))
