@@ -141,6 +141,8 @@ def test_complete_trajectories_are_released_once(spark, scratch):
     points = {r.job_id: [(p.date, list(p.mtms)) for p in r.points] for r in rows}
     assert points["a"] == [(d, [d, 0 if d < 40 else 1 if d < 76 else 2]) for d in range(1, 77)]
     assert points["b"] == [(d, [-1.0] if d == 5 else [d, 0]) for d in range(1, 77)]
+    # A row a record, as Python gathers so many rows, however long, before it hands them over.
+    assert spark.read.parquet(f"{out}/updates").count() == 3 * 76
 
 
 def test_odd_complete_trajectories(spark, scratch, whole, odd_dir):

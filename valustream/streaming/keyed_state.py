@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from valustream.functions.avro import decode_record_list
+from valustream.functions.avro import decode_value
 from valustream.functions.vectors import is_finite_vector, vector_sum
 from valustream.operators.messages import decodable
 from valustream.schemas import N_DATES, RECORD_ID
@@ -249,7 +249,8 @@ def _complete_trajectories(stream: DataFrame) -> DataFrame:
     """Every job's trajectory, once, when its records cover all dates.
 
     Until then its state is the earliest record of each date; after that, only that it was released.
-    Values stay in their message form, which keeps every bit of them.
+    Values stay in their message form, which keeps every bit of them.  Each record is a row: Python hands its rows
+    to Spark in batches of so many rows, which would hold thousands of trajectories if each were one.
     """
     job, record = ["job_id", "scenario", "hop_limit"], ["segment", *RECORD_ID, "value"]
     recs = decodable(stream, keep=record).where(F.col("date").between(1, N_DATES)).select(*job, "date", *record)
@@ -267,12 +268,12 @@ def _complete_trajectories(stream: DataFrame) -> DataFrame:
             state.update((False, [(date, *r) for date, r in earliest.items()]))
             return
         state.update((True, []))
-        records = [dict(zip(record[1:], r[1:], strict=True)) for _, r in sorted(earliest.items())]
-        yield pd.DataFrame([{**dict(zip(job, key, strict=True)), "batch_id": max(r[0] for r in earliest.values()), "records": records}])
+        batch_id = max(r[0] for r in earliest.values())
+        yield pd.DataFrame([(*key, batch_id, r[-1]) for r in earliest.values()], columns=[*job, "batch_id", "value"])
 
     fields = "topic:string,partition:int,offset:bigint,value:binary"
     return recs.groupBy(*job).applyInPandasWithState(
-        release, f"job_id string, scenario bigint, hop_limit int, batch_id int, records array<struct<{fields}>>",
+        release, "job_id string, scenario bigint, hop_limit int, batch_id int, value binary",
         f"released boolean, known array<struct<date:int,segment:int,{fields}>>", "append", "NoTimeout")
 
 
@@ -295,7 +296,7 @@ KINDS = {
     "sessions": Kind(_sessions, ["job_id"], "job_id string, start array<bigint>, last array<bigint>, n array<bigint>"),
     "complete_trajectories": Kind(
         _complete_trajectories, ["job_id", "scenario", "hop_limit"],
-        "job_id string, scenario bigint, hop_limit int, batch_id int, records array<struct<topic:string,partition:int,offset:bigint,value:binary>>",
+        "job_id string, scenario bigint, hop_limit int, batch_id int, value binary",
         "append", "batch_id"),
 }
 
@@ -329,7 +330,8 @@ def read_state(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     job = KINDS[kind]
     updates = read_batches(spark, f"{out_dir}/updates", f"{job.schema}, epoch bigint")
     if kind == "complete_trajectories":  # released once, so there is nothing to choose from
-        return updates.select(*job.keys, "batch_id", F.array_sort(decode_record_list("records")).alias("points"))
+        points = F.array_sort(F.collect_list(decode_value("value"))).alias("points")
+        return updates.groupBy(*job.keys, "batch_id").agg(points).select(*job.keys, "batch_id", "points")
     latest = latest_by_key(updates, job.keys, "epoch")
     if kind == "sessions":
         return latest.select("job_id", F.inline(F.arrays_zip("start", "last", "n"))).select(
