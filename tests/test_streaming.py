@@ -77,6 +77,15 @@ def test_hand_made_store_last_batch_wins(spark, scratch):
     assert {r.sc: r.mtms for r in st.read().collect()} == {"7": "1.0E-4", "-1": "", "9": "3.0 4.0 5.0"}
 
 
+def test_store_writer_needs_no_pass_to_remove_copies(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "_distinct", None)
+    landing, cp, written = scratch("landing"), scratch("cp"), {}
+    land(spark, HAND, landing)
+    keep = lambda rows, batch: written.update({(batch, r.sc, r.date): r.mtms for r in rows.collect()})
+    jobs.upsert_stream(spark, landing, keep, cp, keys=["sc", "date"])
+    assert written == {(0, "7", 3): "1.0 -2.0", (0, "7", 2): "0.5 0.25", (0, "-1", 1): "", (1, "7", 1): "1.0E-4", (1, "9", 76): "3.0 4.0 5.0"}
+
+
 def test_restart_and_replay_add_nothing(spark, scratch):
     landing, out, cp = scratch("landing"), scratch("out"), scratch("cp")
     land(spark, HAND, landing, [0])

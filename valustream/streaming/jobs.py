@@ -170,7 +170,8 @@ def upsert_stream(
     vector = packed_vector("mtms") if packed else format_vector("mtms")
 
     def process(records: DataFrame, batch_id: int) -> None:
-        recs = decodable(_distinct(records, ["key", "value"]), keep=RECORD_ID)
+        # Copies of a record don't change which one is the greatest, so they needn't be removed.
+        recs = decodable(records.select(*RECORD_ID, "key", "value"), keep=RECORD_ID)
         last = recs.groupBy(*group_keys).agg(F.max(F.struct("date", "mtms", *RECORD_ID))["mtms"].alias("mtms"))
         write(last.select(scenario_text("scenario").alias("sc"), *[k for k in keys if k != "sc"], vector.alias("mtms")), first + batch_id)
         if counts_path:
