@@ -22,8 +22,8 @@ READ = ("doc_id", "text", "source")
 
 def _bare(docs: DataFrame) -> DataFrame:
     """Documents with all columns that no operator reads in one, so that names can't clash."""
-    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in READ])
-    return docs.select(*READ, others.alias("_others"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in READ]
+    return docs.select(*READ, *([F.struct(*others).alias("_others")] if others else []))
 
 
 def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:

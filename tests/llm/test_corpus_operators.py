@@ -94,6 +94,20 @@ def test_repeated_passages(docs, texts):
     assert first[12] == 0 and first[13] >= length
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_a_passage_in_very_many_texts_is_found_by_digests(spark, monkeypatch, keep_first):
+    rng = random.Random(11)
+    passage = _words(rng, 110)
+    rows = [(i, f"{_words(rng, 30)} {passage} {_words(rng, 30)}") for i in range(12)]
+    rows += [rows[3], (None, passage + " and " + passage), (20, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    result = lambda: Counter((r.doc_id, bytes(r.kept), r.n_removed) for r in repeats.without_repeats(docs, keep_first=keep_first).collect())
+    want, calls, equal_windows = result(), [], repeats._equal_windows
+    monkeypatch.setattr(repeats, "ARRAY_BYTES", 1000)
+    monkeypatch.setattr(repeats, "_equal_windows", lambda own, *rest: calls.append(own.count()) or equal_windows(own, *rest))
+    assert result() == want and calls[0] >= 12
+
+
 def test_one_of_equal_rows_keeps_its_passage(spark):
     rng = random.Random(10)
     one, two, short = _words(rng, 150), _words(rng, 150), _words(rng, 20)
@@ -189,6 +203,23 @@ def test_mix_meets_its_targets(docs, texts):
     assert sum(len(_tokens(r.text)) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_the_mix_shuffles_texts_once_to_place_them(spark, docs, monkeypatch):
+    monkeypatch.setattr(mixing, "_end_of_mix", lambda *_: None)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = mixing.schedule(docs)._jdf.queryExecution().executedPlan().toString().split("\n")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    at = next(i for i, line in enumerate(plan) if "FileScan" in line and "text#" in line)
+    depth, above = len(plan[at]) - len(plan[at].lstrip(" :+-")), []
+    for line in reversed(plan[:at]):
+        own = len(line) - len(line.lstrip(" :+-"))
+        if own < depth:
+            depth = own
+            above.append(line)
+    assert sum("Exchange" in line for line in above) == 1
+
+
 def test_line_rules(docs, texts):
     for r in line_rules.line_quality(docs).where("doc_id IS NOT NULL").collect():
         text = texts[r.doc_id] or ""
