@@ -19,6 +19,12 @@ def test_groups_are_sorted_per_date_and_joined_last(spark, small_dir):
     assert shuffles == ["scenario", "scenario, date"]
 
 
+def test_messages_are_decoded_once(spark, small_dir):
+    """The filter on undecodable messages and the columns after it share one pass through Python."""
+    recs = decodable(spark.read.parquet(f"{small_dir}/mtm_messages.parquet"))
+    assert recs._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_groups_do_not_depend_on_partitioning(spark, small_dir):
     raw = sj.landed_valuations(spark, small_dir)
 

@@ -32,6 +32,21 @@ def _decode_value_udf(value: pa.Array) -> pa.Array:
     return avro_codec.decode_values(value)
 
 
+# Spark copies a deterministic function into each filter on its result, and so decodes twice.
+@F.arrow_udf(KEY_STRUCT)
+def _decode_key_once(key: pa.Array) -> pa.Array:
+    return avro_codec.decode_keys(key)
+
+
+@F.arrow_udf(VALUE_STRUCT)
+def _decode_value_once(value: pa.Array) -> pa.Array:
+    return avro_codec.decode_values(value)
+
+
+_decode_key_once = _decode_key_once.asNondeterministic()
+_decode_value_once = _decode_value_once.asNondeterministic()
+
+
 @F.arrow_udf(T.ArrayType(VALUE_STRUCT))
 def _decode_record_list_udf(records: pa.Array) -> pa.Array:
     return avro_codec.decode_record_lists(records)
@@ -52,14 +67,17 @@ def _pack_udf(mtms: pa.Array) -> pa.Array:
     return avro_codec.pack_big_endian(mtms)
 
 
-def decode_key(key: Column | str) -> Column:
-    """``struct<job_id, scenario, hop_limit>`` of an Avro key; null when null or undecodable."""
-    return _decode_key_udf(F.col(key) if isinstance(key, str) else key)
+def decode_key(key: Column | str, once: bool = False) -> Column:
+    """``struct<job_id, scenario, hop_limit>`` of an Avro key; null when null or undecodable.
+
+    With ``once``, filters on the result don't decode again; it can't stand inside an aggregate then.
+    """
+    return (_decode_key_once if once else _decode_key_udf)(_c(key))
 
 
-def decode_value(value: Column | str) -> Column:
-    """``struct<date, mtms>`` of an Avro value; null when null or undecodable."""
-    return _decode_value_udf(F.col(value) if isinstance(value, str) else value)
+def decode_value(value: Column | str, once: bool = False) -> Column:
+    """``struct<date, mtms>`` of an Avro value, like :func:`decode_key`."""
+    return (_decode_value_once if once else _decode_value_udf)(_c(value))
 
 
 def decode_record_list(records: Column | str) -> Column:

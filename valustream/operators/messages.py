@@ -72,8 +72,8 @@ def decodable(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     if keep is None:
         keep = [c for c in records.columns if c not in ("key", "value")]
-    k = decode_key("key").alias("_key")
-    v = decode_value("value").alias("_value")
+    k = decode_key("key", once=True).alias("_key")
+    v = decode_value("value", once=True).alias("_value")
     # Null payloads never decode: filtering them first keeps them out of the Python workers,
     # and the filter reaches the Parquet scan.
     present = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())

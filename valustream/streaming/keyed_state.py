@@ -195,19 +195,24 @@ def read_exposure_profile(spark: SparkSession, out_dir: str, landing: str | None
 # Running results per key
 # ----------------------------------------------------------------------------------------
 
+def _payloads(stream: DataFrame) -> DataFrame:
+    """Each record of the stream once, without the columns that Python would only pass on."""
+    return without_landed_copies(stream.select(*RECORD_ID, "key", "value", "segment"))
+
+
 def _running_counts(stream: DataFrame) -> DataFrame:
-    recs = decodable(without_landed_copies(stream), keep=["segment"])
+    recs = decodable(_payloads(stream), keep=["segment"])
     return recs.groupBy("scenario").agg(F.count(F.lit(1)).alias("n_records"), F.max("segment").alias("last_batch"))
 
 
 def _trajectories(stream: DataFrame) -> DataFrame:
-    recs = decodable(without_landed_copies(stream), keep=["segment"])
+    recs = decodable(_payloads(stream), keep=["segment"])
     grouped = recs.groupBy("scenario").agg(F.collect_list(F.struct("date", "mtms")).alias("points"), F.max("segment").alias("last_batch"))
     return grouped.withColumn("points", F.array_sort("points"))
 
 
 def _seen_messages(stream: DataFrame) -> DataFrame:
-    messages = without_landed_copies(stream).where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    messages = _payloads(stream).where(F.col("key").isNotNull() & F.col("value").isNotNull())
     return messages.groupBy("topic", "key", "value").agg(F.min("segment").alias("first_segment"), F.count(F.lit(1)).alias("n_seen"))
 
 
