@@ -146,6 +146,27 @@ def test_packing_retrieves_by_every_token_of_the_seed():
     assert packing.Bm25Index(docs).scores(docs[0]) == pytest.approx(want)
 
 
+def test_packing_forgets_used_documents_without_changing_scores():
+    rng = np.random.default_rng(7)
+    docs = [rng.integers(0, 900, n).astype(np.uint16) for n in rng.integers(50, 600, 40)]
+    index, wanted = packing.Bm25Index(docs), np.arange(40) % 3 > 0
+    before, size = index.scores(docs[0]), len(index.doc)
+    index.keep(wanted)
+    assert index.scores(docs[0]).tolist() == np.where(wanted, before, 0).tolist() and len(index.doc) < size
+
+
+def test_plain_words_skip_the_normaliser(monkeypatch):
+    """Runs of letters and marks get the ids that the tokenizer gives the whole text."""
+    words = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    plain = "Größe, naïve... señor! a_b-c [x]{y}~ \\ èèère.%%%"
+    odd = "don't rock'n'roll 'll É ÷ e\u0301 ﬁ 1a2b <|endoftext|> a<b µ \x7f"  # made up to hold every exception
+    want = [np.array([*words.tokenizer.encode(t, add_special_tokens=False).ids, 2], np.uint16).tobytes() for t in (plain, odd)]
+    assert words.encode([plain, odd], 2) == want
+    monkeypatch.setattr(words, "tokenizer", None)
+    words.known.clear()
+    assert words.encode([plain], 2) == want[:1]
+
+
 def test_packing_brings_like_documents_together_from_all_partitions(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 100)
     rng = random.Random(8)
