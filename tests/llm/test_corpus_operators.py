@@ -167,6 +167,13 @@ def test_plain_words_skip_the_normaliser(monkeypatch):
     assert words.encode([plain], 2) == want[:1]
 
 
+def test_a_word_is_learned_once_whatever_mark_follows():
+    words = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = "one, two. one. two, One two! one! isn't, isn't."
+    assert words.encode([text], 2) == [np.array([*words.tokenizer.encode(text, add_special_tokens=False).ids, 2], np.uint16).tobytes()]
+    assert set(words.known) == {b"one", b"two", b"isn't", b",", b".", b"!"}
+
+
 def test_packing_brings_like_documents_together_from_all_partitions(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 100)
     rng = random.Random(8)
