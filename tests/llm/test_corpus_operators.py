@@ -167,6 +167,28 @@ def test_plain_words_skip_the_normaliser(monkeypatch):
     assert words.encode([plain], 2) == want[:1]
 
 
+def test_many_new_words_take_few_calls_of_the_tokenizer(monkeypatch):
+    """Words with digits, marks and accents share calls, and each keeps its own ids."""
+    words, calls = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), []
+    rng = np.random.default_rng(9)
+    text = " ".join("".join(rng.choice(list("abcdehinorstéß019.,-"), n)) for n in rng.integers(1, 30, 3000)) + " " + "ab" * 2000
+    want = np.array([*words.tokenizer.encode(text, add_special_tokens=False).ids, 2], np.uint16).tobytes()
+    monkeypatch.setattr(words, "tokenizer", None)
+    learn = words._word_ids
+    monkeypatch.setattr(words, "_word_ids", lambda *args: calls.append(1) or learn(*args))
+    assert words.encode([text], 2) == [want] and len(calls) == 1
+    assert words.encode([None, "", " "], 2) == [b"\x02\x00"] * 3 and words.encode([], 2) == []
+
+
+def test_the_nearest_documents_fill_the_space():
+    rng = np.random.default_rng(10)
+    for space in (1, 300, 5000, 10**6):
+        scores, lengths = rng.integers(0, 50, 2000).astype(float), rng.integers(1, 20, 2000)
+        near = np.argsort(-scores, kind="stable")
+        want = near[: np.searchsorted(np.cumsum(lengths[near]), space) + 1]
+        assert packing._nearest(scores, lengths, space).tolist() == want.tolist()
+
+
 def test_a_word_is_learned_once_whatever_mark_follows():
     words = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     text = "one, two. one. two, One two! one! isn't, isn't."
